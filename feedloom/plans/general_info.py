@@ -202,7 +202,7 @@ def _info_pairs(at: Column) -> Column:
     from feedloom.functions import xml as X
     tree = F.col("tree")
     return F.transform(X.descendants(tree, at, "Info"),
-                       lambda n: F.struct(F.try_element_at(n["attrs"], F.lit("Type")).alias("t"), n["text"].alias("v")))
+                       lambda n: F.named_struct(F.lit("t"), F.try_element_at(n["attrs"], F.lit("Type")), F.lit("v"), n["text"]))
 
 
 def greatest_of_type(pairs: Column, info_type: str) -> Column:
