@@ -126,3 +126,111 @@ def well_formed(parsed: DataFrame) -> DataFrame:
 def malformed(parsed: DataFrame) -> DataFrame:
     """Rows whose document is not well-formed XML."""
     return parsed.filter(F.col("tree").isNull())
+
+
+ELEMENT_FIELDS = [
+    StructField("path", StringType()), StructField("depth", IntegerType()), StructField("tag", StringType()),
+    StructField("attrs", MapType(StringType(), StringType())), StructField("text", StringType()),
+]
+
+
+def _walk_with_paths(root: ET.Element):
+    stack = [(root, root.tag, 0)]
+    while stack:
+        elem, path, depth = stack.pop()
+        yield elem, path, depth
+        for child in reversed(list(elem)):
+            stack.append((child, f"{path}/{child.tag}", depth + 1))
+
+
+def element_rows(raw: DataFrame, keep: list[str], xml_col: str = "xml", tag: str | None = None) -> DataFrame:
+    """One row per element of every well-formed document: the ``keep`` columns, then path (tags from
+    the root joined by '/'), depth (root 0), tag, attrs and own text. ``tag`` keeps only that tag.
+    """
+    fields = [f for f in raw.schema.fields if f.name in keep]
+    schema = StructType(fields + ELEMENT_FIELDS)
+    names = [f.name for f in fields]
+    arrow_schema = pa.schema([(f.name, pa.string()) for f in fields] + [
+        ("path", pa.string()), ("depth", pa.int32()), ("tag", pa.string()),
+        ("attrs", pa.map_(pa.string(), pa.string())), ("text", pa.string())])
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: dict[str, list] = {n: [] for n in arrow_schema.names}
+            kept = {n: batch.column(n).to_pylist() for n in names}
+            for row, xml_text in enumerate(batch.column(xml_col).to_pylist()):
+                try:
+                    root = ET.fromstring(xml_text)
+                except (ET.ParseError, TypeError):
+                    continue
+                for elem, path, depth in _walk_with_paths(root):
+                    if tag is not None and elem.tag != tag:
+                        continue
+                    for n in names:
+                        out[n].append(kept[n][row])
+                    out["path"].append(path)
+                    out["depth"].append(depth)
+                    out["tag"].append(elem.tag)
+                    out["attrs"].append(list(elem.attrib.items()))
+                    out["text"].append(_own_text(elem))
+            yield pa.RecordBatch.from_arrays([pa.array(out[n], arrow_schema.field(n).type) for n in arrow_schema.names],
+                                             schema=arrow_schema)
+
+    return raw.select(*names, xml_col).mapInArrow(emit, schema)
+
+
+def path_counts(raw: DataFrame, keep: list[str], xml_col: str = "xml") -> DataFrame:
+    """Per well-formed document and element path: the number of elements with that path.
+
+    One row per (document row, distinct path), so documents can be counted without row ids.
+    """
+    fields = [f for f in raw.schema.fields if f.name in keep]
+    names = [f.name for f in fields]
+    schema = StructType(fields + [StructField("path", StringType()), StructField("elements", IntegerType())])
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: dict[str, list] = {n: [] for n in names + ["path", "elements"]}
+            kept = {n: batch.column(n).to_pylist() for n in names}
+            for row, xml_text in enumerate(batch.column(xml_col).to_pylist()):
+                try:
+                    root = ET.fromstring(xml_text)
+                except (ET.ParseError, TypeError):
+                    continue
+                counts: dict[str, int] = {}
+                for _elem, path, _depth in _walk_with_paths(root):
+                    counts[path] = counts.get(path, 0) + 1
+                for path, n in counts.items():
+                    for k in names:
+                        out[k].append(kept[k][row])
+                    out["path"].append(path)
+                    out["elements"].append(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out[k], pa.string()) for k in names]
+                + [pa.array(out["path"], pa.string()), pa.array(out["elements"], pa.int32())],
+                names=names + ["path", "elements"])
+
+    return raw.select(*names, xml_col).mapInArrow(emit, schema)
+
+
+def check_well_formed(raw: DataFrame, xml_col: str = "xml") -> DataFrame:
+    """Replace the XML column by ``parse_error`` (NULL when the document is well-formed XML)."""
+    keep = [f for f in raw.schema.fields if f.name != xml_col]
+    names = [f.name for f in keep]
+    schema = StructType(keep + [StructField("parse_error", StringType())])
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            errors = []
+            for xml_text in batch.column(xml_col).to_pylist():
+                try:
+                    ET.fromstring(xml_text)
+                    errors.append(None)
+                except ET.ParseError as exc:
+                    errors.append(str(exc))
+                except TypeError:
+                    errors.append("no document")
+            cols = [batch.column(n) for n in names] + [pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays(cols, names=names + ["parse_error"])
+
+    return raw.mapInArrow(check, schema)
