@@ -8,6 +8,9 @@ generation wherever Spark allows it:
                                      '/' starts at the root. ``Tag[n]`` takes the n-th such child.
 * ``descendants(tree, at, "Tag")``  -- all elements with that tag below ``at`` at any depth
                                      (XPath ``//Tag``), as node structs in document order.
+
+Indices are document positions. ``off`` is the document position of ``tree[0]`` when ``tree`` holds
+only a subtree of the document (NULL or omitted: the whole document).
 Empty text is '', an absent element or attribute is NULL.
 """
 
@@ -18,73 +21,92 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STEP = re.compile(r"^([^\[\]@]+)(?:\[(\d+)\])?$")
 
 
 def root() -> Column:
     """Index of the document root."""
     return F.lit(0)
 
-_STEP = re.compile(r"^([^\[\]@]+)(?:\[(\d+)\])?$")
-
 
-def node(tree: Column, at: Column) -> Column:
-    """The node struct at index ``at``."""
-    return F.get(tree, at)
+def node(tree: Column, at: Column, off: Column | None = None) -> Column:
+    """The node struct at document position ``at``."""
+    return F.get(tree, at if off is None else at - off)
 
 
-def child(tree: Column, at: Column, tag: str, n: int = 0) -> Column:
+def child(tree: Column, at: Column, tag: str, n: int = 0, off: Column | None = None) -> Column:
     """Index of the n-th (from 0) direct child of ``at`` with ``tag``."""
-    return F.get(F.try_element_at(node(tree, at)["kids"], F.lit(tag)), n)
+    return F.get(F.try_element_at(node(tree, at, off)["kids"], F.lit(tag)), n)
 
 
-def children(tree: Column, at: Column, tag: str) -> Column:
+def children(tree: Column, at: Column, tag: str, off: Column | None = None) -> Column:
     """Indices of all direct children of ``at`` with ``tag`` (NULL if none)."""
-    return F.try_element_at(node(tree, at)["kids"], F.lit(tag))
+    return F.try_element_at(node(tree, at, off)["kids"], F.lit(tag))
 
 
-def text(tree: Column, at: Column) -> Column:
-    return node(tree, at)["text"]
+def text(tree: Column, at: Column, off: Column | None = None) -> Column:
+    return node(tree, at, off)["text"]
 
 
-def attr(tree: Column, at: Column, name: str) -> Column:
-    return F.try_element_at(node(tree, at)["attrs"], F.lit(name))
+def attr(tree: Column, at: Column, name: str, off: Column | None = None) -> Column:
+    return F.try_element_at(node(tree, at, off)["attrs"], F.lit(name))
 
 
-def resolve(tree: Column, at: Column, path: str) -> tuple[Column, str | None]:
-    """Follow the element steps of ``path``; returns (element index, trailing attribute or None)."""
-    if path.startswith("/"):
-        at = root()
-        path = path[1:]
-    attribute = None
-    steps = [s for s in path.split("/") if s]
-    if steps and steps[-1].startswith("@"):
-        attribute = steps.pop()[1:]
+def split_path(path: str) -> tuple[bool, list[tuple[str, int]], str | None]:
+    """(from root, element steps as (tag, n), trailing attribute or None)."""
+    from_root = path.startswith("/")
+    steps = [s for s in path.lstrip("/").split("/") if s]
+    attribute = steps.pop()[1:] if steps and steps[-1].startswith("@") else None
+    parsed = []
     for step in steps:
         match = _STEP.match(step)
         if not match:
             raise ValueError(f"bad path step {step!r} in {path!r}")
-        at = child(tree, at, match.group(1), int(match.group(2) or 0))
-    return at, attribute
+        parsed.append((match.group(1), int(match.group(2) or 0)))
+    return from_root, parsed, attribute
 
 
-def value(tree: Column, at: Column, path: str) -> Column:
+def value(tree: Column, at: Column, path: str, off: Column | None = None) -> Column:
     """Text or attribute value at ``path`` from ``at``."""
-    element, attribute = resolve(tree, at, path)
+    from_root, steps, attribute = split_path(path)
+    if from_root:
+        at = root()
+    for tag, n in steps:
+        at = child(tree, at, tag, n, off)
     if attribute is not None:
-        return attr(tree, element, attribute)
-    return text(tree, element)
+        return attr(tree, at, attribute, off)
+    return text(tree, at, off)
 
 
-def descendants(tree: Column, at: Column, tag: str, depth: int | None = None) -> Column:
+def own_value(node_struct: Column, path: str) -> Column:
+    """Value of a path that names the node itself ('' for its text, '@x' for an attribute)."""
+    if path == "":
+        return node_struct["text"]
+    return F.try_element_at(node_struct["attrs"], F.lit(path[1:]))
+
+
+def is_own_path(path: str) -> bool:
+    return path == "" or (path.startswith("@") and "/" not in path)
+
+
+def descendants(tree: Column, at: Column, tag: str, depth: int | None = None, off: Column | None = None) -> Column:
     """Nodes with ``tag`` in the subtree below ``at``; ``depth`` keeps only those that many levels down."""
-    here = node(tree, at)
-    below = F.slice(tree, here["i"] + 2, here["e"] - here["i"])
+    here = node(tree, at, off)
+    start = here["i"] + 2 if off is None else here["i"] - off + 2
+    below = F.slice(tree, start, here["e"] - here["i"])
     if depth is None:
         return F.filter(below, lambda n: n["tag"] == F.lit(tag))
     return F.filter(below, lambda n: (n["tag"] == F.lit(tag)) & (n["d"] == here["d"] + F.lit(depth)))
 
 
-def child_nodes(tree: Column, at: Column, tag: str) -> Column:
+def child_nodes(tree: Column, at: Column, tag: str, off: Column | None = None) -> Column:
     """Direct children of ``at`` with ``tag`` as node structs."""
-    return F.transform(F.coalesce(children(tree, at, tag), F.array().cast("array<int>")),
-                       lambda k: F.get(tree, k))
+    return F.transform(F.coalesce(children(tree, at, tag, off), F.array().cast("array<int>")),
+                       lambda k: node(tree, k, off))
+
+
+def subtree(tree: Column, at: Column, off: Column | None = None) -> Column:
+    """The nodes of ``at`` and all its descendants (for use with ``off`` = ``at``)."""
+    here = node(tree, at, off)
+    start = here["i"] + 1 if off is None else here["i"] - off + 1
+    return F.slice(tree, start, here["e"] - here["i"] + 1)

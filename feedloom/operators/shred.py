@@ -3,8 +3,8 @@
 A shred is declared as a list of ``Step``s (which elements become rows, level by level) and a list
 of ``Field``s (which value each output column reads, from which level). It compiles to alternating
 ``select`` and ``explode`` calls over the tree column; each level's columns are computed right
-after that level is reached, so nothing is looked up twice and the tree is dropped after the last
-level. There is no shuffle in a shred.
+after that level is reached, so nothing is looked up twice; values of an element's own text and
+attributes are read from the exploded node itself. There is no shuffle in a shred.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ class Field:
 
     ``path`` follows first children ('A/B/@x'); '' is the node's own text; a leading '/' starts at
     the root. ``cast`` converts the text; ``expr`` replaces the path with any column expression of
-    the level's index (``lambda at: ...``).
+    the level's index (``lambda at: ...``), which may read the ``tree`` column.
     """
     name: str
     level: str | None
@@ -58,7 +58,12 @@ def level_index(level: str | None) -> Column:
 
 def field_column(f: Field) -> Column:
     at = level_index(f.level)
-    c = f.expr(at) if f.expr is not None else X.value(tree(), at, f.path)
+    if f.expr is not None:
+        c = f.expr(at)
+    elif f.level is not None and X.is_own_path(f.path):
+        c = X.own_value(F.col(f.level), f.path)
+    else:
+        c = X.value(tree(), at, f.path)
     if f.cast is not None:
         c = f.cast(c)
     return c.alias(f.name)
@@ -88,5 +93,6 @@ def shred(docs: DataFrame, steps: Sequence[Step], fields: Sequence[Field],
         levels.append(step.alias)
         previous = step.alias
     last = [field_column(f) for f in fields if f.level == previous]
+    # The tree is not carried past the last level when its columns read only the element itself.
     df = df.select(*keep, *done, *last)
     return df.select(*keep, *names, *tail)

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from feedloom.operators.partitioning import spread
 from pyspark.sql.types import (ArrayType, IntegerType, MapType, StringType, StructField, StructType)
 
 NODE_TYPE = StructType([
@@ -115,7 +116,7 @@ def parse_documents(raw: DataFrame, xml_col: str = "xml") -> DataFrame:
             columns = [batch.column(name) for name in keep_names] + [tree, error]
             yield pa.RecordBatch.from_arrays(columns, names=keep_names + ["tree", "parse_error"])
 
-    return raw.mapInArrow(parse, out_schema)
+    return spread(raw).mapInArrow(parse, out_schema)
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def element_rows(raw: DataFrame, keep: list[str], xml_col: str = "xml", tag: str
             yield pa.RecordBatch.from_arrays([pa.array(out[n], arrow_schema.field(n).type) for n in arrow_schema.names],
                                              schema=arrow_schema)
 
-    return raw.select(*names, xml_col).mapInArrow(emit, schema)
+    return spread(raw.select(*names, xml_col)).mapInArrow(emit, schema)
 
 
 def path_counts(raw: DataFrame, keep: list[str], xml_col: str = "xml") -> DataFrame:
@@ -210,7 +211,7 @@ def path_counts(raw: DataFrame, keep: list[str], xml_col: str = "xml") -> DataFr
                 + [pa.array(out["path"], pa.string()), pa.array(out["elements"], pa.int32())],
                 names=names + ["path", "elements"])
 
-    return raw.select(*names, xml_col).mapInArrow(emit, schema)
+    return spread(raw.select(*names, xml_col)).mapInArrow(emit, schema)
 
 
 def check_well_formed(raw: DataFrame, xml_col: str = "xml") -> DataFrame:
@@ -233,4 +234,4 @@ def check_well_formed(raw: DataFrame, xml_col: str = "xml") -> DataFrame:
             cols = [batch.column(n) for n in names] + [pa.array(errors, pa.string())]
             yield pa.RecordBatch.from_arrays(cols, names=names + ["parse_error"])
 
-    return raw.mapInArrow(check, schema)
+    return spread(raw).mapInArrow(check, schema)

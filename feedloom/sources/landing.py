@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from feedloom.operators.partitioning import spread
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 INSERT_DATE = "DATA_WAREHOUSE_INSERT_DATE"
@@ -85,7 +86,7 @@ def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(landing: DataFrame) -> DataFrame:
     """Every '.zip' file expanded: one row per member, or one error row per unreadable archive."""
     zips = landing.filter(F.col("path").endswith(".zip")).select("path", "content")
-    return zips.mapInArrow(_expand, ARCHIVE_SCHEMA)
+    return spread(zips).mapInArrow(_expand, ARCHIVE_SCHEMA)
 
 
 def expand_archives(landing: DataFrame) -> DataFrame:
@@ -189,7 +190,7 @@ def csv_records(landing: DataFrame) -> DataFrame:
     The first line is the header; columns are found by name. Empty fields, quoted or not, are NULL.
     """
     files = landing.filter(F.col("path").endswith(".csv") | F.col("path").endswith(".csv.gz")).select("path", "content")
-    fields = files.mapInArrow(_parse_landing_csv, CSV_FIELDS_SCHEMA)
+    fields = spread(files).mapInArrow(_parse_landing_csv, CSV_FIELDS_SCHEMA)
     return fields.select("path", F.col("id").cast("bigint").alias("id"), "name",
                          F.col("amount").cast("double").alias("amount"), F.col("stamp").alias(INSERT_DATE))
 

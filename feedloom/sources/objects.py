@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from feedloom.operators.partitioning import spread
 from pyspark.sql.types import StringType, StructField, StructType
 
 OBJECT_KEYS = ["bucket", "object_key"]
@@ -61,7 +62,7 @@ def _parse_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def parse_objects(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, rejected) of distinct objects: records typed, rejected as (bucket, object_key, reason)."""
-    parsed = objects.select(*OBJECT_KEYS, "body").mapInArrow(_parse_objects, _PARSED)
+    parsed = spread(objects.select(*OBJECT_KEYS, "body")).mapInArrow(_parse_objects, _PARSED)
     good = parsed.filter(F.col("reason").isNull()).select(
         *OBJECT_KEYS, F.col("id").cast("bigint").alias("id"), "name", F.col("amount").cast("double").alias("amount"))
     bad = parsed.filter(F.col("reason").isNotNull()).select(*OBJECT_KEYS, "reason")
