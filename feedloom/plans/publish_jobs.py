@@ -9,6 +9,7 @@ then removes its work tables. It returns one row per published table with its ro
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,15 @@ from feedloom.sources.tables import read_table
 
 RESULT_SCHEMA = "table_name string, row_count bigint"
 
+# Tables written at the same time by one publishing job; each write is its own Spark job.
+CONCURRENT_WRITES = 4
+
+
+def _run_all(tasks: list) -> list:
+    """Run independent write tasks from a few driver threads so their Spark jobs overlap."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
 
 def _result(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, RESULT_SCHEMA)
@@ -49,13 +59,13 @@ def publish_tables(spark: SparkSession, raw: DataFrame, tables: dict, out_root:
     try:
         parsed = _parse_once(raw, run_folder, quarantine_name)
         docs = well_formed(parsed)
-        counts = []
-        for name, build in tables.items():
+        def task(name, build):
             try:
                 table = build(docs, at=at)
             except TypeError:
                 table = build(docs)
-            counts.append((name, publish(table, out_root, name, run_id)))
+            return lambda: (name, publish(table, out_root, name, run_id))
+        counts = _run_all([task(name, build) for name, build in tables.items()])
         counts.append(("quarantine", _quarantine(parsed, out_root, quarantine_name, run_id)))
     finally:
         remove_run_folder(spark, run_folder)
@@ -111,23 +121,24 @@ def publish_financial_statements(spark: SparkSession, tables_dir: str, out_root:
     """
     run_id = new_run_id()
     run_folder = f"{work_dir(spark)}/run-{run_id}"
-    counts = []
-    bad = 0
     try:
         parsed = {}
         for family in ("std", "csf"):
             parsed[family] = _parse_once(read_table(spark, tables_dir, f"{family}_fin_docs"), run_folder, family)
-            bad += malformed(parsed[family]).count()
-        for table, family, feed in FINANCIAL_TABLES:
-            docs = well_formed(parsed[family]).filter(F.col("feed") == F.lit(feed))
-            values_fn, layout_fn, join_fn = ((FIN.std_values, FIN.std_layout_rows, FIN.std_financials)
-                                             if family == "std" else
-                                             (FIN.csf_values, FIN.csf_layout_rows, FIN.csf_financials))
-            work = f"{run_folder}/{family}_{feed}"
-            values_fn(docs, keep=()).write.parquet(f"{work}_values")
-            layout_fn(docs).write.parquet(f"{work}_layout")
-            joined = join_fn(spark.read.parquet(f"{work}_values"), spark.read.parquet(f"{work}_layout"))
-            counts.append((table, publish(joined, out_root, table, run_id)))
+        bad = sum(malformed(parsed[family]).count() for family in parsed)
+        def task(table, family, feed):
+            def run():
+                docs = well_formed(parsed[family]).filter(F.col("feed") == F.lit(feed))
+                values_fn, layout_fn, join_fn = ((FIN.std_values, FIN.std_layout_rows, FIN.std_financials)
+                                                 if family == "std" else
+                                                 (FIN.csf_values, FIN.csf_layout_rows, FIN.csf_financials))
+                work = f"{run_folder}/{family}_{feed}"
+                values_fn(docs, keep=()).write.parquet(f"{work}_values")
+                layout_fn(docs).write.parquet(f"{work}_layout")
+                joined = join_fn(spark.read.parquet(f"{work}_values"), spark.read.parquet(f"{work}_layout"))
+                return table, publish(joined, out_root, table, run_id)
+            return run
+        counts = _run_all([task(*spec) for spec in FINANCIAL_TABLES])
         quarantine = [malformed(parsed[f]).select(F.lit(f"{f}_fin_docs").alias("table_name"), "source_file",
                                                   F.col("parse_error").alias("reason")) for f in ("std", "csf")]
         publish(quarantine[0].unionByName(quarantine[1]), out_root, "quarantine_fin_docs", run_id)
