@@ -50,6 +50,12 @@ def duplicate_files(raw: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "source_file", "copies"))
 
 
+# The same report in SQL over the six raw tables (used as a check of the Spark job).
+DUPLICATE_DELIVERIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, source_file, count(*) AS copies FROM {t} GROUP BY source_file HAVING count(*) > 1"
+    for t in DOCUMENT_TABLES)
+
+
 def run_duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all([duplicate_files(read_table(spark, tables_dir, t), t) for t in DOCUMENT_TABLES])
 

@@ -31,6 +31,10 @@ def landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_files")
 
 
+# The archive manifest in SQL (used as a check of the Spark job).
+LANDING_ZIP_FILES_SQL = "SELECT path, length FROM landing_files WHERE ends_with(path, '.zip')"
+
+
 def run_list_landing_files(spark: SparkSession, tables_dir: str, suffix: str = ".zip") -> DataFrame:
     return L.list_files(landing_table(spark, tables_dir), suffix)
 
