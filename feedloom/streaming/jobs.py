@@ -26,9 +26,9 @@ BATCH_COLUMN = "batch_id"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw table's folder as a file stream: each new ``<name>.parquet`` file is new input."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A raw table's folder as a file stream: each new ``<name>*.parquet`` file is new input."""
+    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(tables_dir)
