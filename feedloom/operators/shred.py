@@ -88,8 +88,12 @@ def shred(docs: DataFrame, steps: Sequence[Step], fields: Sequence[Field],
             gen = X.child_nodes(tree(), level_index(base), step.tag)
         else:
             gen = X.descendants(tree(), level_index(base), step.tag, step.depth)
-        df = df.select(*keep, *done, *new, *levels, tree(), F.explode(gen).alias(step.alias))
+        # This level's columns get their own projection: in a select that also holds the generator,
+        # Spark would evaluate them above the Generate, once per generated row.
+        if new:
+            df = df.select(*keep, *done, *new, *levels, tree())
         done += [f.name for f in fields if f.level == previous]
+        df = df.select(*keep, *done, *levels, tree(), F.explode(gen).alias(step.alias))
         levels.append(step.alias)
         previous = step.alias
     last = [field_column(f) for f in fields if f.level == previous]
