@@ -110,3 +110,16 @@ def subtree(tree: Column, at: Column, off: Column | None = None) -> Column:
     here = node(tree, at, off)
     start = here["i"] + 1 if off is None else here["i"] - off + 1
     return F.slice(tree, start, here["e"] - here["i"] + 1)
+
+
+def keyed_texts(tree: Column, at: Column, tag: str, key: str = "Type", convert=None) -> Column:
+    """(t, v) pairs of every ``tag`` element below ``at``: its ``@key`` and its text (optionally converted)."""
+    def pair(n: Column) -> Column:
+        v = n["text"] if convert is None else convert(n["text"])
+        return F.named_struct(F.lit("t"), F.try_element_at(n["attrs"], F.lit(key)), F.lit("v"), v)
+    return F.transform(descendants(tree, at, tag), pair)
+
+
+def greatest_of_type(pairs: Column, key_value: str) -> Column:
+    """Greatest value among (t, v) pairs whose key is ``key_value``; NULL if none."""
+    return F.array_max(F.transform(F.filter(pairs, lambda p: p["t"] == F.lit(key_value)), lambda p: p["v"]))

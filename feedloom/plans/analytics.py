@@ -18,7 +18,7 @@ from feedloom.operators.shred import Field, Step, shred
 from feedloom.plans import financials as FIN
 from feedloom.plans import relationships as REL
 from feedloom.plans.feeds import delivery_day
-from feedloom.plans.general_info import company_documents, greatest_of_type
+from feedloom.plans.general_info import company_documents
 from feedloom.plans.officers import OFFICER, affiliations, officer_documents
 from feedloom.sources.tables import read_table
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import xml as X
 from feedloom.operators.xmltree import check_well_formed, element_rows, parse_documents, path_counts
-from feedloom.plans.general_info import greatest_of_type
+from feedloom.functions.xml import greatest_of_type
 from feedloom.session import work_dir
 from feedloom.sources.tables import DOCUMENT_TABLES, read_table
 
@@ -60,16 +60,10 @@ def run_duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all([duplicate_files(read_table(spark, tables_dir, t), t) for t in DOCUMENT_TABLES])
 
 
-def _coid_pairs(at):
-    tree = F.col("tree")
-    return F.transform(X.descendants(tree, at, "CoID"), lambda n: F.named_struct(
-        F.lit("t"), F.try_element_at(n["attrs"], F.lit("Type")), F.lit("v"), n["text"]))
-
-
 def company_key(table_name: str) -> F.Column:
     """The company key of a parsed document: /RepNo, or the greatest CoID of @Type RepNo."""
     if table_name in COID_FEEDS:
-        return greatest_of_type(_coid_pairs(X.root()), "RepNo")
+        return greatest_of_type(X.keyed_texts(F.col("tree"), X.root(), "CoID"), "RepNo")
     return X.value(F.col("tree"), X.root(), "/RepNo")
 
 

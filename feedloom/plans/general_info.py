@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import casts as C
+from feedloom.functions import xml as X
 from feedloom.functions.address import format_address
+from feedloom.functions.xml import greatest_of_type
 from feedloom.operators.keys import pivot_max
 from feedloom.operators.shred import Field, Step, shred
 from feedloom.operators.xmltree import parse_documents, well_formed
@@ -193,23 +195,11 @@ def officer_names(docs: DataFrame) -> DataFrame:
         Field("SubmissionDay", "off", "Submission/@Day"),
         Field("SubmissionMonth", "off", "Submission/@Month"),
         Field("SubmissionYear", "off", "Submission/@Year"),
-        Field("_infos", "off", expr=lambda at: _info_pairs(at)),
+        Field("_infos", "off", expr=lambda at: X.keyed_texts(F.col("tree"), at, "Info")),
     ])
     return _merge_names(officers.filter(F.size("_infos") > 0), GI_NAME_TYPES)
 
 
-def _info_pairs(at: Column) -> Column:
-    from feedloom.functions import xml as X
-    tree = F.col("tree")
-    return F.transform(X.descendants(tree, at, "Info"),
-                       lambda n: F.named_struct(F.lit("t"), F.try_element_at(n["attrs"], F.lit("Type")), F.lit("v"), n["text"]))
-
-
-def greatest_of_type(pairs: Column, info_type: str) -> Column:
-    """Greatest value among (t, v) pairs whose type is ``info_type``; NULL if none."""
-    return F.array_max(F.transform(F.filter(pairs, lambda p: p["t"] == F.lit(info_type)), lambda p: p["v"]))
-
-
 def _merge_names(rows: DataFrame, types: list[str], tail: list[Column] = ()) -> DataFrame:
     """Per row, the greatest Info text of each type; then merge rows equal in all other columns."""
     keys = [c for c in rows.columns if c != "_infos"]

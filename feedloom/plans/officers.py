@@ -13,7 +13,8 @@ from feedloom.functions import casts as C
 from feedloom.functions import xml as X
 from feedloom.operators.shred import Field, Step, shred
 from feedloom.operators.xmltree import parse_documents, well_formed
-from feedloom.plans.general_info import TENURE_PARTS, designation_fields, greatest_of_type, name_column
+from feedloom.functions.xml import greatest_of_type
+from feedloom.plans.general_info import TENURE_PARTS, designation_fields, name_column
 from feedloom.sources.tables import read_table
 
 OFFICER = Step("off", "Officer", depth=2)
@@ -116,8 +117,8 @@ def _compensation_pairs(block_tag: str):
     def pairs(period: Column) -> Column:
         tree = F.col("tree")
         blocks = X.descendants(tree, period, block_tag)
-        comps = F.flatten(F.transform(blocks, lambda b: X.descendants(tree, b["i"], "Compensation")))
-        return F.transform(comps, lambda n: F.named_struct(F.lit("t"), F.try_element_at(n["attrs"], F.lit("COA")), F.lit("v"), C.to_decimal(n["text"])))
+        return F.flatten(F.transform(blocks, lambda b: X.keyed_texts(tree, b["i"], "Compensation", "COA",
+                                                                      C.to_decimal)))
     return pairs
 
 
@@ -173,12 +174,6 @@ def education(docs: DataFrame, at=None) -> DataFrame:
     ], tail=_stamp(at))
 
 
-def _info_pairs(at: Column) -> Column:
-    tree = F.col("tree")
-    return F.transform(X.descendants(tree, at, "Info"),
-                       lambda n: F.named_struct(F.lit("t"), F.try_element_at(n["attrs"], F.lit("Type")), F.lit("v"), n["text"]))
-
-
 def persons(docs: DataFrame, at=None) -> DataFrame:
     """One row per Officer//PersonInformation having an //Info: birth date parts and name parts.
 
@@ -190,7 +185,7 @@ def persons(docs: DataFrame, at=None) -> DataFrame:
         Field("BirthYear", "pi", "Name/Birth/@Year"),
         Field("BirthMonth", "pi", "Name/Birth/@Month"),
         Field("BirthDay", "pi", "Name/Birth/@Day"),
-        Field("_infos", "pi", expr=_info_pairs),
+        Field("_infos", "pi", expr=lambda at: X.keyed_texts(F.col("tree"), at, "Info")),
     ]).filter(F.size("_infos") > 0)
     keys = [c for c in rows.columns if c != "_infos"]
     names = [name_column(t) for t in PERSON_NAME_TYPES]
