@@ -193,6 +193,26 @@ def write_report(report: DataFrame, root: str, day: dt.date) -> str:
     return path
 
 
+def read_snapshot(spark: SparkSession, root: str, side: str, day: dt.date) -> DataFrame:
+    """One side's metric files of one day: every CSV under ``<root>/<side>/YYYY/MM/DD`` (with header).
+
+    All metric fields stay text; ``side`` and ``snapshot_date`` are added.
+    """
+    path = f"{root.rstrip('/')}/{side}/{day:%Y/%m/%d}"
+    fields = ", ".join(f"{c} string" for c in ["table_name"] + METRIC_FIELDS)
+    rows = (spark.read.schema(fields).option("header", True).option("escape", '"')
+            .option("recursiveFileLookup", True).csv(path))
+    return rows.select(F.lit(side).alias("side"), F.lit(day).alias("snapshot_date"), "table_name", *METRIC_FIELDS)
+
+
+def validate_folders(spark: SparkSession, root: str, day: dt.date, tables: Sequence[str] | None = None) -> DataFrame:
+    """Read the day's source and target metric folders, write the day's report, return it."""
+    metrics = read_snapshot(spark, root, "source", day).unionByName(read_snapshot(spark, root, "target", day))
+    report = validate(metrics, day, tables)
+    write_report(report, root, day)
+    return report
+
+
 # Raw tables profiled by default.
 PROFILED_TABLES = ["company_docs", "officer_docs", "competitor_docs", "customer_docs", "std_fin_docs",
                    "csf_fin_docs", "landing_files", "arrivals", "metric_snapshots"]

@@ -64,3 +64,24 @@ def test_report_file_replaced(spark, scratch):
     V.write_report(V.validate(metrics, DAY, ["clean"]), scratch, DAY)
     back = spark.read.option("header", True).csv(f"{scratch}/validation/2021/03/01")
     assert [r.table_name for r in back.collect()] == ["clean"]
+
+
+SOURCE_CSV = '''table_name,has_nulls,has_empty,row_count,column_count,col_data_type_lists
+clean,True,False,10,3,"int,nvarchar,money"
+short,False,False,10,1,bit
+'''
+TARGET_CSV = '''table_name,has_nulls,has_empty,row_count,column_count,col_data_type_lists
+clean,True,False,10,3,"['int', 'string', 'double']"
+short,False,False,9,1,['boolean']
+'''
+
+
+def test_validate_dated_folders(spark, scratch):
+    import os
+    for side, text in (("source", SOURCE_CSV), ("target", TARGET_CSV)):
+        os.makedirs(f"{scratch}/{side}/2021/03/01")
+        with open(f"{scratch}/{side}/2021/03/01/metrics.csv", "w") as fh:
+            fh.write(text)
+    got = {r.table_name: r.information for r in V.validate_folders(spark, scratch, DAY).collect()}
+    assert got == {"clean": "", "short": "src row count is 10 and tgt row count is 9 | "}
+    assert os.path.isdir(f"{scratch}/validation/2021/03/01")
