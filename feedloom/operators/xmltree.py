@@ -15,6 +15,7 @@ A document that is not well-formed XML gets a NULL tree and its parser message i
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from xml.parsers import expat
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -54,50 +55,114 @@ def _own_text(elem: ET.Element) -> str:
     return (elem.text or "").strip(_XML_SPACE)
 
 
-def document_nodes(xml_text: str) -> list[dict]:
-    """The preorder node list of one document; raises ``ET.ParseError`` if it is not well-formed."""
-    root = ET.fromstring(xml_text)
-    nodes: list[dict] = []
-    # Iterative preorder walk: (element, parent index, depth).
-    stack = [(root, -1, 0)]
-    open_nodes: list[int] = []
-    while stack:
-        elem, parent, depth = stack.pop()
-        index = len(nodes)
-        # Close every open node that is not an ancestor of this one.
-        while open_nodes and nodes[open_nodes[-1]]["d"] >= depth:
-            nodes[open_nodes.pop()]["e"] = index - 1
-        nodes.append({
-            "i": index, "p": parent, "e": index, "d": depth, "tag": elem.tag,
-            "attrs": list(elem.attrib.items()), "text": _own_text(elem), "kids": {},
-        })
-        open_nodes.append(index)
+class _Columns:
+    """Flat, columnar node lists for one Arrow batch of documents."""
+
+    def __init__(self) -> None:
+        self.i, self.p, self.e, self.d, self.tag, self.text = [], [], [], [], [], []
+        self.attr_keys, self.attr_values, self.attr_offsets = [], [], [0]
+        self.kid_keys, self.kid_offsets = [], [0]
+        self.kid_index, self.kid_index_offsets = [], [0]
+        self.tree_offsets, self.valid = [0], []
+
+
+def _parse_one(xml_text: str, out: _Columns) -> None:
+    """Parse one document with expat straight into ``out``; raises ``ExpatError`` if malformed.
+
+    Nothing is appended to ``out`` unless the whole document parses.
+    """
+    i, p, e, d, tags, texts = [], [], [], [], [], []
+    attrs: list[dict] = []
+    kids: list[dict] = []
+    chunks: list[list[str]] = []
+    stack: list[int] = []
+
+    def start(tag, attributes):
+        index = len(i)
+        parent = stack[-1] if stack else -1
+        i.append(index)
+        p.append(parent)
+        e.append(index)
+        d.append(len(stack))
+        tags.append(tag)
+        texts.append("")
+        attrs.append(attributes)
+        kids.append({})
+        chunks.append([])
         if parent >= 0:
-            nodes[parent]["kids"].setdefault(elem.tag, []).append(index)
-        for child in reversed(list(elem)):
-            stack.append((child, index, depth + 1))
-    last = len(nodes) - 1
-    for index in open_nodes:
-        nodes[index]["e"] = last
-    for node in nodes:
-        node["kids"] = list(node["kids"].items())
-    return nodes
+            kids[parent].setdefault(tag, []).append(index)
+        stack.append(index)
+
+    def end(_tag):
+        index = stack.pop()
+        e[index] = len(i) - 1
+        if not kids[index]:
+            texts[index] = "".join(chunks[index]).strip(_XML_SPACE)
+        chunks[index] = None
+
+    def data(text):
+        if stack:
+            chunks[stack[-1]].append(text)
+
+    parser = expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CharacterDataHandler = data
+    parser.Parse(xml_text, True)
+
+    out.i += i
+    out.p += p
+    out.e += e
+    out.d += d
+    out.tag += tags
+    out.text += texts
+    for a, k in zip(attrs, kids):
+        out.attr_keys += a.keys()
+        out.attr_values += a.values()
+        out.attr_offsets.append(len(out.attr_keys))
+        for tag, positions in k.items():
+            out.kid_keys.append(tag)
+            out.kid_index += positions
+            out.kid_index_offsets.append(len(out.kid_index))
+        out.kid_offsets.append(len(out.kid_keys))
+    out.tree_offsets.append(len(out.i))
+    out.valid.append(True)
 
 
 def _parse_batch(xml_column: pa.Array) -> tuple[pa.Array, pa.Array]:
-    trees, errors = [], []
+    out = _Columns()
+    errors = []
     for xml_text in xml_column.to_pylist():
-        if xml_text is None:
-            trees.append(None)
-            errors.append("no document")
-            continue
         try:
-            trees.append(document_nodes(xml_text))
+            if xml_text is None:
+                raise ValueError("no document")
+            _parse_one(xml_text, out)
             errors.append(None)
-        except ET.ParseError as exc:
-            trees.append(None)
+        except (expat.ExpatError, ValueError) as exc:
+            out.tree_offsets.append(len(out.i))
+            out.valid.append(False)
             errors.append(str(exc))
-    return pa.array(trees, type=_ARROW_TREE), pa.array(errors, type=pa.string())
+    int32 = pa.int32()
+    attrs = pa.MapArray.from_arrays(pa.array(out.attr_offsets, int32), pa.array(out.attr_keys, pa.string()),
+                                    pa.array(out.attr_values, pa.string()))
+    kid_lists = pa.ListArray.from_arrays(pa.array(out.kid_index_offsets, int32), pa.array(out.kid_index, int32))
+    kids = pa.MapArray.from_arrays(pa.array(out.kid_offsets, int32), pa.array(out.kid_keys, pa.string()), kid_lists)
+    nodes = pa.StructArray.from_arrays(
+        [pa.array(out.i, int32), pa.array(out.p, int32), pa.array(out.e, int32), pa.array(out.d, int32),
+         pa.array(out.tag, pa.string()), attrs, pa.array(out.text, pa.string()), kids],
+        fields=list(_ARROW_NODE))
+    invalid = pa.array([not v for v in out.valid], pa.bool_())
+    tree = pa.ListArray.from_arrays(pa.array(out.tree_offsets, int32), nodes, type=_ARROW_TREE, mask=invalid)
+    return tree, pa.array(errors, pa.string())
+
+
+def document_nodes(xml_text: str) -> list[dict]:
+    """The preorder node list of one document as dictionaries (for inspection and tests)."""
+    tree, errors = _parse_batch(pa.array([xml_text], pa.string()))
+    if errors[0].as_py() is not None:
+        raise ValueError(errors[0].as_py())
+    return tree.to_pylist()[0]
 
 
 def parse_documents(raw: DataFrame, xml_col: str = "xml") -> DataFrame:
