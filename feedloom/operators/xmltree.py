@@ -130,6 +130,18 @@ def _parse_one(xml_text: str, out: _Columns) -> None:
     out.valid.append(True)
 
 
+def malformation(xml_text: str | None) -> str | None:
+    """Why a text is not a well-formed XML document, or None if it is (a bare expat pass, no tree)."""
+    if xml_text is None:
+        return "no document"
+    parser = expat.ParserCreate()
+    try:
+        parser.Parse(xml_text, True)
+    except expat.ExpatError as exc:
+        return str(exc)
+    return None
+
+
 def _parse_batch(xml_column: pa.Array) -> tuple[pa.Array, pa.Array]:
     out = _Columns()
     errors = []
@@ -287,15 +299,7 @@ def check_well_formed(raw: DataFrame, xml_col: str = "xml") -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            errors = []
-            for xml_text in batch.column(xml_col).to_pylist():
-                try:
-                    ET.fromstring(xml_text)
-                    errors.append(None)
-                except ET.ParseError as exc:
-                    errors.append(str(exc))
-                except TypeError:
-                    errors.append("no document")
+            errors = [malformation(x) for x in batch.column(xml_col).to_pylist()]
             cols = [batch.column(n) for n in names] + [pa.array(errors, pa.string())]
             yield pa.RecordBatch.from_arrays(cols, names=names + ["parse_error"])
 

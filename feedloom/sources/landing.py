@@ -11,7 +11,6 @@ from __future__ import annotations
 import csv
 import gzip
 import io
-import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
 
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from feedloom.operators.partitioning import spread
+from feedloom.operators.xmltree import malformation
 
 INSERT_DATE = "DATA_WAREHOUSE_INSERT_DATE"
 
@@ -115,15 +115,13 @@ def _check_xml(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files.append(f"{archive}/{member}")
             try:
                 text = content.decode("utf-8")
-                ET.fromstring(text)
-                texts.append(text)
-                reasons.append(None)
             except UnicodeDecodeError as exc:
                 texts.append(None)
                 reasons.append(f"not UTF-8: {exc}")
-            except ET.ParseError as exc:
-                texts.append(None)
-                reasons.append(f"malformed XML: {exc}")
+                continue
+            problem = malformation(text)
+            texts.append(text if problem is None else None)
+            reasons.append(None if problem is None else f"malformed XML: {problem}")
         yield pa.RecordBatch.from_arrays(
             [pa.array(files, pa.string()), pa.array(texts, pa.string()), pa.array(reasons, pa.string())],
             names=["source_file", "xml", "reason"])
