@@ -20,6 +20,7 @@ from feedloom.plans import relationships as REL
 from feedloom.plans.feeds import delivery_day
 from feedloom.plans.general_info import company_documents
 from feedloom.plans.officers import OFFICER, affiliations, officer_documents
+from feedloom.session import materialize
 from feedloom.sources.tables import read_table
 
 DOC_KEY = [Field("RepNo", None, "/RepNo"), Field("ProductionDate", None, "/Production/@Date", C.to_timestamp_ntz)]
@@ -77,7 +78,7 @@ def current_officers(docs: DataFrame) -> DataFrame:
 
 
 def run_current_officers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_officers(officer_documents(spark, tables_dir))
+    return current_officers(materialize(officer_documents(spark, tables_dir)))
 
 
 def company_profile(docs: DataFrame) -> DataFrame:
@@ -165,13 +166,13 @@ def run_restated_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmapped_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values with no matching layout line in the same table and feed, counted per account."""
     frames = []
-    std_docs = FIN.financial_documents(spark, tables_dir, "std")
+    std_docs = materialize(FIN.financial_documents(spark, tables_dir, "std"))
     std_vals = FIN.std_values(std_docs).select("feed", "RepNo", "StatementType", "COA")
     std_lay = FIN.std_layout_rows(std_docs, keep=["feed"]).select(
         "feed", "RepNo", F.col("LayoutType").alias("StatementType"), "COA").distinct()
     frames.append(std_vals.join(std_lay, ["feed", "RepNo", "StatementType", "COA"], "left_anti")
                   .select(F.lit("std").alias("family"), "feed", "RepNo", "StatementType", F.col("COA").alias("account")))
-    csf_docs = FIN.financial_documents(spark, tables_dir, "csf")
+    csf_docs = materialize(FIN.financial_documents(spark, tables_dir, "csf"))
     csf_vals = FIN.csf_values(csf_docs).select("feed", "RepNo", "StatementType", "LineID",
                                                FIN.line_number("LineID").alias("_line"))
     csf_lay = FIN.csf_layout_rows(csf_docs, keep=["feed"]).select(
@@ -260,9 +261,9 @@ def latest_officer_ids(docs: DataFrame, steps: list[Step]) -> DataFrame:
 
 
 def run_officer_feed_crosscheck(spark: SparkSession, tables_dir: str) -> DataFrame:
-    general = latest_officer_ids(company_documents(spark, tables_dir),
+    general = latest_officer_ids(materialize(company_documents(spark, tables_dir)),
                                  [Step("ois", "OfficersInfo"), Step("off", "Officer")]).withColumn("g", F.lit(True))
-    officer = latest_officer_ids(officer_documents(spark, tables_dir), [OFFICER]).withColumn("o", F.lit(True))
+    officer = latest_officer_ids(materialize(officer_documents(spark, tables_dir)), [OFFICER]).withColumn("o", F.lit(True))
     both = general.join(officer, ["RepNo", "OfficerPermID"], "full_outer")
     return both.filter(F.col("g").isNull() | F.col("o").isNull()).select(
         "RepNo", "OfficerPermID", F.coalesce("g", F.lit(False)).alias("in_general"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedloom.functions import casts as C
 from feedloom.operators.shred import Field, Step, shred
 from feedloom.operators.xmltree import parse_documents, well_formed
+from feedloom.session import materialize
 from feedloom.sources.tables import read_table
 
 _CI = "/ReferenceInformation/CompanyInformation/"
@@ -213,16 +214,16 @@ def run_csf_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_std_financials_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return std_statements(financial_documents(spark, tables_dir, "std", "ANN"))
+    return std_statements(materialize(financial_documents(spark, tables_dir, "std", "ANN")))
 
 
 def run_std_financials_interim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return std_statements(financial_documents(spark, tables_dir, "std", "INT"))
+    return std_statements(materialize(financial_documents(spark, tables_dir, "std", "INT")))
 
 
 def run_csf_financials_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csf_statements(financial_documents(spark, tables_dir, "csf", "ANN"))
+    return csf_statements(materialize(financial_documents(spark, tables_dir, "csf", "ANN")))
 
 
 def run_csf_financials_interim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csf_statements(financial_documents(spark, tables_dir, "csf", "INT"))
+    return csf_statements(materialize(financial_documents(spark, tables_dir, "csf", "INT")))

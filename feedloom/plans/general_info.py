@@ -17,6 +17,7 @@ from feedloom.functions.xml import greatest_of_type
 from feedloom.operators.keys import pivot_max
 from feedloom.operators.shred import Field, Step, shred
 from feedloom.operators.xmltree import parse_documents, well_formed
+from feedloom.session import materialize
 from feedloom.sources.tables import read_table
 
 COMPANY_HEADER = [
@@ -293,7 +294,7 @@ def run_auditors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_company_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return company_contacts(company_documents(spark, tables_dir))
+    return company_contacts(materialize(company_documents(spark, tables_dir)))
 
 
 def run_index_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +306,7 @@ def run_industry_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return issues(company_documents(spark, tables_dir))
+    return issues(materialize(company_documents(spark, tables_dir)))
 
 
 def run_officer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
