@@ -26,7 +26,7 @@ from feedloom.sources.tables import read_table
 RESULT_SCHEMA = "table_name string, row_count bigint"
 
 # Tables written at the same time by one publishing job; each write is its own Spark job.
-CONCURRENT_WRITES = 4
+CONCURRENT_WRITES = 8
 
 
 def _run_all(tasks: list) -> list:
