@@ -14,7 +14,6 @@ A document that is not well-formed XML gets a NULL tree and its parser message i
 
 from __future__ import annotations
 
-import xml.etree.ElementTree as ET
 from xml.parsers import expat
 from collections.abc import Iterator
 
@@ -49,12 +48,6 @@ _ARROW_TREE = pa.list_(_ARROW_NODE)
 _XML_SPACE = " \t\r\n"
 
 
-def _own_text(elem: ET.Element) -> str:
-    if len(elem):
-        return ""
-    return (elem.text or "").strip(_XML_SPACE)
-
-
 class _Columns:
     """Flat, columnar node lists for one Arrow batch of documents."""
 
@@ -212,13 +205,48 @@ ELEMENT_FIELDS = [
 ]
 
 
-def _walk_with_paths(root: ET.Element):
-    stack = [(root, root.tag, 0)]
-    while stack:
-        elem, path, depth = stack.pop()
-        yield elem, path, depth
-        for child in reversed(list(elem)):
-            stack.append((child, f"{path}/{child.tag}", depth + 1))
+def _elements_with_paths(xml_text: str):
+    """(path, depth, tag, attrs, own text) of every element in document order; raises if malformed."""
+    out = []
+    stack: list[tuple[int, str]] = []
+    has_kids: list[bool] = []
+    chunks: list[list[str]] = []
+
+    def start(tag, attributes):
+        path = f"{stack[-1][1]}/{tag}" if stack else tag
+        if has_kids:
+            has_kids[-1] = True
+        stack.append((len(out), path))
+        out.append([path, len(stack) - 1, tag, list(attributes.items()), ""])
+        has_kids.append(False)
+        chunks.append([])
+
+    def end(_tag):
+        index, _path = stack.pop()
+        parts = chunks.pop()
+        if not has_kids.pop():
+            out[index][4] = "".join(parts).strip(_XML_SPACE)
+
+    def data(text):
+        if chunks:
+            chunks[-1].append(text)
+
+    parser = expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CharacterDataHandler = data
+    parser.Parse(xml_text, True)
+    return out
+
+
+def _rows_of(xml_text):
+    if xml_text is None:
+        return None
+    try:
+        return _elements_with_paths(xml_text)
+    except expat.ExpatError:
+        return None
 
 
 def element_rows(raw: DataFrame, keep: list[str], xml_col: str = "xml", tag: str | None = None) -> DataFrame:
@@ -237,20 +265,16 @@ def element_rows(raw: DataFrame, keep: list[str], xml_col: str = "xml", tag: str
             out: dict[str, list] = {n: [] for n in arrow_schema.names}
             kept = {n: batch.column(n).to_pylist() for n in names}
             for row, xml_text in enumerate(batch.column(xml_col).to_pylist()):
-                try:
-                    root = ET.fromstring(xml_text)
-                except (ET.ParseError, TypeError):
-                    continue
-                for elem, path, depth in _walk_with_paths(root):
-                    if tag is not None and elem.tag != tag:
+                for path, depth, elem_tag, attrs, text in _rows_of(xml_text) or ():
+                    if tag is not None and elem_tag != tag:
                         continue
                     for n in names:
                         out[n].append(kept[n][row])
                     out["path"].append(path)
                     out["depth"].append(depth)
-                    out["tag"].append(elem.tag)
-                    out["attrs"].append(list(elem.attrib.items()))
-                    out["text"].append(_own_text(elem))
+                    out["tag"].append(elem_tag)
+                    out["attrs"].append(attrs)
+                    out["text"].append(text)
             yield pa.RecordBatch.from_arrays([pa.array(out[n], arrow_schema.field(n).type) for n in arrow_schema.names],
                                              schema=arrow_schema)
 
@@ -271,13 +295,9 @@ def path_counts(raw: DataFrame, keep: list[str], xml_col: str = "xml") -> DataFr
             out: dict[str, list] = {n: [] for n in names + ["path", "elements"]}
             kept = {n: batch.column(n).to_pylist() for n in names}
             for row, xml_text in enumerate(batch.column(xml_col).to_pylist()):
-                try:
-                    root = ET.fromstring(xml_text)
-                except (ET.ParseError, TypeError):
-                    continue
                 counts: dict[str, int] = {}
-                for _elem, path, _depth in _walk_with_paths(root):
-                    counts[path] = counts.get(path, 0) + 1
+                for element in _rows_of(xml_text) or ():
+                    counts[element[0]] = counts.get(element[0], 0) + 1
                 for path, n in counts.items():
                     for k in names:
                         out[k].append(kept[k][row])
