@@ -184,15 +184,33 @@ def validate(metrics: DataFrame, day: dt.date, tables: Sequence[str] | None = No
 
 
 def write_report(report: DataFrame, root: str, day: dt.date) -> str:
-    """Replace the day's ``validation/YYYY/MM/DD`` folder with one CSV file with a header.
+    """Write the day's report as one CSV file with a header under ``validation/YYYY/MM/DD``.
 
-    The report holds one row per checked table, so a single output partition is cheap.
+    Each run writes a new ``run=<id>`` folder there and the newest complete one is the day's report
+    (``day_report``); earlier reports are kept, never deleted. The report holds one row per checked
+    table, so a single output partition is cheap.
     """
-    path = f"{root.rstrip('/')}/validation/{day:%Y/%m/%d}"
-    report.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    from feedloom.sources.publish import new_run_id
+    path = f"{root.rstrip('/')}/validation/{day:%Y/%m/%d}/run={new_run_id()}"
+    report.coalesce(1).write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
     return path
 
 
+def day_report(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """The newest complete report of a day, as written by ``write_report``."""
+    from feedloom.sources.publish import complete_versions
+    folder = f"{root.rstrip('/')}/validation/{day:%Y/%m/%d}"
+    runs = complete_versions(spark, folder, "", prefix="run=")
+    if not runs:
+        raise FileNotFoundError(f"no report for {day} under {root}")
+    return (spark.read.option("header", True).option("escape", '"').schema(REPORT_SCHEMA)
+            .csv(f"{folder}/{runs[-1]}"))
+
+
+REPORT_SCHEMA = ("table_name string, date string, null_check boolean, empty_check boolean, row_count_check boolean, "
+                 "column_count_check boolean, col_type_check boolean, information string")
+
+
 def read_snapshot(spark: SparkSession, root: str, side: str, day: dt.date) -> DataFrame:
     """One side's metric files of one day: every CSV under ``<root>/<side>/YYYY/MM/DD`` (with header).
 

@@ -26,16 +26,16 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def complete_versions(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Complete versions of a published table, oldest first."""
-    fs, table = _fs(spark, f"{root.rstrip('/')}/{name}")
+def complete_versions(spark: SparkSession, root: str, name: str, prefix: str = "version=") -> list[str]:
+    """Complete versions (folders named ``<prefix><run id>``) of a published table, oldest first."""
+    fs, table = _fs(spark, f"{root.rstrip('/')}/{name}".rstrip("/"))
     if not fs.exists(table):
         return []
     jvm = spark.sparkContext._jvm
     versions = []
     for status in fs.listStatus(table):
         p = status.getPath()
-        if status.isDirectory() and p.getName().startswith("version=") and \
+        if status.isDirectory() and p.getName().startswith(prefix) and \
                 fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
             versions.append(p.getName())
     return sorted(versions)
@@ -65,6 +65,12 @@ def publish(df: DataFrame, root: str, name: str, run_id: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    fs, jpath = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(jpath))
+
+
 def remove_run_folder(spark: SparkSession, path: str) -> None:
     """Delete a work folder that the current run created."""
     fs, jpath = _fs(spark, path)

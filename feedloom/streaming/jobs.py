@@ -14,12 +14,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom.operators.xmltree import parse_documents, well_formed
 from feedloom.plans.general_info import auditors
 from feedloom.session import work_dir
 from feedloom.sources import landing as L
+from feedloom.sources.publish import is_complete
 from feedloom.sources.objects import load_objects
 
 BATCH_COLUMN = "batch_id"
@@ -35,9 +35,16 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batc
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's partition of a table: a replayed batch overwrites its own rows only."""
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path))
+    """Store one micro-batch's rows in its own ``batch_id=<n>`` folder of a table, at most once.
+
+    A batch replayed after its write committed (a failure before the checkpoint commit) is skipped.
+    A replay after a write that did not commit redoes that batch's folder, which only ever held
+    this batch's incomplete output.
+    """
+    folder = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    if is_complete(df.sparkSession, folder):
+        return
+    df.write.mode("overwrite").parquet(folder)
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -66,7 +66,7 @@ def test_shred_on_arrival_replay_is_idempotent(spark, scratch):
     docs_frame(spark, GENERAL_INFO_DOC).toPandas().to_parquet(f"{src}/company_docs_1.parquet")
     stream = S.stream_table(spark, src, "company_docs")
     S.shred_auditors_on_arrival(stream, f"{scratch}/aud", f"{scratch}/ckpt")
-    # A replay of batch 0 (as after a failure before the checkpoint commit) overwrites its own rows.
+    # A replay of batch 0 (as after a failure before the checkpoint commit) adds nothing.
     batch = spark.read.parquet(f"{src}/company_docs_1.parquet")
     from feedloom.operators.xmltree import parse_documents, well_formed
     from feedloom.plans.general_info import auditors

@@ -62,7 +62,7 @@ def test_report_file_replaced(spark, scratch):
     metrics = spark.createDataFrame(ROWS, SCHEMA)
     V.write_report(V.validate(metrics, DAY), scratch, DAY)
     V.write_report(V.validate(metrics, DAY, ["clean"]), scratch, DAY)
-    back = spark.read.option("header", True).csv(f"{scratch}/validation/2021/03/01")
+    back = V.day_report(spark, scratch, DAY)
     assert [r.table_name for r in back.collect()] == ["clean"]
 
 
