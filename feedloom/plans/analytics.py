@@ -268,3 +268,40 @@ def run_officer_feed_crosscheck(spark: SparkSession, tables_dir: str) -> DataFra
     return both.filter(F.col("g").isNull() | F.col("o").isNull()).select(
         "RepNo", "OfficerPermID", F.coalesce("g", F.lit(False)).alias("in_general"),
         F.coalesce("o", F.lit(False)).alias("in_officers"))
+
+
+def two_latest_deliveries(docs: DataFrame) -> DataFrame:
+    """(RepNo, source_file, rank) of each company's latest (rank 1) and previous (rank 2) delivery.
+
+    Both are max aggregates (the second after removing the first), so no company is ever gathered
+    into one task.
+    """
+    rows = shred(docs, [], DOC_KEY, keep=["source_file"]).dropDuplicates(["RepNo", "source_file", "ProductionDate"])
+    first = latest_per_key(rows, ["RepNo"], ["ProductionDate", "source_file"], [])
+    rest = rows.join(first.select("RepNo", "source_file"), ["RepNo", "source_file"], "left_anti")
+    second = latest_per_key(rest, ["RepNo"], ["ProductionDate", "source_file"], [])
+    return (first.select("RepNo", "source_file", F.lit(1).alias("rank"))
+            .unionByName(second.select("RepNo", "source_file", F.lit(2).alias("rank"))))
+
+
+def roster_changes(docs: DataFrame) -> DataFrame:
+    """Officers added or removed between each company's previous and latest officer delivery.
+
+    One row per (RepNo, OfficerPermID) present in exactly one of the two deliveries: change is
+    'added' when only the latest lists the officer, 'removed' when only the previous one does.
+    Companies with a single delivery have nothing to compare and give no rows.
+    """
+    deliveries = two_latest_deliveries(docs)
+    officers = shred(docs, [OFFICER], [Field("RepNo", None, "/RepNo"),
+                                       Field("OfficerPermID", "off", "@OfficerPermID")], keep=["source_file"])
+    listed = (officers.filter(F.col("OfficerPermID").isNotNull())
+              .join(deliveries, ["RepNo", "source_file"], "inner")
+              .groupBy("RepNo", "OfficerPermID").agg(F.min("rank").alias("lo"), F.max("rank").alias("hi")))
+    compared = deliveries.filter(F.col("rank") == 2).select("RepNo").distinct()
+    changed = listed.join(compared, "RepNo", "left_semi").filter(F.col("lo") == F.col("hi"))
+    return changed.select("RepNo", "OfficerPermID",
+                          F.when(F.col("lo") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change"))
+
+
+def run_officer_roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roster_changes(materialize(officer_documents(spark, tables_dir)))

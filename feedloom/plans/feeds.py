@@ -136,3 +136,18 @@ def run_parse_feed_to_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
         frames.append(nested.select(F.lit(t).alias("table_name"), "*"))
     return union_all(frames).select("table_name", "source_file", "feed", F.size("tree").alias("elements"),
                                     "parse_error", "tree")
+
+
+def path_drift(raw: DataFrame, table_name: str) -> DataFrame:
+    """Per element path: the first delivery day it appears in the feed, and the documents holding it
+    that day, so a new wrapper shows up before it hides rows from descendant searches."""
+    counts = path_counts(raw.select("source_file", "xml"), keep=["source_file"])
+    per_day = counts.groupBy("path", delivery_day(F.col("source_file")).alias("day")).agg(
+        F.count(F.lit(1)).alias("documents"))
+    first = per_day.groupBy("path").agg(F.min(F.struct("day", "documents")).alias("f"))
+    return first.select(F.lit(table_name).alias("table_name"), "path", F.col("f.day").alias("first_day"),
+                        F.col("f.documents").alias("documents"))
+
+
+def run_feed_tag_path_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return union_all([path_drift(read_table(spark, tables_dir, t), t) for t in DOCUMENT_TABLES])
