@@ -129,13 +129,16 @@ def parse_to_nested(raw: DataFrame, path: str) -> DataFrame:
 
 
 def run_parse_feed_to_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse all six raw feeds into nested tables (written side by side), then summarize them:
+    one row per raw row with its element count and parse error. The trees stay in the tables."""
+    from concurrent.futures import ThreadPoolExecutor
     root = f"{work_dir(spark)}/nested-{uuid.uuid4().hex}"
-    frames = []
-    for t in DOCUMENT_TABLES:
-        nested = parse_to_nested(read_table(spark, tables_dir, t), f"{root}/{t}")
-        frames.append(nested.select(F.lit(t).alias("table_name"), "*"))
+    with ThreadPoolExecutor(max_workers=len(DOCUMENT_TABLES)) as pool:
+        nested = list(pool.map(lambda t: parse_to_nested(read_table(spark, tables_dir, t), f"{root}/{t}"),
+                               DOCUMENT_TABLES))
+    frames = [df.select(F.lit(t).alias("table_name"), "*") for t, df in zip(DOCUMENT_TABLES, nested)]
     return union_all(frames).select("table_name", "source_file", "feed", F.size("tree").alias("elements"),
-                                    "parse_error", "tree")
+                                    "parse_error")
 
 
 def path_drift(raw: DataFrame, table_name: str) -> DataFrame:
