@@ -125,7 +125,6 @@ def publish_financial_statements(spark: SparkSession, tables_dir: str, out_root:
         parsed = {}
         for family in ("std", "csf"):
             parsed[family] = _parse_once(read_table(spark, tables_dir, f"{family}_fin_docs"), run_folder, family)
-        bad = sum(malformed(parsed[family]).count() for family in parsed)
         def task(table, family, feed):
             def run():
                 docs = well_formed(parsed[family]).filter(F.col("feed") == F.lit(feed))
@@ -141,7 +140,7 @@ def publish_financial_statements(spark: SparkSession, tables_dir: str, out_root:
         counts = _run_all([task(*spec) for spec in FINANCIAL_TABLES])
         quarantine = [malformed(parsed[f]).select(F.lit(f"{f}_fin_docs").alias("table_name"), "source_file",
                                                   F.col("parse_error").alias("reason")) for f in ("std", "csf")]
-        publish(quarantine[0].unionByName(quarantine[1]), out_root, "quarantine_fin_docs", run_id)
+        bad = publish(quarantine[0].unionByName(quarantine[1]), out_root, "quarantine_fin_docs", run_id)
         counts.append(("quarantine", bad))
     finally:
         remove_run_folder(spark, run_folder)
