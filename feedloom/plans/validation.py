@@ -123,6 +123,39 @@ def _sides(metrics: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return src, tgt
 
 
+# The column type check in SQL over metric_snapshots (used as a check of the Spark job): the least
+# row per side, both type lists split, and the label of the last failing listed source type.
+COLUMN_TYPE_CHECK_SQL = """
+WITH sides AS (
+  SELECT side, snapshot_date, table_name,
+         min([has_nulls, has_empty, row_count, column_count, col_data_type_lists]) AS least
+  FROM metric_snapshots GROUP BY side, snapshot_date, table_name
+), pairs AS (
+  SELECT s.snapshot_date, s.table_name,
+         string_split(s.least[5], ',') AS src,
+         string_split(replace(replace(replace(replace(t.least[5], '[', ''), ']', ''), chr(39), ''), ' ', ''), ',') AS tgt
+  FROM sides s JOIN sides t
+    ON s.side = 'source' AND t.side = 'target'
+   AND s.snapshot_date = t.snapshot_date AND s.table_name = t.table_name
+), labels AS (
+  SELECT snapshot_date, table_name,
+         list_filter(list_transform(src, lambda x, i: CASE
+             WHEN x = 'int' AND tgt[i] IS DISTINCT FROM 'int' THEN 'int'
+             WHEN x = 'decimal' AND tgt[i] IS DISTINCT FROM 'decimal' THEN 'decimal'
+             WHEN x IN ('char', 'varchar', 'nvarchar', 'uniqueidentifier') AND tgt[i] IS DISTINCT FROM 'string'
+               THEN 'char/varchar/nvarchar/uniqueidentifier'
+             WHEN x = 'datetime' AND tgt[i] IS DISTINCT FROM 'timestamp' THEN 'datetime'
+             WHEN x IN ('tinyint', 'smallint') AND tgt[i] IS DISTINCT FROM 'smallint' THEN 'tinyint/smallint'
+             WHEN x = 'bit' AND tgt[i] IS DISTINCT FROM 'boolean' THEN 'bit'
+           END), lambda y: y IS NOT NULL) AS failed
+  FROM pairs
+)
+SELECT snapshot_date, table_name, len(failed) = 0 AS col_type_check,
+       CASE WHEN len(failed) > 0 THEN failed[-1] END AS mismatch_label
+FROM labels
+"""
+
+
 def column_type_check(metrics: DataFrame) -> DataFrame:
     """Per (snapshot_date, table_name) on both sides: are target column types compatible by position?"""
     keys = ["snapshot_date", "table_name"]

@@ -4,7 +4,7 @@ from collections import Counter
 
 import duckdb
 
-from feedloom.plans import feeds, landing_jobs
+from feedloom.plans import feeds, landing_jobs, validation
 from feedloom.sources.tables import DOCUMENT_TABLES
 
 
@@ -28,3 +28,11 @@ def test_list_landing_files(spark, data_dir):
     got = landing_jobs.run_list_landing_files(spark, folder).collect()
     want = duckdb_rows(folder, ["landing_files"], landing_jobs.LANDING_ZIP_FILES_SQL)
     assert Counter(map(tuple, got)) == Counter(want)
+
+
+def test_column_type_check(spark, data_dir):
+    for folder in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
+        got = validation.run_column_type_check(spark, folder).collect()
+        want = duckdb_rows(folder, ["metric_snapshots"], validation.COLUMN_TYPE_CHECK_SQL)
+        assert Counter(map(tuple, got)) == Counter(want)
+        assert want
