@@ -123,38 +123,77 @@ def _sides(metrics: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return src, tgt
 
 
+# SQL list expression of the labels of failing listed source types, for type lists {src} and {tgt}.
+_FAILED_TYPES_SQL = """list_filter(list_transform(string_split({src}, ','), lambda x, i: CASE
+             WHEN x = 'int' AND {tgt}[i] IS DISTINCT FROM 'int' THEN 'int'
+             WHEN x = 'decimal' AND {tgt}[i] IS DISTINCT FROM 'decimal' THEN 'decimal'
+             WHEN x IN ('char', 'varchar', 'nvarchar', 'uniqueidentifier') AND {tgt}[i] IS DISTINCT FROM 'string'
+               THEN 'char/varchar/nvarchar/uniqueidentifier'
+             WHEN x = 'datetime' AND {tgt}[i] IS DISTINCT FROM 'timestamp' THEN 'datetime'
+             WHEN x IN ('tinyint', 'smallint') AND {tgt}[i] IS DISTINCT FROM 'smallint' THEN 'tinyint/smallint'
+             WHEN x = 'bit' AND {tgt}[i] IS DISTINCT FROM 'boolean' THEN 'bit'
+           END), lambda y: y IS NOT NULL)"""
+
+_TARGET_TYPES_SQL = "string_split(replace(replace(replace(replace({lst}, '[', ''), ']', ''), chr(39), ''), ' ', ''), ',')"
+
 # The column type check in SQL over metric_snapshots (used as a check of the Spark job): the least
 # row per side, both type lists split, and the label of the last failing listed source type.
-COLUMN_TYPE_CHECK_SQL = """
+COLUMN_TYPE_CHECK_SQL = f"""
 WITH sides AS (
   SELECT side, snapshot_date, table_name,
          min([has_nulls, has_empty, row_count, column_count, col_data_type_lists]) AS least
   FROM metric_snapshots GROUP BY side, snapshot_date, table_name
-), pairs AS (
+), labels AS (
   SELECT s.snapshot_date, s.table_name,
-         string_split(s.least[5], ',') AS src,
-         string_split(replace(replace(replace(replace(t.least[5], '[', ''), ']', ''), chr(39), ''), ' ', ''), ',') AS tgt
+         {_FAILED_TYPES_SQL.format(src="s.least[5]", tgt="t_types")} AS failed
   FROM sides s JOIN sides t
     ON s.side = 'source' AND t.side = 'target'
-   AND s.snapshot_date = t.snapshot_date AND s.table_name = t.table_name
-), labels AS (
-  SELECT snapshot_date, table_name,
-         list_filter(list_transform(src, lambda x, i: CASE
-             WHEN x = 'int' AND tgt[i] IS DISTINCT FROM 'int' THEN 'int'
-             WHEN x = 'decimal' AND tgt[i] IS DISTINCT FROM 'decimal' THEN 'decimal'
-             WHEN x IN ('char', 'varchar', 'nvarchar', 'uniqueidentifier') AND tgt[i] IS DISTINCT FROM 'string'
-               THEN 'char/varchar/nvarchar/uniqueidentifier'
-             WHEN x = 'datetime' AND tgt[i] IS DISTINCT FROM 'timestamp' THEN 'datetime'
-             WHEN x IN ('tinyint', 'smallint') AND tgt[i] IS DISTINCT FROM 'smallint' THEN 'tinyint/smallint'
-             WHEN x = 'bit' AND tgt[i] IS DISTINCT FROM 'boolean' THEN 'bit'
-           END), lambda y: y IS NOT NULL) AS failed
-  FROM pairs
+   AND s.snapshot_date = t.snapshot_date AND s.table_name = t.table_name,
+  LATERAL (SELECT {_TARGET_TYPES_SQL.format(lst="t.least[5]")} AS t_types)
 )
 SELECT snapshot_date, table_name, len(failed) = 0 AS col_type_check,
        CASE WHEN len(failed) > 0 THEN failed[-1] END AS mismatch_label
 FROM labels
 """
 
+# The validation report of the latest snapshot day in SQL (used as a check of the Spark job).
+VALIDATE_LATEST_DAY_SQL = f"""
+WITH d AS (SELECT max(snapshot_date) AS day FROM metric_snapshots),
+day_rows AS (SELECT m.* FROM metric_snapshots m JOIN d ON m.snapshot_date = d.day),
+sides AS (
+  SELECT side, table_name, min([has_nulls, has_empty, row_count, column_count, col_data_type_lists]) AS l
+  FROM day_rows GROUP BY side, table_name
+),
+joined AS (
+  SELECT n.table_name, s.l AS s, t.l AS t
+  FROM (SELECT DISTINCT table_name FROM day_rows) n
+  LEFT JOIN sides s ON s.side = 'source' AND s.table_name = n.table_name
+  LEFT JOIN sides t ON t.side = 'target' AND t.table_name = n.table_name
+),
+checked AS (
+  SELECT table_name, s, t,
+         CASE WHEN s IS NOT NULL AND t IS NOT NULL THEN
+           {_FAILED_TYPES_SQL.format(src="s[5]", tgt=_TARGET_TYPES_SQL.format(lst="t[5]"))} END AS failed
+  FROM joined
+)
+SELECT table_name, strftime(d.day, '%Y-%m-%d') AS date,
+       coalesce(s[1] = t[1], false) AS null_check,
+       coalesce(s[2] = t[2], false) AS empty_check,
+       coalesce(s[3] = t[3], false) AS row_count_check,
+       coalesce(s[4] = t[4], false) AS column_count_check,
+       coalesce(len(failed) = 0, false) AS col_type_check,
+       CASE WHEN s IS NULL AND t IS NULL THEN 'table missing in both'
+            WHEN s IS NULL THEN 'table missing in src'
+            WHEN t IS NULL THEN 'table missing in tgt'
+            WHEN len(failed) > 0 THEN 'col type mismatch between ' || failed[-1] || ' |'
+            ELSE (CASE WHEN s[1] <> t[1] THEN 'src has nulls is ' || s[1] || ' and tgt has nulls is ' || t[1] || ' | ' ELSE '' END)
+              || (CASE WHEN s[2] <> t[2] THEN 'src has empty strings is ' || s[2] || ' and tgt has empty strings is ' || t[2] || ' | ' ELSE '' END)
+              || (CASE WHEN s[3] <> t[3] THEN 'src row count is ' || s[3] || ' and tgt row count is ' || t[3] || ' | ' ELSE '' END)
+              || (CASE WHEN s[4] <> t[4] THEN 'src column count is ' || s[4] || ' and tgt column count is ' || t[4] ELSE '' END)
+       END AS information
+FROM checked, d
+"""
+
 
 def column_type_check(metrics: DataFrame) -> DataFrame:
     """Per (snapshot_date, table_name) on both sides: are target column types compatible by position?"""

@@ -36,3 +36,27 @@ def test_column_type_check(spark, data_dir):
         want = duckdb_rows(folder, ["metric_snapshots"], validation.COLUMN_TYPE_CHECK_SQL)
         assert Counter(map(tuple, got)) == Counter(want)
         assert want
+
+
+def test_validate_latest_day(spark, data_dir):
+    for folder in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
+        got = validation.run_validate_migration(spark, folder).collect()
+        want = duckdb_rows(folder, ["metric_snapshots"], validation.VALIDATE_LATEST_DAY_SQL)
+        assert Counter(map(tuple, got)) == Counter(want)
+        assert want
+
+
+def test_validate_every_day(spark, data_dir):
+    from feedloom.sources.tables import read_table
+    folder = f"{data_dir}/odd"
+    metrics = read_table(spark, folder, "metric_snapshots")
+    days = [r[0] for r in metrics.select("snapshot_date").distinct().collect()]
+    messages = Counter()
+    for day in days:
+        sql = validation.VALIDATE_LATEST_DAY_SQL.replace(
+            "SELECT max(snapshot_date) AS day FROM metric_snapshots", f"SELECT DATE '{day:%Y-%m-%d}' AS day")
+        want = duckdb_rows(folder, ["metric_snapshots"], sql)
+        got = validation.validate(metrics, day).collect()
+        assert Counter(map(tuple, got)) == Counter(want), day
+        messages.update(r[-1] != "" for r in want)
+    assert messages[True] > 0
