@@ -21,3 +21,18 @@ def pivot_max(rows: DataFrame, group: Sequence[str], key: str, value: str, colum
         return F.col(c).cast(cast) if cast else F.col(c)
     return rows.groupBy(*group).agg(*[
         F.max(F.when(F.col(key) == F.lit(k), val(value))).alias(name) for k, name in columns.items()])
+
+
+def merge_keyed_pairs(rows: DataFrame, pairs: str, columns: Mapping[str, str], tail: Sequence = ()) -> DataFrame:
+    """Pivot a column of (t, v) pairs and merge rows that are equal in every other column.
+
+    ``columns`` maps pair keys to output names. Each row first takes, per key, the greatest value
+    among its own pairs (inside the row, no shuffle); rows equal in all other columns then merge
+    with a partial + final aggregate that keeps the greatest value per key, so repeated deliveries
+    of the same element collapse on the map side. ``tail`` adds trailing columns after merging.
+    """
+    from feedloom.functions.xml import greatest_of_type
+    keys = [c for c in rows.columns if c != pairs]
+    per_row = rows.select(*keys, *[greatest_of_type(F.col(pairs), k).alias(name) for k, name in columns.items()])
+    merged = per_row.groupBy(*keys).agg(*[F.max(name).alias(name) for name in columns.values()])
+    return merged.select(*keys, *columns.values(), *tail)

@@ -7,14 +7,13 @@ child. Empty text is '', absent is NULL; casts read '' as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import casts as C
 from feedloom.functions import xml as X
 from feedloom.functions.address import format_address
-from feedloom.functions.xml import greatest_of_type
-from feedloom.operators.keys import pivot_max
+from feedloom.operators.keys import merge_keyed_pairs, pivot_max
 from feedloom.operators.shred import Field, Step, shred
 from feedloom.operators.xmltree import parse_documents, well_formed
 from feedloom.session import materialize
@@ -198,15 +197,8 @@ def officer_names(docs: DataFrame) -> DataFrame:
         Field("SubmissionYear", "off", "Submission/@Year"),
         Field("_infos", "off", expr=lambda at: X.keyed_texts(F.col("tree"), at, "Info")),
     ])
-    return _merge_names(officers.filter(F.size("_infos") > 0), GI_NAME_TYPES)
-
-
-def _merge_names(rows: DataFrame, types: list[str], tail: list[Column] = ()) -> DataFrame:
-    """Per row, the greatest Info text of each type; then merge rows equal in all other columns."""
-    keys = [c for c in rows.columns if c != "_infos"]
-    per_row = rows.select(*keys, *[greatest_of_type(F.col("_infos"), t).alias(name_column(t)) for t in types])
-    merged = per_row.groupBy(*keys).agg(*[F.max(name_column(t)).alias(name_column(t)) for t in types])
-    return merged.select(*keys, *[name_column(t) for t in types], *tail)
+    return merge_keyed_pairs(officers.filter(F.size("_infos") > 0), "_infos",
+                             {t: name_column(t) for t in GI_NAME_TYPES})
 
 
 def officer_tenure(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from feedloom.functions import casts as C
 from feedloom.functions import xml as X
 from feedloom.operators.shred import Field, Step, shred
 from feedloom.operators.xmltree import parse_documents, well_formed
-from feedloom.functions.xml import greatest_of_type
+from feedloom.operators.keys import merge_keyed_pairs
 from feedloom.plans.general_info import TENURE_PARTS, designation_fields, name_column
 from feedloom.sources.tables import read_table
 
@@ -138,11 +138,7 @@ def compensation(docs: DataFrame, block_tag: str, at=None) -> DataFrame:
         Field("CompensationCurrency", "cp", "CompensationCurrency"),
         Field("_pairs", "cp", expr=_compensation_pairs(block_tag)),
     ]).filter(F.size("_pairs") > 0)
-    keys = [c for c in periods.columns if c != "_pairs"]
-    per_row = periods.select(*keys, *[greatest_of_type(F.col("_pairs"), code).alias(code)
-                                      for code in COMPENSATION_CODES])
-    merged = per_row.groupBy(*keys).agg(*[F.max(code).alias(code) for code in COMPENSATION_CODES])
-    return merged.select(*keys, *COMPENSATION_CODES, *_stamp(at))
+    return merge_keyed_pairs(periods, "_pairs", {code: code for code in COMPENSATION_CODES}, _stamp(at))
 
 
 def std_compensation(docs: DataFrame, at=None) -> DataFrame:
@@ -187,12 +183,7 @@ def persons(docs: DataFrame, at=None) -> DataFrame:
         Field("BirthDay", "pi", "Name/Birth/@Day"),
         Field("_infos", "pi", expr=lambda at: X.keyed_texts(F.col("tree"), at, "Info")),
     ]).filter(F.size("_infos") > 0)
-    keys = [c for c in rows.columns if c != "_infos"]
-    names = [name_column(t) for t in PERSON_NAME_TYPES]
-    per_row = rows.select(*keys, *[greatest_of_type(F.col("_infos"), t).alias(name_column(t))
-                                   for t in PERSON_NAME_TYPES])
-    merged = per_row.groupBy(*keys).agg(*[F.max(n).alias(n) for n in names])
-    return merged.select(*keys, *names, *_stamp(at))
+    return merge_keyed_pairs(rows, "_infos", {t: name_column(t) for t in PERSON_NAME_TYPES}, _stamp(at))
 
 
 def submissions(docs: DataFrame, at=None) -> DataFrame:
