@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_run_id() -> str:
@@ -57,12 +58,15 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 def publish(df: DataFrame, root: str, name: str, run_id: str) -> int:
     """Write ``df`` as the new current version of table ``name``; returns its row count.
 
+    The count is observed while writing, so it costs no second pass over the data.
+
     The table is created by its first version. Until this write has fully committed, readers keep
     seeing the previous version.
     """
     path = f"{root.rstrip('/')}/{name}/version={run_id}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    observed = Observation(f"{name}-{run_id}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(observed.get["rows"])
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
