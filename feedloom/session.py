@@ -35,11 +35,13 @@ def work_dir(spark: SparkSession) -> str:
     folder; a cluster session without the setting is an error, since a machine-local folder would
     not survive the loss of an executor.
     """
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if context_dir:
+        return context_dir.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder before running feedloom jobs")
