@@ -153,3 +153,72 @@ def std_financials(rows):
                 line = lay[3]
                 out.append(v + (int(dec(line)) if line not in (None, "") else None,))
     return out
+
+
+def title(s):
+    if s is None:
+        return None
+    out, start = [], True
+    for ch in s.lower():
+        out.append(ch.upper() if start else ch)
+        start = ch in " .,/()-"
+    return "".join(out)
+
+
+def company_contacts(rows):
+    """(RepNo, EMail, line1, line2, line3, City, Country, CountryCode, AddressText) rows."""
+    parsed = docs(rows)
+    streets = {}
+    for _f, root in parsed:
+        key = (at(root, "RepNo"), at(root, "OrganizationPermID"))
+        for ci in below(root, "ContactInfo"):
+            for sa in below(ci, "StreetAddress"):
+                slot = streets.setdefault(key, {})
+                line, value = sa.get("Line"), text(sa)
+                if line in ("1", "2", "3") and (slot.get(line) is None or value > slot[line]):
+                    slot[line] = value
+                slot.setdefault("_any", True)
+    out = []
+    for _f, root in parsed:
+        key = (at(root, "RepNo"), at(root, "OrganizationPermID"))
+        if key[0] is None or key[1] is None or key not in streets:
+            continue
+        lines = [streets[key].get(n) or None for n in ("1", "2", "3")]
+        for ci in below(root, "ContactInfo"):
+            for adr in below(ci, "Address"):
+                city, region, postal = (at(adr, "City") or None, at(adr, "StateOrRegion") or None,
+                                        at(adr, "PostalCode") or None)
+                country, code = at(adr, "Country"), at(adr, "Country/@Code")
+                street = "\n".join(x for x in lines if x is not None)
+                city_block = ", ".join(x for x in (title(city), region, postal) if x is not None)
+                country_block = ", ".join(x for x in (title(country), code) if x is not None)
+                blocks = [b for b in (street, city_block, country_block) if b]
+                address = "\n".join(blocks) if (city_block or country_block) else None
+                out.append((key[0], at(ci, "EMail"), *lines, city, country or None, code or None, address))
+    return out
+
+
+def competitors(rows):
+    """Competitor rows of each distinct document text (identical texts count once)."""
+    seen, out = set(), []
+    for raw in dict.fromkeys(x for _f, x in rows):
+        try:
+            root = ET.fromstring(raw)
+        except ET.ParseError:
+            continue
+        if raw in seen:
+            continue
+        seen.add(raw)
+        ids = {}
+        for c in below(root, "CoID"):
+            t, v = c.get("Type"), text(c)
+            if t is not None and (t not in ids or v > ids[t]):
+                ids[t] = v
+        if not below(root, "CoID"):
+            continue
+        for comp in below(root, "Competitor"):
+            cids = [c for c in comp if c.tag == "CompID"]
+            vals = [text(cids[n]) if len(cids) > n else None for n in range(4)]
+            out.append((ids.get("RepNo"), ids.get("OrganizationPermID"), *vals,
+                        at(comp, "CompCoType"), at(comp, "CompCoStatus")))
+    return out

@@ -75,3 +75,20 @@ def test_std_financials_join(spark, data_dir, folder, feed):
     got = FIN.std_statements(docs).select("RepNo", "StatementType", "COA", "Amount", "FilingPeriodType",
                                           "StatementDate2", "LineID").collect()
     assert Counter(map(tuple, got)) == Counter(brute.std_financials(raw_rows(data_dir, folder, "std_fin_docs", feed)))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_company_contacts(spark, data_dir, folder):
+    got = G.company_contacts(spark_docs(spark, data_dir, folder, "company_docs")).select(
+        "RepNo", "EMail", "StreetAddressLine1", "StreetAddressLine2", "StreetAddressLine3", "City", "Country",
+        "CountryCode", "AddressText").collect()
+    assert Counter(map(tuple, got)) == Counter(brute.company_contacts(raw_rows(data_dir, folder, "company_docs")))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_competitors_per_distinct_document(spark, data_dir, folder):
+    from feedloom.plans import relationships as R
+    got = R.run_competitors(spark, f"{data_dir}/{folder}").select(
+        "RepNo", "OrganizationPermID", "CompetitorRepNo", "CompetitorOrganizationPermID", "CompetitorCompanyName",
+        "CompetitorTicker", "CompetitorCompanyType", "CompetitorCompanyStatus").collect()
+    assert Counter(map(tuple, got)) == Counter(brute.competitors(raw_rows(data_dir, folder, "competitor_docs")))
