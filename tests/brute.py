@@ -222,3 +222,54 @@ def competitors(rows):
             out.append((ids.get("RepNo"), ids.get("OrganizationPermID"), *vals,
                         at(comp, "CompCoType"), at(comp, "CompCoStatus")))
     return out
+
+
+def csf_financials(rows):
+    """(RepNo, StatementType, LineID text, Amount, layout COA, STDLineID) of joined rows."""
+    values, layout = [], []
+    for _f, root in docs(rows):
+        rep = at(root, "RepNo")
+        fl = child(child(root, "FinancialInformation"), "FinancialsLayout")
+        if fl is not None:
+            for lay in below(fl, "Layout"):
+                for mi in below(lay, "MapItem"):
+                    line = mi.get("LineID")
+                    layout.append((rep, lay.get("Type"), int(dec(line)) if line not in (None, "") else None,
+                                   mi.get("COA"), mi.get("STDLineID")))
+        for fs in below(root, "FinancialStatements"):
+            for per in below(fs, "Period"):
+                for pfs in below(per, "PeriodFilings"):
+                    for pf in below(pfs, "PeriodFiling"):
+                        for st in below(pf, "Statement"):
+                            for fv in below(st, "FV"):
+                                amount = text(fv)
+                                values.append((rep, st.get("Type"), fv.get("LineID"),
+                                               float(amount) if amount else None))
+    out = []
+    for v in values:
+        line = int(v[2]) if v[2] is not None and v[2].lstrip("+-").isdigit() else None
+        for lay in layout:
+            if None not in (v[0], v[1], line) and (v[0], v[1], line) == lay[:3]:
+                out.append(v + (lay[3], lay[4]))
+    return out
+
+
+def major_customers(rows):
+    """(RepNo, FiscalYear, Source, Name, Percent) per distinct document text."""
+    out = []
+    for raw in dict.fromkeys(x for _f, x in rows):
+        try:
+            root = ET.fromstring(raw)
+        except ET.ParseError:
+            continue
+        if not below(root, "CoID"):
+            continue
+        rep = max((text(c) for c in below(root, "CoID") if c.get("Type") == "RepNo"), default=None)
+        for fp in below(root, "FiscalPeriod"):
+            for fh in below(fp, "FPHeader"):
+                for _cd in below(fp, "CustomerDetails"):
+                    for con in below(fp, "CustomerOrderNumber"):
+                        pct = con.get("Percent")
+                        out.append((rep, fp.get("FiscalYear"), at(fh, "Source"), con.get("Name"),
+                                    float(pct) if pct else None))
+    return out

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from feedloom.operators.xmltree import parse_documents, well_formed
@@ -92,3 +93,19 @@ def test_competitors_per_distinct_document(spark, data_dir, folder):
         "RepNo", "OrganizationPermID", "CompetitorRepNo", "CompetitorOrganizationPermID", "CompetitorCompanyName",
         "CompetitorTicker", "CompetitorCompanyType", "CompetitorCompanyStatus").collect()
     assert Counter(map(tuple, got)) == Counter(brute.competitors(raw_rows(data_dir, folder, "competitor_docs")))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_csf_financials_line_match(spark, data_dir, folder):
+    docs = spark_docs(spark, data_dir, folder, "csf_fin_docs").filter("feed = 'ANN'")
+    got = FIN.csf_statements(docs).select("RepNo", "StatementType", "LineID", "Amount", "COA", "STDLineID").collect()
+    want = brute.csf_financials(raw_rows(data_dir, folder, "csf_fin_docs", "ANN"))
+    assert Counter(map(tuple, got)) == Counter(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_major_customers_cross_product(spark, data_dir, folder):
+    from feedloom.plans import relationships as R
+    got = R.run_major_customers(spark, f"{data_dir}/{folder}").select(
+        "RepNo", F.col("FiscalYear").cast("string"), "Source", "Name", "Percent").collect()
+    assert Counter(map(tuple, got)) == Counter(brute.major_customers(raw_rows(data_dir, folder, "customer_docs")))
