@@ -273,3 +273,59 @@ def major_customers(rows):
                         out.append((rep, fp.get("FiscalYear"), at(fh, "Source"), con.get("Name"),
                                     float(pct) if pct else None))
     return out
+
+
+def issues(rows):
+    """(RepNo, IssueID, IssueType, IssueOrder, SharesIssued, InstrumentPermID, QuotePermID) rows."""
+    parsed = docs(rows)
+    xrefs = {}
+    for _f, root in parsed:
+        for ii in below(root, "IssueInformation"):
+            for iss in below(ii, "Issue"):
+                key = (at(root, "RepNo"), at(root, "OrganizationPermID"), iss.get("ID"), iss.get("Type"),
+                       iss.get("Order"))
+                for x in below(iss, "IssueXref"):
+                    slot = xrefs.setdefault(key, {})
+                    t, v = x.get("Type"), text(x)
+                    if t in ("InstrumentPermID", "QuotePermID") and (slot.get(t) is None or v > slot[t]):
+                        slot[t] = v
+    out = []
+    for _f, root in parsed:
+        for ii in below(root, "IssueInformation"):
+            for iss in below(ii, "Issue"):
+                key = (at(root, "RepNo"), at(root, "OrganizationPermID"), iss.get("ID"), iss.get("Type"),
+                       iss.get("Order"))
+                if None in key or key not in xrefs:
+                    continue
+                for det in below(iss, "IssueDetails"):
+                    out.append((key[0], key[2], key[3], key[4], dec(det.get("ShsIssued")),
+                                xrefs[key].get("InstrumentPermID"), xrefs[key].get("QuotePermID")))
+    return out
+
+
+def statement_amounts(rows):
+    """{(RepNo, feed, PeriodEndDate, StatementType, COA): {StatementDate: max amount}} over FV rows."""
+    groups = {}
+    for (f, feed), root in [((f, fd), r) for (f, fd, x) in rows for r in _one(x)]:
+        rep = at(root, "RepNo")
+        for fs in below(root, "FinancialStatements"):
+            for per in below(fs, "Period"):
+                for pfs in below(per, "PeriodFilings"):
+                    for pf in below(pfs, "PeriodFiling"):
+                        for st in below(pf, "Statement"):
+                            sdate = st.get("StatementDate") or None
+                            for fv in below(st, "FV"):
+                                amount = float(text(fv)) if text(fv) else None
+                                key = (rep, feed, per.get("PeriodEndDate"), st.get("Type"), fv.get("COA"))
+                                slot = groups.setdefault(key, {})
+                                old = slot.get(sdate, "unset")
+                                if old == "unset" or (amount is not None and (old is None or amount > old)):
+                                    slot[sdate] = amount
+    return groups
+
+
+def _one(xml):
+    try:
+        return [ET.fromstring(xml)]
+    except ET.ParseError:
+        return []

@@ -109,3 +109,27 @@ def test_major_customers_cross_product(spark, data_dir, folder):
     got = R.run_major_customers(spark, f"{data_dir}/{folder}").select(
         "RepNo", F.col("FiscalYear").cast("string"), "Source", "Name", "Percent").collect()
     assert Counter(map(tuple, got)) == Counter(brute.major_customers(raw_rows(data_dir, folder, "customer_docs")))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_issues(spark, data_dir, folder):
+    got = G.issues(spark_docs(spark, data_dir, folder, "company_docs")).select(
+        "RepNo", "IssueID", "IssueType", "IssueOrder", "SharesIssued", "InstrumentPermID", "QuotePermID").collect()
+    assert Counter(map(tuple, got)) == Counter(brute.issues(raw_rows(data_dir, folder, "company_docs")))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_restated_amounts(spark, data_dir, folder):
+    import datetime as dt
+    from feedloom.plans import analytics as A
+    t = pq.read_table(f"{data_dir}/{folder}/std_fin_docs.parquet").to_pandas()
+    groups = brute.statement_amounts(list(zip(t.source_file, t.feed, t.xml)))
+    want = set()
+    for key, by_date in groups.items():
+        dated = {dt.date.fromisoformat(d[:10]): a for d, a in by_date.items() if d is not None}
+        if len(dated) >= 2:
+            first, last = min(dated), max(dated)
+            if dated[first] != dated[last]:
+                want.add(key + (first, dated[first], last, dated[last]))
+    got = {tuple(r) for r in A.run_restated_amounts(spark, f"{data_dir}/{folder}").collect()}
+    assert got == want
