@@ -329,3 +329,43 @@ def _one(xml):
         return [ET.fromstring(xml)]
     except ET.ParseError:
         return []
+
+
+def merged_names(rows, officers_of, head_of, types):
+    """Rows keyed by head_of(root, officer) with the greatest Info text per type, merged on the key."""
+    groups = {}
+    for _f, root in docs(rows):
+        for off, scope in officers_of(root):
+            infos = below(scope, "Info")
+            if not infos:
+                continue
+            slot = groups.setdefault(head_of(root, off, scope), {t: None for t in types})
+            for i in infos:
+                t, v = i.get("Type"), text(i)
+                if t in slot and (slot[t] is None or v > slot[t]):
+                    slot[t] = v
+    return [k + tuple(v[t] for t in types) for k, v in groups.items()]
+
+
+def gi_officer_names(rows):
+    types = ["LastName", "FirstName", "Suffix", "Prefix", "PreferredName", "Middle/Initial", "Sex", "Age"]
+
+    def officers(root):
+        return [(o, o) for ois in below(root, "OfficersInfo") for o in below(ois, "Officer")]
+
+    def head(root, off, _scope):
+        return (at(root, "RepNo"), at(root, "Production/@Date"), off.get("ID"), off.get("OfficerPermID"),
+                at(off, "Submission/@Type"), at(off, "Submission/@Year"))
+    return merged_names(rows, officers, head, types)
+
+
+def od_persons(rows):
+    types = ["Prefix", "FirstName", "Middle/Initial", "LastName", "Suffix", "PreferredName", "Age", "Sex"]
+
+    def officers(root):
+        return [(o, pi) for lst in root for o in lst if o.tag == "Officer" for pi in below(o, "PersonInformation")]
+
+    def head(root, off, pi):
+        return (at(root, "RepNo"), at(root, "Production/@Date"), off.get("OfficerPermID"), at(off, "Person/@ID"),
+                at(pi, "LastModified/@Date"), at(pi, "Name/Birth/@Year"))
+    return merged_names(rows, officers, head, types)

@@ -133,3 +133,29 @@ def test_restated_amounts(spark, data_dir, folder):
                 want.add(key + (first, dated[first], last, dated[last]))
     got = {tuple(r) for r in A.run_restated_amounts(spark, f"{data_dir}/{folder}").collect()}
     assert got == want
+
+
+def _strip_time(rows):
+    """Compare production times as wall-clock text (the delivered text may carry an offset)."""
+    return Counter(tuple(str(v).replace(" ", "T")[:19] if i == 1 and v is not None else v for i, v in enumerate(r))
+                   for r in rows)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_gi_officer_names_merge(spark, data_dir, folder):
+    df = G.officer_names(spark_docs(spark, data_dir, folder, "company_docs"))
+    got = df.select("RepNo", "ProductionDate", "ID", "OfficerPermID", "SubmissionType", "SubmissionYear",
+                    *[G.name_column(t) for t in G.GI_NAME_TYPES]).collect()
+    want = brute.gi_officer_names(raw_rows(data_dir, folder, "company_docs"))
+    assert len(got) == len(want)
+    assert _strip_time(got) == _strip_time(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_od_persons_merge(spark, data_dir, folder):
+    df = O.persons(spark_docs(spark, data_dir, folder, "officer_docs"))
+    got = df.select("RepNo", "ProductionDate", "OfficerPermID", "PersonID", "LastModified", "BirthYear",
+                    *[G.name_column(t) for t in O.PERSON_NAME_TYPES]).collect()
+    want = brute.od_persons(raw_rows(data_dir, folder, "officer_docs"))
+    assert len(got) == len(want)
+    assert _strip_time(got) == _strip_time(want)
