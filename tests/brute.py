@@ -1,6 +1,7 @@
 """Plain-Python shredders over xml.etree, written independently of the Spark code, for comparison."""
 
 import xml.etree.ElementTree as ET
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 SPACE = " \t\r\n"
@@ -369,3 +370,38 @@ def od_persons(rows):
         return (at(root, "RepNo"), at(root, "Production/@Date"), off.get("OfficerPermID"), at(off, "Person/@ID"),
                 at(pi, "LastModified/@Date"), at(pi, "Name/Birth/@Year"))
     return merged_names(rows, officers, head, types)
+
+
+def unmapped(rows, family):
+    """Counter of (family, feed, RepNo, StatementType, account) over values without a layout line."""
+    layout, values = set(), []
+    for _f, feed, xml in rows:
+        for root in _one(xml):
+            rep = at(root, "RepNo")
+            fl = child(child(root, "FinancialInformation"), "FinancialsLayout")
+            if fl is not None:
+                for lay in below(fl, "Layout"):
+                    for mi in below(lay, "MapItem"):
+                        if family == "std":
+                            layout.add((feed, rep, lay.get("Type"), mi.get("COA")))
+                        else:
+                            line = mi.get("LineID")
+                            layout.add((feed, rep, lay.get("Type"), int(dec(line)) if line not in (None, "") else None))
+            for fs in below(root, "FinancialStatements"):
+                for per in below(fs, "Period"):
+                    for pfs in below(per, "PeriodFilings"):
+                        for pf in below(pfs, "PeriodFiling"):
+                            for st in below(pf, "Statement"):
+                                for fv in below(st, "FV"):
+                                    account = fv.get("COA") if family == "std" else fv.get("LineID")
+                                    values.append((feed, rep, st.get("Type"), account))
+    out = Counter()
+    for feed, rep, stype, account in values:
+        if family == "std":
+            key = (feed, rep, stype, account)
+        else:
+            line = int(account) if account is not None and account.lstrip("+-").isdigit() else None
+            key = (feed, rep, stype, line)
+        if None in key or key not in layout:
+            out[(family, feed, rep, stype, account)] += 1
+    return out

@@ -159,3 +159,28 @@ def test_od_persons_merge(spark, data_dir, folder):
     want = brute.od_persons(raw_rows(data_dir, folder, "officer_docs"))
     assert len(got) == len(want)
     assert _strip_time(got) == _strip_time(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_unmapped_values(spark, data_dir, folder):
+    from feedloom.plans import analytics as A
+    want = Counter()
+    for family in ("std", "csf"):
+        t = pq.read_table(f"{data_dir}/{folder}/{family}_fin_docs.parquet").to_pandas()
+        want += brute.unmapped(list(zip(t.source_file, t.feed, t.xml)), family)
+    got = {tuple(r[:5]): r[5] for r in A.run_unmapped_financial_values(spark, f"{data_dir}/{folder}").collect()}
+    assert got == dict(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latest_statement_amounts(spark, data_dir, folder):
+    from feedloom.plans import analytics as A
+    t = pq.read_table(f"{data_dir}/{folder}/std_fin_docs.parquet").to_pandas()
+    groups = brute.statement_amounts(list(zip(t.source_file, t.feed, t.xml)))
+    want = {}
+    for key, by_date in groups.items():
+        dates = [d for d in by_date if d is not None]
+        best = max(dates) if dates else None
+        want[key] = by_date[best]
+    got = {tuple(r[:5]): r[5] for r in A.run_latest_statement_amounts(spark, f"{data_dir}/{folder}").collect()}
+    assert got == want
