@@ -405,3 +405,41 @@ def unmapped(rows, family):
         if None in key or key not in layout:
             out[(family, feed, rep, stype, account)] += 1
     return out
+
+
+def top_officers(root):
+    return [o for lst in root for o in lst if o.tag == "Officer"]
+
+
+def od_contacts(rows):
+    out = []
+    for _f, root in docs(rows):
+        for off in top_officers(root):
+            for ci in below(off, "ContactInformation"):
+                for pn in below(ci, "PhoneNumbers"):
+                    out.append((at(root, "RepNo"), off.get("OfficerPermID"), at(ci, "EMail"), at(ci, "Website"),
+                                at(pn, "Phone/@Type"), at(pn, "Phone/Number")))
+    return out
+
+
+def od_submissions(rows):
+    out = []
+    for _f, root in docs(rows):
+        for off in top_officers(root):
+            for sub in [c for c in off if c.tag == "Submission"]:
+                out.append((at(root, "RepNo"), off.get("OfficerPermID"), sub.get("Type"), sub.get("Day"),
+                            sub.get("Month"), sub.get("Year")))
+    return out
+
+
+def od_titles(rows):
+    out = []
+    for _f, root in docs(rows):
+        for off in top_officers(root):
+            for pos in below(off, "PositionInformation"):
+                for tts in below(pos, "Titles"):
+                    for des in below(tts, "Designation"):
+                        for ttl in below(des, "Title"):
+                            out.append((at(root, "RepNo"), off.get("OfficerPermID"), at(des, "Start/@Year"),
+                                        at(des, "LongTitle"), ttl.get("ID"), text(ttl)))
+    return out

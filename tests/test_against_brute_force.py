@@ -184,3 +184,16 @@ def test_latest_statement_amounts(spark, data_dir, folder):
         want[key] = by_date[best]
     got = {tuple(r[:5]): r[5] for r in A.run_latest_statement_amounts(spark, f"{data_dir}/{folder}").collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_officer_contacts_submissions_titles(spark, data_dir, folder):
+    docs = spark_docs(spark, data_dir, folder, "officer_docs")
+    rows = raw_rows(data_dir, folder, "officer_docs")
+    contacts = O.contacts(docs).select("RepNo", "OfficerPermID", "EMail", "Website", "PhoneType", "Number")
+    assert Counter(map(tuple, contacts.collect())) == Counter(brute.od_contacts(rows))
+    subs = O.submissions(docs).select("RepNo", "OfficerPermID", "SubmissionType", "SubmissionDay",
+                                      "SubmissionMonth", "SubmissionYear")
+    assert Counter(map(tuple, subs.collect())) == Counter(brute.od_submissions(rows))
+    titles = O.titles(docs).select("RepNo", "OfficerPermID", "DesignationStartYear", "LongTitle", "TitleID", "Title")
+    assert Counter(map(tuple, titles.collect())) == Counter(brute.od_titles(rows))
