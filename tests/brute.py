@@ -443,3 +443,25 @@ def od_titles(rows):
                             out.append((at(root, "RepNo"), off.get("OfficerPermID"), at(des, "Start/@Year"),
                                         at(des, "LongTitle"), ttl.get("ID"), text(ttl)))
     return out
+
+
+def chain(scope, tags):
+    """Tuples of elements, one per level, following descendant searches for ``tags`` in turn."""
+    if not tags:
+        return [()]
+    out = []
+    for e in below(scope, tags[0]):
+        out += [(e,) + rest for rest in chain(e, tags[1:])]
+    return out
+
+
+def simple_shred(rows, start, tags, columns):
+    """Rows of (RepNo, values...) for a chain below each start element; columns are (level, path)."""
+    out = []
+    for _f, root in docs(rows):
+        for first in start(root):
+            for levels in chain(first, tags):
+                elems = (first,) + levels
+                out.append((at(root, "RepNo"),) + tuple(at(elems[lv], path) if path else text(elems[lv])
+                                                        for lv, path in columns))
+    return out

@@ -197,3 +197,49 @@ def test_officer_contacts_submissions_titles(spark, data_dir, folder):
     assert Counter(map(tuple, subs.collect())) == Counter(brute.od_submissions(rows))
     titles = O.titles(docs).select("RepNo", "OfficerPermID", "DesignationStartYear", "LongTitle", "TitleID", "Title")
     assert Counter(map(tuple, titles.collect())) == Counter(brute.od_titles(rows))
+
+
+def _gi_root(root):
+    return [root]
+
+
+def _gi_officers(root):
+    return [o for ois in brute.below(root, "OfficersInfo") for o in brute.below(ois, "Officer")]
+
+
+def _od_officers(root):
+    return brute.top_officers(root)
+
+
+SIMPLE = [
+    ("company_docs", G.officer_titles, _gi_officers, ["Designation", "Title"],
+     ["DesignationStartDay", "LongTitle", "TitleID", "Title"], [(1, "Start/@Day"), (1, "LongTitle"), (2, "@ID"), (2, "")]),
+    ("company_docs", G.phone_numbers, _gi_root, ["ContactInfo", "PhoneNumbers", "Phone"],
+     ["PhoneType", "CountryPhoneCode", "Number"], [(3, "@Type"), (3, "CountryPhoneCode"), (3, "Number")]),
+    ("company_docs", G.web_links, _gi_root, ["WebLinksInfo", "WebSite"], ["WebSiteType", "WebSite"],
+     [(2, "@Type"), (2, "")]),
+    ("company_docs", G.company_texts, _gi_root, ["TextInfo", "Text"], ["TextType", "TextLanguage", "Text"],
+     [(2, "@Type"), (2, "@Lang"), (2, "")]),
+    ("company_docs", G.industry_classes, _gi_root, ["IndustryClassification", "Taxonomy", "Detail"],
+     ["IndustrialClassificationTaxonomyType", "Code", "Order"], [(2, "@Type"), (3, "@Code"), (3, "@Order")]),
+    ("company_docs", G.index_memberships, _gi_root, ["IndexMemberships", "ConstituentOf"], ["IndexRIC", "Index"],
+     [(2, "@IndexRIC"), (2, "")]),
+    ("officer_docs", O.committees, _od_officers, ["Committee"], ["OfficerPermID", "CommitteeID", "CommitteePositionTitle"],
+     [(0, "@OfficerPermID"), (1, "CommitteeName/@ID"), (1, "Title")]),
+    ("officer_docs", O.certifications, _od_officers, ["PersonInformation", "Certifications", "Certificate"],
+     ["OfficerPermID", "LastModified", "Certificate"], [(0, "@OfficerPermID"), (1, "LastModified/@Date"), (3, "")]),
+    ("officer_docs", O.affiliations, _od_officers, ["Affiliation"],
+     ["OfficerPermID", "AffiliatedRepNo", "AffiliatedOfficerTitle"],
+     [(0, "@OfficerPermID"), (1, "Company/@RepNo"), (1, "Officer/@Title")]),
+    ("officer_docs", O.biographies, _od_officers, ["Text"], ["OfficerPermID", "TextType", "Text"],
+     [(0, "@OfficerPermID"), (1, "@Type"), (1, "")]),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("case", SIMPLE, ids=[c[1].__name__ for c in SIMPLE])
+def test_simple_shreds(spark, data_dir, folder, case):
+    table, build, start, tags, names, columns = case
+    got = build(spark_docs(spark, data_dir, folder, table)).select("RepNo", *names).collect()
+    want = brute.simple_shred(raw_rows(data_dir, folder, table), start, tags, columns)
+    assert Counter(map(tuple, got)) == Counter(want)
