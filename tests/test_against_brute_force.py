@@ -243,3 +243,21 @@ def test_simple_shreds(spark, data_dir, folder, case):
     got = build(spark_docs(spark, data_dir, folder, table)).select("RepNo", *names).collect()
     want = brute.simple_shred(raw_rows(data_dir, folder, table), start, tags, columns)
     assert Counter(map(tuple, got)) == Counter(want)
+
+
+MORE = [
+    ("officer_docs", O.tenure, _od_officers, [], ["OfficerPermID", "OfficerStartDay", "DirectorEndYear"],
+     [(0, "@OfficerPermID"), (0, "PositionInformation/TenureDates/OfficerStart/@Day"),
+      (0, "PositionInformation/TenureDates/DirectorEnd/@Year")]),
+    ("company_docs", G.companies, _gi_root, [], ["OrganizationPermID", "IncorporationDate", "PublicSince"],
+     [(0, "OrganizationPermID"), (0, "CompanyGeneralInfo/IncorporatedIn/@Date"), (0, "CompanyGeneralInfo/PublicSince")]),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("case", MORE, ids=[c[1].__name__ for c in MORE])
+def test_more_shreds(spark, data_dir, folder, case):
+    table, build, start, tags, names, columns = case
+    got = build(spark_docs(spark, data_dir, folder, table)).select("RepNo", *names).collect()
+    want = brute.simple_shred(raw_rows(data_dir, folder, table), start, tags, columns)
+    assert Counter(map(tuple, got)) == Counter(want)
