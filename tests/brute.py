@@ -92,13 +92,13 @@ def od_education(rows):
     return out
 
 
-def std_compensation(rows):
+def std_compensation(rows, block="StandardizedCompensation"):
     codes = ["SAL", "BON", "OAC", "TAC", "RSA", "LTP", "AOC", "TLC", "NEC", "FYT"]
     groups = {}
     for _f, root in docs(rows):
         for off in [o for lst in root for o in lst if o.tag == "Officer"]:
             for cp in below(off, "CompensationPeriod"):
-                comps = [c for sc in below(cp, "StandardizedCompensation") for c in below(sc, "Compensation")]
+                comps = [c for sc in below(cp, block) for c in below(sc, "Compensation")]
                 if not comps:
                     continue
                 key = (at(root, "RepNo"), at(root, "OrganizationPermID"), off.get("OfficerPermID"),

@@ -261,3 +261,12 @@ def test_more_shreds(spark, data_dir, folder, case):
     got = build(spark_docs(spark, data_dir, folder, table)).select("RepNo", *names).collect()
     want = brute.simple_shred(raw_rows(data_dir, folder, table), start, tags, columns)
     assert Counter(map(tuple, got)) == Counter(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_cs_compensation_merge(spark, data_dir, folder):
+    df = O.cs_compensation(spark_docs(spark, data_dir, folder, "officer_docs"))
+    got = df.select("RepNo", "OrganizationPermID", "OfficerPermID", df.CompensationPeriodEndDate.cast("string"),
+                    "CompensationSubmissionType", "CompensationCurrency", *O.COMPENSATION_CODES).collect()
+    expected = brute.std_compensation(raw_rows(data_dir, folder, "officer_docs"), "CompanySpecificCompensation")
+    assert set(map(tuple, got)) == set(expected)
