@@ -122,9 +122,10 @@ def publish_financial_statements(spark: SparkSession, tables_dir: str, out_root:
     run_id = new_run_id()
     run_folder = f"{work_dir(spark)}/run-{run_id}"
     try:
-        parsed = {}
-        for family in ("std", "csf"):
-            parsed[family] = _parse_once(read_table(spark, tables_dir, f"{family}_fin_docs"), run_folder, family)
+        families = ("std", "csf")
+        parsed = dict(zip(families, _run_all([
+            (lambda f=family: _parse_once(read_table(spark, tables_dir, f"{f}_fin_docs"), run_folder, f))
+            for family in families])))
         def task(table, family, feed):
             def run():
                 docs = well_formed(parsed[family]).filter(F.col("feed") == F.lit(feed))
