@@ -17,3 +17,32 @@ def test_failed_replacement_keeps_previous_version(spark, scratch):
     publish(second, scratch, "t", new_run_id())
     assert read_published(spark, scratch, "t").count() == 7
     assert len(complete_versions(spark, scratch, "t")) == 2
+
+
+def test_published_tables_equal_standalone_queries(spark, data_dir):
+    from collections import Counter
+
+    from feedloom.plans import publish_jobs as P
+    from feedloom.plans import relationships as R
+    from feedloom.sources.publish import read_published
+
+    folder = f"{data_dir}/sf0.01"
+    counts = {r.table_name: r.row_count for r in P.run_publish_relationships(spark, folder).collect()}
+    root = P.published_root(spark)
+    for name, run in (("competitors", R.run_competitors), ("major_customers", R.run_major_customers)):
+        published = read_published(spark, root, name).drop("DataWarehouseInsertTime")
+        standalone = run(spark, folder).drop("DataWarehouseInsertTime")
+        assert Counter(map(tuple, published.collect())) == Counter(map(tuple, standalone.collect()))
+        assert counts[name] == published.count()
+    assert {"quarantine_competitor_docs", "quarantine_customer_docs"} <= set(counts)
+
+
+def test_publish_financial_statements_counts(spark, data_dir):
+    from feedloom.plans import financials as FIN
+    from feedloom.plans import publish_jobs as P
+
+    folder = f"{data_dir}/sf0.01"
+    counts = {r.table_name: r.row_count for r in P.run_publish_financial_statements(spark, folder).collect()}
+    assert counts["std_financials_annual"] == FIN.run_std_financials_annual(spark, folder).count()
+    assert counts["csf_financials_interim"] == FIN.run_csf_financials_interim(spark, folder).count()
+    assert "quarantine" in counts
