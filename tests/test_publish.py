@@ -46,3 +46,21 @@ def test_publish_financial_statements_counts(spark, data_dir):
     assert counts["std_financials_annual"] == FIN.run_std_financials_annual(spark, folder).count()
     assert counts["csf_financials_interim"] == FIN.run_csf_financials_interim(spark, folder).count()
     assert "quarantine" in counts
+
+
+def test_publish_general_info_and_officers_counts(spark, data_dir):
+    from feedloom.operators.xmltree import parse_documents, well_formed
+    from feedloom.plans import general_info as G
+    from feedloom.plans import officers as O
+    from feedloom.plans import publish_jobs as P
+    from feedloom.sources.tables import read_table
+
+    folder = f"{data_dir}/sf0.01"
+    for run, tables, raw_name in ((P.run_publish_general_info, G.GENERAL_INFO_TABLES, "company_docs"),
+                                  (P.run_publish_officers_directors, O.OFFICER_TABLES, "officer_docs")):
+        counts = {r.table_name: r.row_count for r in run(spark, folder).collect()}
+        docs = well_formed(parse_documents(read_table(spark, folder, raw_name)))
+        for name, build in tables.items():
+            assert counts[name] == build(docs).count(), name
+        assert counts["quarantine"] == parse_documents(read_table(spark, folder, raw_name)).filter(
+            "tree is null").count()
