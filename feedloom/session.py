@@ -21,6 +21,9 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Whole documents travel to the parser in Arrow batches; 1000 documents of up to ~100 KB
+        # keep a batch near 100 MB of Python memory instead of the default 10000 rows.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
