@@ -5,31 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.session import work_dir
+from feedloom.session import stored
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, group): group is the least node (string order) of the node's connected component.
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """(node, group): group is the least node of the node's connected component.
 
-    Edges are columns ``a`` and ``b``. Labels start as the node itself; every round each node takes
-    the least label among itself, its neighbours and its label's label (pointer jumping), until no
-    label changes. Each round is a join and an aggregate; labels are checkpointed to the session's
-    work folder every round so the lineage stays short and a lost executor replays one round only.
+    Edges are columns ``a`` and ``b`` of one orderable type; edges with a NULL end are left out.
+    Every pass hangs the larger neighbours of each node on the least one it sees, then does the same
+    for the smaller neighbours, until each component is a star around its least node. The number of
+    links never grows, the passes needed grow with the logarithm of the longest chain, and each
+    pass is stored in the shared work folder, so a lost executor replays one pass at most.
     """
-    spark = edges.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        work_dir(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = both.filter(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("group", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = links.join(labels, links.a == labels.node).select(F.col("b").alias("node"), "group")
-        jumped = labels.alias("x").join(labels.alias("y"), F.col("x.group") == F.col("y.node")).select(
-            F.col("x.node").alias("node"), F.col("y.group").alias("group"))
-        new = (labels.unionByName(from_neighbours).unionByName(jumped)
-               .groupBy("node").agg(F.min("group").alias("group")).checkpoint())
-        changed = new.alias("n").join(labels.alias("o"), "node").filter(F.col("n.group") != F.col("o.group")).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected groups did not settle within {max_rounds} rounds")
+    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("group")
+    links = stored(edges.filter(F.col("a") != F.col("b")).select(*ends).distinct(), "links")
+    before = None
+    while (now := _signature(links)) != before:
+        links, before = stored(_hang_smaller(_hang_larger(links)), "links"), now
+    centres = links.select(F.col("group").alias("node"), "group").distinct()
+    return links.unionByName(centres)
+
+
+def _hang_larger(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("group").alias("node"), F.col("node").alias("group")))
+    least = both.groupBy("node").agg(F.min("group").alias("least"))
+    return (both.join(least, "node").filter(F.col("group") > F.col("node"))
+            .select(F.col("group").alias("node"), F.least("node", "least").alias("group")).distinct())
+
+
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    least = links.groupBy("node").agg(F.min("group").alias("least"))
+    moved = (links.join(least, "node").filter(F.col("group") != F.col("least"))
+             .select(F.col("group").alias("node"), F.col("least").alias("group")))
+    return moved.unionByName(least.select("node", F.col("least").alias("group"))).distinct()
+
+
+def _signature(links: DataFrame) -> tuple:
+    """Equal for equal sets of links: their number and two combined hashes."""
+    key = F.xxhash64("node", "group")
+    return tuple(links.agg(F.count("*"), F.bit_xor(key), F.sum(F.shiftright(key, 24))).first())
