@@ -76,10 +76,21 @@ def balance(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator,
         undecided = [j for j in undecided if SURE < chances[j] < 1 - SURE]
     if land and (last := undecided + waiting):
         ways = (np.arange(1 << len(last))[:, None] >> np.arange(len(last)) & 1).astype(float)
-        chances[last] = ways[np.abs((ways - chances[last]) @ sizes[last]).argmin()]
+        off = (ways - chances[last]) @ sizes[last]
+        chances[last] = ways[best := np.abs(off).argmin()]
+        _make_up(chances, sizes, off[best])
     return np.where(chances < SURE, 0.0, np.where(chances > 1 - SURE, 1.0, chances))
 
 
+def _make_up(chances: np.ndarray, sizes: np.ndarray, off: float) -> None:
+    """Turn as few documents as make up for ``off`` words too many, which one very long document can leave."""
+    taken = chances > 0.5
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        if 0 < sizes[i] <= abs(off) and taken[i] == (off > 0):
+            chances[i] = 1.0 - chances[i]
+            off -= np.sign(off) * sizes[i]
+
+
 def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST, group: int = GROUP) -> DataFrame:
     """How much of each document a mix takes whose sources meet their target weights.
 
