@@ -65,12 +65,33 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders that this process made with :func:`stored`.
+_STORED: set[str] = set()
+
+
 def stored(df: DataFrame, name: str = "table") -> DataFrame:
     """``df`` written as Parquet to a new folder of the shared work folder, and read from there.
 
     Cuts the lineage as a checkpoint does, but keeps the rows compressed and by column, so a later
-    step reads only the columns it uses.
+    step reads only the columns it uses. The shuffle files of the write are dropped once it is done.
     """
-    path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    path, conf = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}", df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP, "false")
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STORED.update(file.rsplit("/", 1)[0] for file in table.inputFiles())
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the folder that :func:`stored` made for ``table`` in this run, once nothing reads it any more."""
+    jvm = table.sparkSession._jvm
+    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()} & _STORED:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+        _STORED.discard(folder)
