@@ -9,17 +9,20 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.text import id_remainder, words
-from feedloom.session import stored
+from feedloom.session import discard, stored
 
 #: Contexts are named by one byte, the last of the token before.
 CONTEXTS = 256
 #: Tokens of whole documents that one block holds; a longer document is a block of its own.
-BLOCK_TOKENS = 6_000_000
+BLOCK_TOKENS = 2_500_000
+#: Tokens scored at once.
+AT_ONCE = 1 << 19
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 1, 2
 
@@ -211,13 +214,68 @@ def learn(counts: DataFrame) -> tuple[DataFrame, list[Restaurants]]:
         customers[row.contexts] = row.n
     now, samples = _totals(seats, Restaurants(size[0], _discount(*size[1:3]), _discount(*size[3:5]), customers, customers, 0, 0)), []
     for number in range(BURN_IN + SAMPLES):
-        seats = stored(_sweep(seats, now, number), "seats")
+        before, seats = seats, stored(_sweep(seats, now, number), "seats")
+        discard(before)
         now = _totals(seats, now)
         if number >= BURN_IN:
             samples.append(now)
     return seats, samples
 
 
+def _bytes(values: np.ndarray, rows: np.ndarray) -> pa.BinaryArray:
+    """A binary column: for each row, its number of ``values``."""
+    offsets = (np.concatenate([[0], np.cumsum(rows)]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _values(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a binary column, and the row of each."""
+    sizes = pc.binary_length(column).to_numpy() // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(chunk.buffers()[2][(o := np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset:])[0]:o[len(chunk)]]
+                                  for chunk in column.chunks if len(chunk)), dtype=kind), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _packed(seats: DataFrame, samples: list[Restaurants]) -> DataFrame:
+    """By word: its count, its probability in the shared restaurant by sample, and its own in each of its contexts."""
+    last = samples[-1]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = {name: batch.column(name) for name in batch.schema.names}
+            (context, owner), (seated, _), (tables, _) = (_lists(column[name]) for name in ("contexts", "counts", "table_sum"))
+            customers, root_tables = (_lists(column[name])[0].reshape(-1, len(samples)) for name in ("kept_customers", "kept_tables"))
+            root = np.stack([s.root_share(customers[:, i], root_tables[:, i]) for i, s in enumerate(samples)], axis=1)
+            own = (seated - last.discount * tables / len(samples)) / (STRENGTH + last.customers[context])
+            places = np.bincount(owner, minlength=batch.num_rows)
+            yield pa.RecordBatch.from_pydict({
+                "word": column["word"], "n": np.bincount(owner, weights=seated, minlength=batch.num_rows).astype(np.int64),
+                "root": _bytes(root.astype(np.float32), np.full(batch.num_rows, len(samples))),
+                "contexts": _bytes(context.astype(np.uint8), places), "own": _bytes(own.astype(np.float32), places)})
+
+    return seats.mapInArrow(pack, "word long, n long, root binary, contexts binary, own binary")
+
+
+def _gathered(asked: DataFrame) -> DataFrame:
+    """The rows for each block packed together as far as a task's batches hold them, which is a fraction of their size alone."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            order = np.argsort(batch.column("for_block").to_numpy(), kind="stable")
+            rows = pa.Table.from_batches([batch.take(pa.array(order))])
+            block = rows.column("for_block").to_numpy()
+            starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+            sizes = np.diff(np.append(starts, len(block)))
+            places = pc.binary_length(rows.column("contexts")).to_numpy().astype(np.int32)
+            root, inside = _values(rows.column("root"), np.float32)[0], np.add.reduceat(places, starts)
+            yield pa.RecordBatch.from_pydict({
+                "for_block": block[starts], "place": _bytes(rows.column("place").to_numpy(), sizes), "n": _bytes(rows.column("n").to_numpy(), sizes),
+                "root": _bytes(root, sizes * (len(root) // len(block))), "places": _bytes(places, sizes),
+                "contexts": _bytes(_values(rows.column("contexts"), np.uint8)[0], inside), "own": _bytes(_values(rows.column("own"), np.float32)[0], inside)})
+
+    return asked.mapInArrow(gather, "for_block long, place binary, n binary, root binary, places binary, contexts binary, own binary")
+
+
 def _scored(blocks: DataFrame, seats: DataFrame, samples: list[Restaurants]) -> DataFrame:
     """Scores of every document: each block gets the seats of its own words, then reads its codes."""
     last = samples[-1]
@@ -228,35 +286,34 @@ def _scored(blocks: DataFrame, seats: DataFrame, samples: list[Restaurants]) ->
     def score(asked: pa.Table, block: pa.Table) -> pa.Table:
         row = {name: block.column(name)[0].as_py() for name in ("doc_id", "learned", "size", "codes", "last")}
         codes, last_bytes, size = np.frombuffer(row["codes"], np.int32), np.frombuffer(row["last"], np.uint8), np.array(row["size"])
-        place = asked.column("place").to_numpy()
-        count, root = np.zeros(len(last_bytes), dtype=np.int64), np.tile(unseen, (len(last_bytes), 1))
-        count[place] = asked.column("n").to_numpy()
-        if len(place):
-            kept = [_lists(asked.column(name))[0].reshape(-1, len(samples)) for name in ("kept_customers", "kept_tables")]
-            root[place] = np.stack([s.root_share(kept[0][:, i], kept[1][:, i]) for i, s in enumerate(samples)], axis=1)
-        (context, owner), (seated, _), (tables, _) = (_lists(asked.column(name)) for name in ("contexts", "counts", "table_sum"))
-        keys = place[owner].astype(np.int64) * CONTEXTS + context
-        own = (seated - last.discount * tables / len(samples)) / (STRENGTH + last.customers[context])
+        place, n, shares, places, context, own = (_values(asked.column(name), kind)[0] for name, kind in (
+            ("place", np.int32), ("n", np.int64), ("root", np.float32), ("places", np.int32), ("contexts", np.uint8), ("own", np.float32)))
+        count, root = np.zeros(len(last_bytes), dtype=np.int64), np.tile(unseen.astype(np.float32), (len(last_bytes), 1))
+        count[place], root[place] = n, shares.reshape(-1, len(samples))
+        keys = np.repeat(place.astype(np.int64), places) * CONTEXTS + context
         order = np.argsort(keys)
         keys, own = np.append(keys[order], -1), np.append(own[order], 0.0)
 
-        contexts = _contexts(codes, last_bytes, size)
-        wanted, which = np.unique(codes.astype(np.int64) * CONTEXTS + contexts, return_inverse=True)
-        at = np.searchsorted(keys[:-1], wanted)
-        chance = np.where(keys[at] == wanted, own[at], 0.0)
-        chance += (backing_off[:, wanted % CONTEXTS].T * root[wanted // CONTEXTS]).mean(axis=1)
+        contexts, scores = _contexts(codes, last_bytes, size), np.empty(len(codes), dtype=np.float32)
+        for start in range(0, len(codes), AT_ONCE):
+            part = slice(start, start + AT_ONCE)
+            wanted = codes[part].astype(np.int64) * CONTEXTS + contexts[part]
+            at = np.searchsorted(keys[:-1], wanted)
+            chance = np.where(keys[at] == wanted, own[at], 0.0)
+            chance += np.einsum("st,ts->t", backing_off[:, contexts[part]], root[codes[part]]) / len(samples)
+            scores[part] = np.log10(chance)
         starts = np.cumsum(size) - size
         base = np.log10((count + 0.1) / (tokens + 0.1 * (last.words + 1)))
+        known = (count > 0).astype(np.int8)
         return pa.table({
             "doc_id": pa.array(row["doc_id"], pa.int64()), "held_out": [not learned for learned in row["learned"]], "n_tokens": pa.array(size, pa.int64()),
-            "n_known": np.add.reduceat((count > 0).astype(np.int64)[codes], starts), "train_tokens": np.full(len(size), tokens),
-            "base_score": np.add.reduceat(base[codes], starts), "score": np.add.reduceat(np.log10(chance)[which], starts)})
+            "n_known": np.add.reduceat(known[codes], starts, dtype=np.int64), "train_tokens": np.full(len(size), tokens),
+            "base_score": np.add.reduceat(base[codes], starts), "score": np.add.reduceat(scores, starts, dtype=np.float64)})
 
     asked = blocks.select(F.col("block").alias("for_block"), F.posexplode("word").alias("place", "word")).join(
-        seats.select("word", "contexts", "counts", "table_sum", "kept_customers", "kept_tables",
-                     F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")), "word").drop("word")
+        _packed(seats, samples), "word").drop("word")
     schema = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return asked.groupBy("for_block").cogroup(blocks.drop("word").groupBy("block")).applyInArrow(score, schema)
+    return _gathered(asked).groupBy("for_block").cogroup(blocks.drop("word").groupBy("block")).applyInArrow(score, schema)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
