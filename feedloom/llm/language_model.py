@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from feedloom.llm.text import id_remainder, words
 from feedloom.session import discard, stored
 
-#: Contexts are named by one byte, the last of the token before.
-CONTEXTS = 256
+#: Contexts are named by the lower half of the last byte of the token before.
+CONTEXTS = 16
 #: Tokens of whole documents that one block holds; a longer document is a block of its own.
 BLOCK_TOKENS = 2_500_000
 #: Tokens scored at once.
@@ -69,8 +69,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 def _contexts(codes: np.ndarray, last: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The context of every token: the last byte of the one before, 0 at the start of a text."""
-    before = np.roll(last[codes], 1)
+    """The context of every token, from the last byte of the one before; 0 at the start of a text."""
+    before = np.roll(last[codes] % CONTEXTS, 1)
     before[np.cumsum(size) - size] = 0
     return before
 

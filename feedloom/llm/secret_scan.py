@@ -86,9 +86,10 @@ def find_secrets(docs: DataFrame, columns: list[str]) -> DataFrame:
     """
     numbered = scan(docs.select(*{*columns, "text"})).withColumn("row", F.monotonically_increasing_id())
     scanned = stored(numbered.select("row", "base", "weak", *columns), "secret-spans")
+    alone = scanned.filter(F.size("weak") == 0).select(*columns, "base", F.col("base").alias("spans"))
     linked = F.coalesce("linked", F.array().cast(_SPANS))
-    return (scanned.join(linked_parts(scanned), "row", "left")
-            .select(*columns, "base", F.sort_array(F.concat("base", linked)).alias("spans")))
+    candidates = scanned.filter(F.size("weak") > 0).join(linked_parts(scanned), "row", "left")
+    return alone.unionByName(candidates.select(*columns, "base", F.sort_array(F.concat("base", linked)).alias("spans")))
 
 
 def _listed(spans: Column) -> Column:
@@ -116,7 +117,9 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                          lambda last: F.concat(last["text"], F.substring(F.col("text"), last["at"] + 1, F.length("text"))))
     text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
-    return find_secrets(docs, docs.columns).select(*(text.alias("text") if name == "text" else name for name in docs.columns))
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")  # so that no column clashes with those of the scan
+    return find_secrets(whole, ["document", "text"]).select(
+        *(text.alias("text") if name == "text" else F.col("document")[name].alias(name) for name in docs.columns))
 
 
 def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
