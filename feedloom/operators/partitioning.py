@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Session setting: partitions that documents are dealt to before they are parsed.
+PARTITIONS = "feedloom.parse.partitions"
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Make sure per-row work (parsing, unzipping) can use every core.
 
-    A large input is already split into many partitions by the file scan and passes unchanged, so
-    the raw text is never shuffled at scale. A small input that arrives as fewer partitions than the
-    cluster has cores (one small Parquet file is one partition) is spread round-robin first.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal ``df`` to as many partitions as the session asks for in ``feedloom.parse.partitions``.
+
+    Without the setting the input stays as the scan splits it, which suits large tables. A small table
+    in one file is one partition, and gains from as many as there are cores.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get(PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import casts as C
+from feedloom.operators.latest import latest_per_key
 from feedloom.operators.shred import Field, Step, shred
 from feedloom.operators.xmltree import parse_documents, well_formed
 from feedloom.session import materialize
@@ -127,25 +128,26 @@ def csf_values(docs: DataFrame, keep=("feed",)) -> DataFrame:
 
 
 def _layout_rows(docs: DataFrame, fields: list[Field], keep=()) -> DataFrame:
-    return shred(docs, LAYOUT_CHAIN, [Field("RepNo", None, "/RepNo"), Field("LayoutType", "lay", "@Type")] + fields,
+    return shred(docs, LAYOUT_CHAIN, [Field("RepNo", None, "/RepNo"), Field("ProductionDate", None, "/Production/@Date", C.to_timestamp_ntz),
+                                      Field("LayoutType", "lay", "@Type")] + fields,
                  keep=list(keep))
 
 
-def std_layout_rows(docs: DataFrame, keep=()) -> DataFrame:
+def std_layout_rows(docs: DataFrame, keep=(), dated: bool = False) -> DataFrame:
     """Unsorted standardized layout lines, one per /FinancialInformation/FinancialsLayout//Layout//MapItem."""
     rows = _layout_rows(docs, [
         Field("Agg", "mi", "@Agg"), Field("COA", "mi", "@COA"), Field("Display", "mi", "@Display"),
         Field("Level", "mi", "@Level"), Field("LineID", "mi", "@LineID", C.to_bigint),
         Field("Precision", "mi", "@Precision"), Field("Description", "mi", "")], keep)
-    return rows.select(*keep, *STD_LAYOUT_COLUMNS)
+    return rows.select(*keep, *["ProductionDate"][:dated], *STD_LAYOUT_COLUMNS)
 
 
-def csf_layout_rows(docs: DataFrame, keep=()) -> DataFrame:
+def csf_layout_rows(docs: DataFrame, keep=(), dated: bool = False) -> DataFrame:
     """Unsorted company-specific layout lines with their integer LineID and standardized mapping."""
     rows = _layout_rows(docs, [
         Field("LineID", "mi", "@LineID", C.to_bigint), Field("STDLineID", "mi", "@STDLineID"),
         Field("COA", "mi", "@COA"), Field("Display", "mi", "@Display"), Field("Description", "mi", "")], keep)
-    return rows.select(*keep, *CSF_LAYOUT_COLUMNS)
+    return rows.select(*keep, *["ProductionDate"][:dated], *CSF_LAYOUT_COLUMNS)
 
 
 def sort_layout(layout: DataFrame) -> DataFrame:
@@ -153,15 +155,24 @@ def sort_layout(layout: DataFrame) -> DataFrame:
     return layout.orderBy(F.asc_nulls_last("RepNo"), F.asc_nulls_last("LayoutType"), F.asc_nulls_last("LineID"))
 
 
+def one_line_each(layout: DataFrame, key: list[str]) -> DataFrame:
+    """One layout line for each key, however often a company's layout is delivered.
+
+    The newest delivery that has the line decides, and between lines of one delivery the greatest by their columns.
+    """
+    rest = [c for c in layout.columns if c not in (*key, "ProductionDate")]
+    return latest_per_key(layout, key, ["ProductionDate"], rest)
+
+
 def std_financials(values: DataFrame, layout: DataFrame) -> DataFrame:
     """Values joined to layout lines on RepNo, StatementType = LayoutType and COA (77 columns).
 
-    An inner equi-join: values without a layout line drop, and repeated deliveries multiply.
+    An inner equi-join: values without a layout line drop, and each other value has one.
     Neither side is broadcast, since both grow with the number of companies; AQE may still pick a
     broadcast at run time from measured sizes.
     """
     v = values.alias("v")
-    lay = layout.alias("l")
+    lay = one_line_each(layout, ["RepNo", "LayoutType", "COA"]).alias("l")
     joined = v.join(lay, (F.col("v.RepNo") == F.col("l.RepNo")) & (F.col("v.StatementType") == F.col("l.LayoutType"))
                     & (F.col("v.COA") == F.col("l.COA")), "inner")
     return joined.select(*[F.col(f"v.{c}") for c in HEADER_NAMES], F.col("v.COA"), F.col("v.Amount"),
@@ -180,7 +191,7 @@ def csf_financials(values: DataFrame, layout: DataFrame) -> DataFrame:
     The output keeps the value's LineID text as delivered.
     """
     v = values.withColumn("_line", line_number("LineID")).alias("v")
-    lay = layout.alias("l")
+    lay = one_line_each(layout, ["RepNo", "LayoutType", "LineID"]).alias("l")
     joined = v.join(lay, (F.col("v.RepNo") == F.col("l.RepNo")) & (F.col("v.StatementType") == F.col("l.LayoutType"))
                     & (F.col("v._line") == F.col("l.LineID")), "inner")
     return joined.select(*[F.col(f"v.{c}") for c in HEADER_NAMES], F.col("v.LineID"), F.col("v.Amount"),
@@ -189,12 +200,12 @@ def csf_financials(values: DataFrame, layout: DataFrame) -> DataFrame:
 
 def std_statements(docs: DataFrame) -> DataFrame:
     """Published standardized statements of the given documents."""
-    return std_financials(std_values(docs, keep=()), std_layout_rows(docs))
+    return std_financials(std_values(docs, keep=()), std_layout_rows(docs, dated=True))
 
 
 def csf_statements(docs: DataFrame) -> DataFrame:
     """Published company-specific statements of the given documents."""
-    return csf_financials(csf_values(docs, keep=()), csf_layout_rows(docs))
+    return csf_financials(csf_values(docs, keep=()), csf_layout_rows(docs, dated=True))
 
 
 def run_std_layout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def job_start() -> dt.datetime:
     """The run's stamp time (UTC, whole microseconds)."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:

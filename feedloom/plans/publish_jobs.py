@@ -54,7 +54,7 @@ def publish_tables(spark: SparkSession, raw: DataFrame, tables: dict, out_root:
                    at: dt.datetime | None = None) -> DataFrame:
     """Parse ``raw`` once, publish every table of ``tables`` (name -> shredding function)."""
     run_id = new_run_id()
-    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = at or dt.datetime.now(dt.timezone.utc)
     run_folder = f"{work_dir(spark)}/run-{run_id}"
     try:
         parsed = _parse_once(raw, run_folder, quarantine_name)
@@ -90,7 +90,7 @@ def publish_relationships(spark: SparkSession, tables_dir: str, out_root: str,
                           at: dt.datetime | None = None) -> DataFrame:
     """Publish competitors and major_customers; count each feed's malformed rows."""
     run_id = new_run_id()
-    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = at or dt.datetime.now(dt.timezone.utc)
     run_folder = f"{work_dir(spark)}/run-{run_id}"
     counts = []
     try:
@@ -134,7 +134,7 @@ def publish_financial_statements(spark: SparkSession, tables_dir: str, out_root:
                                                  (FIN.csf_values, FIN.csf_layout_rows, FIN.csf_financials))
                 work = f"{run_folder}/{family}_{feed}"
                 values_fn(docs, keep=()).write.parquet(f"{work}_values")
-                layout_fn(docs).write.parquet(f"{work}_layout")
+                layout_fn(docs, dated=True).write.parquet(f"{work}_layout")
                 joined = join_fn(spark.read.parquet(f"{work}_values"), spark.read.parquet(f"{work}_layout"))
                 return table, publish(joined, out_root, table, run_id)
             return run

@@ -11,7 +11,9 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,30 +58,40 @@ ARCHIVE_SCHEMA = StructType([
 ])
 
 
+_MEMBERS = pa.schema([("archive", pa.string()), ("member", pa.string()), ("content", pa.binary()), ("error", pa.string())])
+_UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError)
+# Member bytes that a task gathers before it hands them on.
+BATCH_BYTES = 8 << 20
+
+
+def _members(path: str, content: bytes) -> Iterator[dict]:
+    """Each member of an archive with its bytes, or with the reason why it can't be read."""
+    archive = {"archive": path[: -len(".zip")], "member": None, "content": None, "error": None}
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for info in zf.infolist():
+                if info.is_dir():
+                    continue
+                member = archive | {"member": info.filename}
+                try:
+                    yield member | {"content": zf.read(info)}
+                except _UNREADABLE as exc:  # damaged or encrypted: the others still load
+                    yield member | {"error": f"{type(exc).__name__}: {exc}"}
+    except _UNREADABLE as exc:
+        yield archive | {"error": f"{type(exc).__name__}: {exc}"}
+
+
 def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        archives, members, contents, errors = [], [], [], []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            archive = path[: -len(".zip")]
-            try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        archives.append(archive)
-                        members.append(info.filename)
-                        contents.append(zf.read(info))
-                        errors.append(None)
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError) as exc:
-                archives.append(archive)
-                members.append(None)
-                contents.append(None)
-                errors.append(f"{type(exc).__name__}: {exc}")
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(archives, pa.string()), pa.array(members, pa.string()),
-             pa.array(contents, pa.binary()), pa.array(errors, pa.string())],
-            schema=pa.schema([("archive", pa.string()), ("member", pa.string()),
-                              ("content", pa.binary()), ("error", pa.string())]))
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            rows, held = [], 0
+            for row in _members(path.as_py(), content.as_py()):
+                rows.append(row)
+                held += len(row["content"] or b"")
+                if held >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
+                    rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
 
 
 def read_archives(landing: DataFrame) -> DataFrame:
@@ -94,9 +106,9 @@ def expand_archives(landing: DataFrame) -> DataFrame:
 
 
 def unreadable_archives(landing: DataFrame) -> DataFrame:
-    """Files named '.zip' that are not readable archives: (path, reason)."""
-    return (read_archives(landing).filter(F.col("error").isNotNull())
-            .select(F.concat("archive", F.lit(".zip")).alias("path"), F.col("error").alias("reason")))
+    """Files named '.zip' that are not readable archives, and members that can't be read: (path, reason)."""
+    path = F.when(F.col("member").isNull(), F.concat("archive", F.lit(".zip"))).otherwise(F.concat_ws("/", "archive", "member"))
+    return read_archives(landing).filter(F.col("error").isNotNull()).select(path.alias("path"), F.col("error").alias("reason"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -159,6 +171,7 @@ CSV_FIELDS_SCHEMA = StructType([
 
 def _csv_rows(text: str) -> list[list[str]]:
     """Records of CSV text: ',' separated, '"' quoted with doubled quotes, newlines allowed in quotes."""
+    csv.field_size_limit(sys.maxsize)
     return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
 
 
@@ -167,7 +180,7 @@ def _parse_landing_csv(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         cols: dict[str, list] = {name: [] for name in ("path", "id", "name", "amount", "stamp")}
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             data = gzip.decompress(content) if path.endswith(".gz") else content
-            rows = _csv_rows(data.decode("utf-8"))
+            rows = _csv_rows(data.decode("utf-8-sig"))
             if not rows:
                 continue
             header = [h.strip() for h in rows[0]]
@@ -247,6 +260,7 @@ def write_csv(df: DataFrame, path: str, quote_non_numeric: bool = False, compres
     """
     if not quote_non_numeric:
         writer = df.write.mode("errorifexists").option("header", True).option("escape", '"')
+        writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         if compression:
             writer = writer.option("compression", compression)
         writer.csv(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,15 +33,20 @@ _PARSED = StructType([StructField(c, StringType()) for c in ["bucket", "object_k
 def _records(body: str) -> tuple[list[tuple[str, str, str | None]], str | None]:
     """(records, None) for a clean body, or ([], reason)."""
     out = []
-    for n, row in enumerate(csv.reader(io.StringIO(body, newline="")), start=1):
+    csv.field_size_limit(sys.maxsize)
+    try:
+        rows = list(csv.reader(io.StringIO(body, newline=""), strict=True))
+    except csv.Error as exc:
+        return [], f"not CSV: {exc}"
+    for n, row in enumerate(rows, start=1):
         if not row:
             continue
         if len(row) != 3:
             return [], f"record {n}: {len(row)} fields, expected 3"
         rid, name, amount = row
-        if not _INTEGER.match(rid) or not (_INT64[0] <= int(rid) <= _INT64[1]):
+        if not _INTEGER.fullmatch(rid) or not (_INT64[0] <= int(rid) <= _INT64[1]):
             return [], f"record {n}: id {rid!r} is not a 64-bit integer"
-        if amount != "" and not _NUMBER.match(amount):
+        if amount != "" and not _NUMBER.fullmatch(amount):
             return [], f"record {n}: amount {amount!r} is not a number"
         out.append((rid, name, amount if amount != "" else None))
     return out, None

@@ -74,7 +74,7 @@ def ingest_on_arrival(stream: DataFrame, target: str, quarantine: str, checkpoin
 def shred_auditors_on_arrival(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Shred arriving general-information documents into auditor rows, stamped with the batch time."""
     def transform(batch: DataFrame, _batch_id: int) -> DataFrame:
-        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        at = dt.datetime.now(dt.timezone.utc)
         return auditors(well_formed(parse_documents(batch)), at=at)
     transform_on_arrival(stream, transform, target, checkpoint)
 

@@ -124,6 +124,19 @@ def std_values_count(rows):
     return n
 
 
+def delivered(root):
+    return (at(root, "Production/@Date") or "").replace("T", " ")[:19]
+
+
+def newest_lines(layout):
+    """One line for each of the first three columns behind the date: that of the newest delivery."""
+    newest = {}
+    for date, *line in layout:
+        key = tuple(line[:3])
+        newest[key] = max(newest.get(key, ("",)), (date, *(x or "" for x in line[3:]), tuple(line)))
+    return [line[-1] for line in newest.values()]
+
+
 def std_financials(rows):
     """(RepNo, StatementType, COA, Amount, FilingPeriodType, StatementDate2, LineID) of joined rows."""
     values, layout = [], []
@@ -134,7 +147,7 @@ def std_financials(rows):
         if fl is not None:
             for lay in below(fl, "Layout"):
                 for mi in below(lay, "MapItem"):
-                    layout.append((rep, lay.get("Type"), mi.get("COA"), mi.get("LineID")))
+                    layout.append((delivered(root), rep, lay.get("Type"), mi.get("COA"), mi.get("LineID")))
         for fs in below(root, "FinancialStatements"):
             for per in below(fs, "Period"):
                 first_type = at(per, "PeriodFilings/PeriodFiling/@PeriodType")
@@ -146,6 +159,7 @@ def std_financials(rows):
                                 amount = text(fv)
                                 values.append((rep, st.get("Type"), fv.get("COA"),
                                                float(amount) if amount else None, first_type, first_date))
+    layout = newest_lines(layout)
     out = []
     for v in values:
         for lay in layout:
@@ -235,7 +249,7 @@ def csf_financials(rows):
             for lay in below(fl, "Layout"):
                 for mi in below(lay, "MapItem"):
                     line = mi.get("LineID")
-                    layout.append((rep, lay.get("Type"), int(dec(line)) if line not in (None, "") else None,
+                    layout.append((delivered(root), rep, lay.get("Type"), int(dec(line)) if line not in (None, "") else None,
                                    mi.get("COA"), mi.get("STDLineID")))
         for fs in below(root, "FinancialStatements"):
             for per in below(fs, "Period"):
@@ -246,6 +260,7 @@ def csf_financials(rows):
                                 amount = text(fv)
                                 values.append((rep, st.get("Type"), fv.get("LineID"),
                                                float(amount) if amount else None))
+    layout = newest_lines(layout)
     out = []
     for v in values:
         line = int(v[2]) if v[2] is not None and v[2].lstrip("+-").isdigit() else None

@@ -86,3 +86,37 @@ def test_rewrites_round_trip(spark, scratch):
     shards = J.export_gzip_csv_shards(records, f"{scratch}/s", n=3)
     assert sorted(map(tuple, shards.collect()), key=lambda r: r[0]) == want
     assert len(__import__("glob").glob(f"{scratch}/s/*.csv.gz")) == 3
+
+
+def test_bad_members_leave_the_good_ones(spark):
+    import io
+    import zipfile
+
+    from feedloom.sources import landing as L
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:  # stored, so that bytes can be damaged on purpose
+        for name in ("a.xml", "b.xml", "c.xml"):
+            archive.writestr(name, f"<Doc>{name}</Doc>")
+    damaged = buffer.getvalue().replace(b"<Doc>b.xml", b"<Dxc>b.xml")
+    files = spark.createDataFrame([("x/one.zip", bytearray(damaged)), ("x/two.zip", bytearray(b"no archive"))], "path string, content binary")
+    assert {r.member for r in L.expand_archives(files).collect()} == {"a.xml", "c.xml"}
+    assert {r.path for r in L.unreadable_archives(files).collect()} == {"x/one/b.xml", "x/two.zip"}
+
+
+def test_csv_with_byte_order_mark_long_field_and_outer_spaces(spark, scratch):
+    from feedloom.sources import landing as L
+
+    text = '\ufeffid,name,amount\n1,"' + "x" * 1_000_000 + '",2\n2," lead ",3\n'
+    files = spark.createDataFrame([("landing/Map_1.csv", bytearray(text.encode()))], "path string, content binary")
+    records = L.csv_records(files).select("id", "name", "amount")
+    assert {r.id: len(r.name) for r in records.collect()} == {1: 1_000_000, 2: 6}
+    L.write_csv(records.filter("id = 2"), f"{scratch}/out")
+    assert [r.name for r in L.read_csv(spark, f"{scratch}/out", "id long, name string, amount double").collect()] == [" lead "]
+
+
+def test_object_with_an_unclosed_quote_is_rejected():
+    from feedloom.sources.objects import _records
+
+    assert _records('1,a,2\n3,b,"4')[0] == []
+    assert _records("1,a,2\n")[1] is None
