@@ -46,9 +46,9 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(pattern), added).otherwise(none)
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """``docs`` with the arrays ``base`` and ``weak`` of spans; a NULL text has none."""
-    text = F.coalesce("text", F.lit(""))
+def scan(docs: DataFrame, column: str = "text") -> DataFrame:
+    """``docs`` with the arrays ``base`` and ``weak`` of the spans of a text column; a NULL text has none."""
+    text = F.coalesce(column, F.lit(""))
     base = [_spans(text, pattern, kind) for kind, (pattern, _) in BASE.items()]
     weak = [_spans(text, pattern, kind) for kind, pattern in WEAK.items()]
     return docs.withColumns({"base": F.sort_array(F.concat(*base)), "weak": F.concat(*weak)})
@@ -78,13 +78,13 @@ def linked_parts(scanned: DataFrame, reach: int = REACH) -> DataFrame:
     return complements.filter(complete).groupBy("row").agg(F.collect_list(F.struct("start", "rank", "end")).alias("linked"))
 
 
-def find_secrets(docs: DataFrame, columns: list[str]) -> DataFrame:
+def find_secrets(docs: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
     """``columns`` of every row of ``docs`` with ``base`` spans and ``spans``, those with the linked weak parts.
 
     Spans are sorted by start and then by kind. Rows are numbered in a stored table, so repeated and missing ids
     don't matter.
     """
-    numbered = scan(docs.select(*{*columns, "text"})).withColumn("row", F.monotonically_increasing_id())
+    numbered = scan(docs, text).withColumn("row", F.monotonically_increasing_id())
     scanned = stored(numbered.select("row", "base", "weak", *columns), "secret-spans")
     alone = scanned.filter(F.size("weak") == 0).select(*columns, "base", F.col("base").alias("spans"))
     linked = F.coalesce("linked", F.array().cast(_SPANS))
@@ -110,15 +110,16 @@ def report_secrets(docs: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` with ``[SECRET]`` in the place of every span of ``text``."""
     def cut(so_far: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
+        before = F.substring(whole, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
         mask = F.when(span["start"] >= so_far["at"], F.lit(MASK)).otherwise("")
         return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.concat(so_far["text"], before, mask).alias("text"))
 
+    whole = F.col("document")["text"]
     masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
-                         lambda last: F.concat(last["text"], F.substring(F.col("text"), last["at"] + 1, F.length("text"))))
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
-    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")  # so that no column clashes with those of the scan
-    return find_secrets(whole, ["document", "text"]).select(
+                         lambda last: F.concat(last["text"], F.substring(whole, last["at"] + 1, F.length(whole))))
+    text = F.when(F.size("spans") > 0, masked).otherwise(whole)
+    documents = docs.select(F.struct(*docs.columns).alias("document"))  # so that no column clashes with those of the scan
+    return find_secrets(documents, ["document"], "document.text").select(
         *(text.alias("text") if name == "text" else F.col("document")[name].alias(name) for name in docs.columns))
 
 
