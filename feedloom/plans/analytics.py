@@ -81,12 +81,14 @@ def run_current_officers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_officers(materialize(officer_documents(spark, tables_dir)))
 
 
+def auditor_names(at: Column) -> Column:
+    """Distinct auditor names in order, joined by '; '; NULL if there is none."""
+    names = F.transform(X.descendants(_tree(), at, "Auditor"), lambda n: F.try_element_at(n["attrs"], F.lit("Name")))
+    return F.nullif(F.array_join(F.array_sort(F.array_distinct(F.array_compact(names))), "; "), F.lit(""))
+
+
 def company_profile(docs: DataFrame) -> DataFrame:
     """One current row per company: name, employees, auditor names, home page, index count."""
-    def auditor_names(at: Column) -> Column:
-        names = F.transform(X.descendants(_tree(), at, "Auditor"), lambda n: F.try_element_at(n["attrs"], F.lit("Name")))
-        return F.nullif(F.array_join(F.array_sort(F.array_distinct(F.array_compact(names))), "; "), F.lit(""))
-
     def home_page(at: Column) -> Column:
         sites = F.filter(X.descendants(_tree(), at, "WebSite"),
                          lambda n: F.try_element_at(n["attrs"], F.lit("Type")) == F.lit("Home"))

@@ -112,7 +112,7 @@ def committees(docs: DataFrame, at=None) -> DataFrame:
     ], tail=_stamp(at))
 
 
-def _compensation_pairs(block_tag: str):
+def compensation_pairs(block_tag: str):
     """(code, amount) pairs of every //block//Compensation below a compensation period."""
     def pairs(period: Column) -> Column:
         tree = F.col("tree")
@@ -136,7 +136,7 @@ def compensation(docs: DataFrame, block_tag: str, at=None) -> DataFrame:
         Field("CompensationSubmissionMonth", "cp", "Submission/@Month"),
         Field("CompensationSubmissionDay", "cp", "Submission/@Day"),
         Field("CompensationCurrency", "cp", "CompensationCurrency"),
-        Field("_pairs", "cp", expr=_compensation_pairs(block_tag)),
+        Field("_pairs", "cp", expr=compensation_pairs(block_tag)),
     ]).filter(F.size("_pairs") > 0)
     return merge_keyed_pairs(periods, "_pairs", {code: code for code in COMPENSATION_CODES}, _stamp(at))
 

@@ -264,19 +264,23 @@ def write_report(report: DataFrame, root: str, day: dt.date) -> str:
     """
     from feedloom.sources.publish import new_run_id
     path = f"{root.rstrip('/')}/validation/{day:%Y/%m/%d}/run={new_run_id()}"
-    report.coalesce(1).write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    report.coalesce(1).write.mode("errorifexists").options(**REPORT_FORMAT).csv(path)
     return path
 
 
 def day_report(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     """The newest complete report of a day, as written by ``write_report``."""
-    from feedloom.sources.publish import complete_versions
+    from feedloom.sources.publish import complete_folders
     folder = f"{root.rstrip('/')}/validation/{day:%Y/%m/%d}"
-    runs = complete_versions(spark, folder, "", prefix="run=")
+    runs = complete_folders(spark, folder)
     if not runs:
         raise FileNotFoundError(f"no report for {day} under {root}")
-    return (spark.read.option("header", True).option("escape", '"').schema(REPORT_SCHEMA)
-            .csv(f"{folder}/{runs[-1]}"))
+    # No message is missing, so an empty one is read as text.
+    return spark.read.options(**REPORT_FORMAT, nullValue="\\N").schema(REPORT_SCHEMA).csv(f"{folder}/{runs[-1]}")
+
+
+# Messages keep the spaces at their ends.
+REPORT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 REPORT_SCHEMA = ("table_name string, date string, null_check boolean, empty_check boolean, row_count_check boolean, "

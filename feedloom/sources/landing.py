@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from feedloom.operators.partitioning import spread
 from feedloom.operators.xmltree import malformation
+from feedloom.session import stored
 
 INSERT_DATE = "DATA_WAREHOUSE_INSERT_DATE"
 
@@ -114,50 +115,51 @@ def unreadable_archives(landing: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # XML members
 
-XML_MEMBER_SCHEMA = StructType([
-    StructField("source_file", StringType()), StructField("xml", StringType()), StructField("reason", StringType()),
-])
-
+XML_MEMBER_SCHEMA = "archive string, source_file string, xml string, reason string, unreadable boolean"
 
-def _check_xml(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        files, texts, reasons = [], [], []
-        for archive, member, content in zip(batch.column("archive").to_pylist(), batch.column("member").to_pylist(),
-                                            batch.column("content").to_pylist()):
-            files.append(f"{archive}/{member}")
-            try:
-                text = content.decode("utf-8")
-            except UnicodeDecodeError as exc:
-                texts.append(None)
-                reasons.append(f"not UTF-8: {exc}")
-                continue
-            problem = malformation(text)
-            texts.append(text if problem is None else None)
-            reasons.append(None if problem is None else f"malformed XML: {problem}")
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(files, pa.string()), pa.array(texts, pa.string()), pa.array(reasons, pa.string())],
-            names=["source_file", "xml", "reason"])
 
+def _xml_text(content: bytes) -> tuple[str | None, str | None]:
+    """(text, None) of a well-formed UTF-8 document, or (None, reason)."""
+    try:
+        text = content.decode("utf-8")
+    except UnicodeDecodeError as exc:
+        return None, f"not UTF-8: {exc}"
+    problem = malformation(text)
+    return (text, None) if problem is None else (None, f"malformed XML: {problem}")
 
-def xml_members(landing: DataFrame) -> DataFrame:
-    """Every '.xml' member of every readable archive: (source_file, xml, reason).
 
-    ``xml`` is the decoded text of a well-formed UTF-8 document (reason NULL); otherwise xml is
-    NULL and reason says why.
+def _check_xml(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            path = f"{row['archive']}.zip"
+            text, reason = (None, row["error"]) if row["error"] else _xml_text(row["content"])
+            rows.append((path, path if row["member"] is None else f"{row['archive']}/{row['member']}", text, reason, row["error"] is not None))
+        columns = list(zip(*rows)) or [()] * 5
+        types = [pa.string()] * 4 + [pa.bool_()]
+        yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, types)],
+                                         names=["archive", "source_file", "xml", "reason", "unreadable"])
+
+
+def delivered_documents(landing: DataFrame) -> DataFrame:
+    """Every '.xml' member of every archive, and every archive or member that can't be read, from one unpacking.
+
+    ``xml`` is the text of a well-formed UTF-8 document (reason NULL); otherwise it is NULL and reason says why.
+    ``unreadable`` tells damaged archives and members from malformed documents.
     """
-    members = expand_archives(landing).filter(F.col("member").endswith(".xml"))
-    return members.mapInArrow(_check_xml, XML_MEMBER_SCHEMA)
+    wanted = F.col("error").isNotNull() | F.col("member").endswith(".xml")
+    return read_archives(landing).filter(wanted).mapInArrow(_check_xml, XML_MEMBER_SCHEMA)
 
 
 def load_xml_deliveries(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(documents, quarantine): good documents as (source_file, xml); rejects as (source_file, reason).
 
-    Unreadable archives join the quarantine under their own path.
+    Archives and members that can't be read join the quarantine under their own path. What was unpacked is stored, so
+    that both tables come from one unpacking.
     """
-    members = xml_members(landing)
-    good = members.filter(F.col("reason").isNull()).select("source_file", "xml")
-    bad = members.filter(F.col("reason").isNotNull()).select("source_file", "reason")
-    return good, bad.unionByName(unreadable_archives(landing).withColumnRenamed("path", "source_file"))
+    delivered = stored(delivered_documents(landing), "delivered")
+    return (delivered.filter(F.col("reason").isNull()).select("source_file", "xml"),
+            delivered.filter(F.col("reason").isNotNull()).select("source_file", "reason"))
 
 
 # ---------------------------------------------------------------------------------------------

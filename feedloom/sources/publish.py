@@ -1,15 +1,17 @@
-"""Published tables with whole-table replacement that never leaves a table empty or half written.
+"""Published tables that are replaced whole, all tables of a run at the same moment.
 
 A published table is a folder of versions, ``<root>/<name>/version=<run id>``. A run writes a new
-version next to the old ones; Spark's committer marks it complete (``_SUCCESS``) only when every
-task has committed. Readers take the newest complete version, so a failed run leaves the previous
-version current and a rerun simply adds a newer one. Work tables live under a run folder and are
+version of each of its tables next to the old ones, then makes all of them current with one marker,
+``<root>/_runs/<run id>``. Readers take the newest version whose run has its marker, so after a failed
+run every table has its previous contents. The root lies in the warehouse folder unless the caller
+names another, so later sessions find the tables by name. Work tables live under a run folder and are
 removed by the run that made them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,41 +29,42 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def complete_versions(spark: SparkSession, root: str, name: str, prefix: str = "version=") -> list[str]:
-    """Complete versions (folders named ``<prefix><run id>``) of a published table, oldest first."""
-    fs, table = _fs(spark, f"{root.rstrip('/')}/{name}".rstrip("/"))
-    if not fs.exists(table):
-        return []
-    jvm = spark.sparkContext._jvm
-    versions = []
-    for status in fs.listStatus(table):
-        p = status.getPath()
-        if status.isDirectory() and p.getName().startswith(prefix) and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            versions.append(p.getName())
-    return sorted(versions)
+def published_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the tables made from the deliveries in ``tables_dir`` are published: the same place in every session."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/feedloom/{source}"
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def current_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Run ids of the finished runs that wrote table ``name``, oldest first."""
+    finished = set(_folders(spark, f"{root.rstrip('/')}/_runs"))
+    versions = [folder.removeprefix("version=") for folder in _folders(spark, f"{root.rstrip('/')}/{name}")]
+    return [run_id for run_id in versions if run_id in finished]
 
 
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
-    versions = complete_versions(spark, root, name)
-    return f"{root.rstrip('/')}/{name}/{versions[-1]}" if versions else None
+    versions = current_versions(spark, root, name)
+    return f"{root.rstrip('/')}/{name}/version={versions[-1]}" if versions else None
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of a published table."""
     path = current_path(spark, root, name)
     if path is None:
-        raise FileNotFoundError(f"no complete version of {name} under {root}")
+        raise FileNotFoundError(f"no published version of {name} under {root}")
     return spark.read.parquet(path)
 
 
-def publish(df: DataFrame, root: str, name: str, run_id: str) -> int:
-    """Write ``df`` as the new current version of table ``name``; returns its row count.
+def write_version(df: DataFrame, root: str, name: str, run_id: str) -> int:
+    """Write ``df`` as the version of table ``name`` that run ``run_id`` makes; returns its row count.
 
-    The count is observed while writing, so it costs no second pass over the data.
-
-    The table is created by its first version. Until this write has fully committed, readers keep
-    seeing the previous version.
+    The count is observed while writing, so it costs no second pass over the data. Readers don't see the
+    version before :func:`finish_run`.
     """
     path = f"{root.rstrip('/')}/{name}/version={run_id}"
     observed = Observation(f"{name}-{run_id}")
@@ -69,6 +72,17 @@ def publish(df: DataFrame, root: str, name: str, run_id: str) -> int:
     return int(observed.get["rows"])
 
 
+def finish_run(spark: SparkSession, root: str, run_id: str) -> None:
+    """Make every version that the run wrote current, all at once."""
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/_runs/{run_id}")
+    fs.create(marker, False).close()
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` whose Spark write committed, in order."""
+    return [name for name in _folders(spark, path) if is_complete(spark, f"{path.rstrip('/')}/{name}")]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     fs, jpath = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -1,34 +1,67 @@
-"""Whole-table replacement: a failed run leaves the previous version readable."""
+"""Whole-table replacement: all tables of a run change together, or none does."""
+
+import io
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.sources.publish import complete_versions, new_run_id, publish, read_published
+from conftest import docs_frame
+from feedloom.plans import publish_jobs as P
+from feedloom.sources.publish import current_versions, published_root, read_published
+
+
+def company(number, name="Acme"):
+    return f"<Doc><RepNo>{number}</RepNo><CompanyName>{name}</CompanyName></Doc>"
 
 
-def test_failed_replacement_keeps_previous_version(spark, scratch):
-    first = spark.range(5).withColumn("v", F.lit("1"))
-    assert publish(first, scratch, "t", new_run_id()) == 5
-    broken = spark.range(3).withColumn("v", F.expr("cast('x' as int)").cast("string"))
+def test_failed_run_leaves_every_table_as_it_was(spark, scratch):
+    def names(docs):
+        return docs.select("source_file")
+
+    def broken(docs):
+        return docs.select(F.expr("cast(source_file as int)").alias("source_file"))
+
+    P.publish_tables(spark, docs_frame(spark, company("A"), company("B")), {"one": names, "two": names}, scratch, "bad")
     with pytest.raises(Exception):
-        publish(broken, scratch, "t", new_run_id())
-    assert read_published(spark, scratch, "t").count() == 5
-    second = spark.range(7).withColumn("v", F.lit("2"))
-    publish(second, scratch, "t", new_run_id())
-    assert read_published(spark, scratch, "t").count() == 7
-    assert len(complete_versions(spark, scratch, "t")) == 2
+        P.publish_tables(spark, docs_frame(spark, company("C")), {"one": names, "two": broken}, scratch, "bad")
+    assert [read_published(spark, scratch, name).count() for name in ("one", "two")] == [2, 2]
+    P.publish_tables(spark.newSession(), docs_frame(spark, company("C")), {"one": names, "two": names}, scratch, "bad")
+    assert [read_published(spark, scratch, name).count() for name in ("one", "two")] == [1, 1]
+    assert len(current_versions(spark, scratch, "one")) == 2
+    assert published_root(spark, "/a/") == published_root(spark.newSession(), "/a") != published_root(spark, "/b")
+
+
+def archive(**members):
+    """A ZIP archive made up for the test."""
+    with zipfile.ZipFile(data := io.BytesIO(), "w") as file:
+        for name, text in members.items():
+            file.writestr(f"{name}.xml", text)
+    return data.getvalue()
+
+
+def test_refresh_loads_each_archive_once(spark, scratch):
+    raw = {feed: docs_frame(spark, company("A"), "<Doc>") for feed in P.FEED_PREFIXES}
+    files = [("in/1.zip", archive(GI_1=company("B"), GI_2="<Doc>", XX_1=company("C"))), ("in/2.zip", b"no archive")]
+
+    def refresh(files):
+        landing = spark.createDataFrame(files, "path string, content binary")
+        return {row.table_name: row.row_count for row in P.refresh_warehouse(spark, landing, raw, scratch).collect()}
+
+    first = refresh(files)
+    assert (len(first), first["gi_companies"], first["quarantine"]) == (26, 2, 5)
+    assert [row.path for row in read_published(spark, scratch, "unreadable_archives").collect()] == ["in/2.zip"]
+    assert refresh(files) == first
+    assert refresh([*files, ("in/3.zip", archive(GI_3=company("D")))])["gi_companies"] == 3
 
 
 def test_published_tables_equal_standalone_queries(spark, data_dir):
     from collections import Counter
 
-    from feedloom.plans import publish_jobs as P
     from feedloom.plans import relationships as R
-    from feedloom.sources.publish import read_published
-
     folder = f"{data_dir}/sf0.01"
     counts = {r.table_name: r.row_count for r in P.run_publish_relationships(spark, folder).collect()}
-    root = P.published_root(spark)
+    root = published_root(spark, folder)
     for name, run in (("competitors", R.run_competitors), ("major_customers", R.run_major_customers)):
         published = read_published(spark, root, name).drop("DataWarehouseInsertTime")
         standalone = run(spark, folder).drop("DataWarehouseInsertTime")
@@ -39,7 +72,6 @@ def test_published_tables_equal_standalone_queries(spark, data_dir):
 
 def test_publish_financial_statements_counts(spark, data_dir):
     from feedloom.plans import financials as FIN
-    from feedloom.plans import publish_jobs as P
 
     folder = f"{data_dir}/sf0.01"
     counts = {r.table_name: r.row_count for r in P.run_publish_financial_statements(spark, folder).collect()}
@@ -52,7 +84,6 @@ def test_publish_general_info_and_officers_counts(spark, data_dir):
     from feedloom.operators.xmltree import parse_documents, well_formed
     from feedloom.plans import general_info as G
     from feedloom.plans import officers as O
-    from feedloom.plans import publish_jobs as P
     from feedloom.sources.tables import read_table
 
     folder = f"{data_dir}/sf0.01"

@@ -66,6 +66,13 @@ def test_report_file_replaced(spark, scratch):
     assert [r.table_name for r in back.collect()] == ["clean"]
 
 
+def test_report_file_keeps_messages(spark, scratch):
+    report = V.validate(spark.createDataFrame(ROWS, SCHEMA), DAY)
+    V.write_report(report, scratch, DAY)
+    assert sorted(V.day_report(spark, scratch, DAY).collect()) == sorted(report.collect())
+    assert {"", " "} <= {row.information[-1:] for row in report.collect()}
+
+
 SOURCE_CSV = '''table_name,has_nulls,has_empty,row_count,column_count,col_data_type_lists
 clean,True,False,10,3,"int,nvarchar,money"
 short,False,False,10,1,bit
