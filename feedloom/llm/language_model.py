@@ -1,30 +1,45 @@
-"""A hierarchical Pitman-Yor language model of a corpus, and the score it gives each document."""
+"""A hierarchical Pitman-Yor language model of a corpus, and the score it gives each document.
+
+The token before is the context. Texts are packed into blocks. What a block must know of the whole corpus (how often a
+pair of words occurs, how many tables a word has) is added up by key in buckets: each block sends one parcel of
+keys and numbers to each bucket and gets the sums back in the same order. There are as many buckets as blocks, and a
+block sends a key once, so neither grows with the corpus or with the frequency of a word.
+"""
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.text import id_remainder, words
 from feedloom.session import discard, stored
 
-#: Contexts are named by the lower half of the last byte of the token before.
-CONTEXTS = 16
 #: Tokens of whole documents that one block holds; a longer document is a block of its own.
 BLOCK_TOKENS = 2_500_000
-#: Tokens scored at once.
-AT_ONCE = 1 << 19
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 1, 2
+_ODD = 0x9E3779B97F4A7C15
+_PARCEL = "block long, bucket long, keys binary, numbers binary"
+_REPLY = "block long, bucket long, numbers binary, totals array<long>"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: small numbers become runs of zeros, which compress."""
+    return np.frombuffer(values.tobytes(), np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
 class _Vocabulary(dict):
@@ -33,290 +48,257 @@ class _Vocabulary(dict):
         return number
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
+def _blocks(docs: DataFrame, most: int) -> DataFrame:
     """Documents in blocks of numbered words: codes number the distinct words of the block.
 
-    Every text ends with the empty word. Words go by their 64-bit hash; ``last`` has the last byte of each.
+    Every text ends with the empty word. Words go by their 64-bit hash.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, codes, rows = _Vocabulary(), [], []
+        vocabulary, codes, rows, number = _Vocabulary(), [], [], TaskContext.get().partitionId() << 32
 
         def block() -> pd.DataFrame:
-            names = list(vocabulary)
             ids, learned = zip(*rows)
-            return pd.DataFrame([{
-                "block": int.from_bytes(os.urandom(7)), "doc_id": ids, "learned": learned,
-                "size": [len(c) for c in codes], "codes": np.concatenate(codes).tobytes(),
-                "word": np.array([xxhash.xxh3_64_intdigest(name) for name in names], dtype=np.uint64).view(np.int64),
-                "last": bytes(name[-1] if name else 0 for name in names)}])
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), dtype=np.uint64, count=len(vocabulary))
+            return pd.DataFrame([{"block": number, "doc_id": ids, "learned": learned, "sizes": [len(c) for c in codes],
+                                  "codes": _pack(np.concatenate(codes)), "words": _pack(hashes)}])
 
         held = 0
         for batch in batches:
-            for doc_id, text, learned in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"], batch["learned"]):
+            ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
+            for doc_id, text, learned in zip(ids, batch["text"], batch["learned"]):
                 tokens = [*words(text), b""]
                 codes.append(np.fromiter(map(vocabulary.__getitem__, tokens), dtype=np.int32, count=len(tokens)))
                 rows.append((None if doc_id is None else int(doc_id), bool(learned)))
                 held += len(tokens)
-                if held >= BLOCK_TOKENS:
+                if held >= most:
                     yield block()
-                    vocabulary, codes, rows, held = _Vocabulary(), [], [], 0
+                    vocabulary, codes, rows, number, held = _Vocabulary(), [], [], number + 1, 0
         if rows:
             yield block()
 
-    schema = ("block long, doc_id array<long>, learned array<boolean>, size array<int>, codes binary, "
-              "word array<long>, last binary")
-    return docs.mapInPandas(encode, schema)
+    return docs.mapInPandas(encode, "block long, doc_id array<long>, learned array<boolean>, sizes array<int>, codes binary, words binary")
 
 
-def _contexts(codes: np.ndarray, last: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The context of every token, from the last byte of the one before; 0 at the start of a text."""
-    before = np.roll(last[codes] % CONTEXTS, 1)
-    before[np.cumsum(size) - size] = 0
-    return before
+class Block:
+    """The texts of one block, and its distinct pairs of a word and the one before."""
 
+    def __init__(self, row: dict):
+        self.number, self.doc_id, self.learned = row["block"], row["doc_id"], row["learned"]
+        self.sizes, self.codes, self.words = np.array(row["sizes"]), _unpack(row["codes"], np.int32), _unpack(row["words"], np.uint64)
+        self.learning = np.repeat(np.array(self.learned, dtype=bool), self.sizes)
+        # Each text ends with the empty word, the last one too, so that a text's first word follows it.
+        pairs, self.place = np.unique(np.roll(self.codes, 1).astype(np.int64) * len(self.words) + self.codes, return_inverse=True)
+        self.context, self.word = np.divmod(pairs, len(self.words))
+        self.pairs = self.words[self.context] * np.uint64(_ODD) + self.words[self.word]
 
-def _context_counts(blocks: DataFrame) -> DataFrame:
-    """(word, contexts, counts): how often the learned documents have each word in each context."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                codes, last, size = np.frombuffer(row.codes, np.int32), np.frombuffer(row.last, np.uint8), np.asarray(row.size)
-                learned = np.repeat(np.asarray(row.learned, dtype=bool), size)
-                keys = (codes.astype(np.int64) * CONTEXTS + _contexts(codes, last, size))[learned]
-                found, n = np.unique(keys, return_counts=True)
-                yield pd.DataFrame({"word": np.asarray(row.word)[found // CONTEXTS], "context": (found % CONTEXTS).astype(np.int32), "n": n})
+    def parcels(self, keys: np.ndarray, numbers: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+        """One parcel of keys and their numbers for each bucket."""
+        bucket, order = _dealt(keys, buckets)
+        starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        keys, numbers = keys[order], np.stack(numbers).astype(np.int64)[:, order]
+        parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
+        return pa.RecordBatch.from_pydict({
+            "block": np.full(len(parts), self.number), "bucket": bucket[order][starts], "keys": [_pack(keys[p]) for p in parts],
+            "numbers": [_pack(numbers[:, p]) for p in parts]})
+
+    @staticmethod
+    def received(replies: pa.Table, keys: np.ndarray, buckets: int) -> np.ndarray:
+        """The numbers of the replies, a column for each key."""
+        order, replies = _dealt(keys, buckets)[1], replies.sort_by("bucket")
+        sizes = np.bincount((keys % np.uint64(buckets)).astype(np.int64))
+        parts = [_unpack(numbers.as_py(), np.int64).reshape(-1, n) for numbers, n in zip(replies["numbers"], sizes[sizes > 0])]
+        numbers = np.empty((len(parts[0]), len(keys)), dtype=np.int64)
+        numbers[:, order] = np.concatenate(parts, axis=1)
+        return numbers
+
+
+def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each key, and the order by bucket and key."""
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    return bucket, np.lexsort((keys, bucket))
+
+
+def _answered(parcels: DataFrame, answer: Callable, name: str) -> DataFrame:
+    """Replies to all parcels, stored: what ``answer`` makes of each key's sums, and 1 for one sender of each key.
+
+    ``answer`` also gives totals of its bucket, which stand in one of the bucket's rows.
+    """
+    def reply(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("block")
+        parts = [_unpack(keys.as_py(), np.uint64) for keys in rows["keys"]]
+        numbers = np.concatenate([_unpack(n.as_py(), np.int64).reshape(-1, len(p)) for n, p in zip(rows["numbers"], parts)], axis=1)
+        keys, first, place = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+        found, totals = answer(keys, [np.bincount(place, weights=row).astype(np.int64) for row in numbers])
+        chosen = np.zeros(len(place), dtype=np.int64)
+        chosen[first] = 1
+        replies = np.split(np.vstack([chosen, np.stack(found)[:, place]]), np.cumsum([len(p) for p in parts])[:-1], axis=1)
+        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "numbers": [_pack(r) for r in replies],
+                         "totals": pa.array([[int(t) for t in totals]] + [None] * (len(parts) - 1), pa.list_(pa.int64()))})
+
+    return stored(parcels.groupBy("bucket").applyInArrow(reply, _REPLY), name)
+
+
+def _totals(replies: DataFrame, count: int) -> list[int]:
+    return [n or 0 for n in replies.agg(*(F.sum(F.get("totals", F.lit(i))) for i in range(count))).first()]
 
-    rows = blocks.select("codes", "last", F.col("size").alias("sizes"), "learned", "word").withColumnRenamed("sizes", "size")
-    pairs = rows.mapInPandas(count, "word long, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
-    return (pairs.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("pairs"))
-            .select("word", F.col("pairs.context").alias("contexts"), F.col("pairs.n").alias("counts")))
 
+def _chance(keys: np.ndarray, step: int) -> np.ndarray:
+    """Evenly spread numbers from 0 to 1 that depend on key and step alone."""
+    x = keys + np.uint64((step + 1) * _ODD % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+
+def seat(customers: np.ndarray, opening: np.ndarray, discount: float, keys: np.ndarray, sweep: int) -> np.ndarray:
     """Tables that each dish gets when its customers enter one by one.
 
     A new one opens a table with weight ``opening`` and joins one of the dish with the number seated less
-    ``discount`` for each of its tables. From the sixteenth on, an eighth of those seated enter at once.
+    ``discount`` for each of its tables. From the 64th on, as many as a thirty-second of those seated enter at once. Draws
+    depend on the key and the sweep, so that every block that has a pair seats it alike.
     """
     tables, seated = np.minimum(customers, 1), np.minimum(customers, 1)
-    waiting = np.flatnonzero(customers > 1)
+    waiting, step = np.flatnonzero(customers > 1), sweep << 32
     while len(waiting):
         inside, weight = seated[waiting], opening[waiting]
-        entering = np.minimum(np.maximum(inside // 8, 1), customers[waiting] - inside)
-        tables[waiting] += random.binomial(entering, weight / (weight + inside - discount * tables[waiting]))
+        entering = np.minimum(np.maximum(inside // 32, 1), customers[waiting] - inside)
+        share = weight / (weight + inside - discount * tables[waiting])
+        tables[waiting] += (entering * share + _chance(keys[waiting], step)).astype(np.int64)
         seated[waiting] += entering
-        waiting = waiting[seated[waiting] < customers[waiting]]
+        waiting, step = waiting[seated[waiting] < customers[waiting]], step + 1
     return tables
 
 
 @dataclass
 class Restaurants:
-    """What the driver keeps of the model: totals by context, and of the restaurant that all share."""
+    """What the driver keeps of the model after a sweep: its discounts, and totals of the restaurant that all contexts share."""
 
-    words: int
     discount: float
     root_discount: float
-    customers: np.ndarray
-    tables: np.ndarray
-    root_customers: int
-    root_tables: int
-
-    def root_opening(self) -> float:
-        return (STRENGTH + self.root_discount * self.root_tables) / (self.words + 1)
-
-    def root_share(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """Probability of words in the shared restaurant; of a new word with 0 customers and tables."""
-        return (customers - self.root_discount * tables + self.root_opening()) / (STRENGTH + self.root_customers)
-
-    def backing_off(self) -> np.ndarray:
-        """By context: the probability that the shared restaurant decides."""
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
-
+    words: int
+    tokens: int
+    customers: int
+    tables: int
 
-def _lists(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column, and the row of each."""
-    array = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return array.flatten().to_numpy(zero_copy_only=False), array.value_parent_indices().to_numpy() if hasattr(
-        array, "value_parent_indices") else np.repeat(np.arange(len(array)), np.diff(array.offsets.to_numpy()))
+    def opening(self) -> float:
+        """Weight of a new table in the shared restaurant; each word is as likely, and one more stands for all new ones."""
+        return (STRENGTH + self.root_discount * self.tables) / (self.words + 1)
 
+    def share(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """Probability of words in the shared restaurant."""
+        return (customers - self.root_discount * tables + self.opening()) / (STRENGTH + self.customers)
 
-def _as_lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=rows))]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(values))
 
+@dataclass
+class Seating:
+    """The restaurants after a sweep as far as one block's words go."""
 
-def _sweep(seats: DataFrame, now: Restaurants, number: int) -> DataFrame:
-    """Seat the customers of every restaurant anew, given the totals and the shared restaurant of the last sweep."""
-    keep = number >= BURN_IN
+    totals: Restaurants
+    count: np.ndarray
+    tables: np.ndarray
+    root_customers: np.ndarray
+    root_tables: np.ndarray
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            column = {name: batch.column(name) for name in batch.schema.names}
-            (context, owner), (count, _), (total, _) = (_lists(column[name]) for name in ("contexts", "counts", "table_sum"))
-            random = np.random.default_rng([number, batch.num_rows, abs(column["word"][0].as_py())])
-            share = now.root_share(column["root_customers"].to_numpy(), column["root_tables"].to_numpy())
-            tables = seat(count, (STRENGTH + now.discount * now.tables[context]) * share[owner], now.discount, random)
-            customers = np.bincount(owner, weights=tables, minlength=batch.num_rows).astype(np.int64)
-            root = seat(customers, np.full(batch.num_rows, now.root_opening()), now.root_discount, random)
-            column |= {"tables": _as_lists(tables, owner, batch.num_rows), "root_customers": pa.array(customers), "root_tables": pa.array(root)}
-            if keep:
-                column["table_sum"] = _as_lists(total + tables, owner, batch.num_rows)
-                for name, new in (("kept_customers", customers), ("kept_tables", root)):
-                    old, place = _lists(column[name])
-                    rows = np.concatenate([place, np.arange(batch.num_rows)])
-                    order = np.argsort(rows, kind="stable")
-                    column[name] = _as_lists(np.concatenate([old, new]).astype(np.int64)[order], rows, batch.num_rows)
-            yield pa.RecordBatch.from_arrays(list(column.values()), names=list(column))
-
-    return seats.mapInArrow(sample, seats.schema)
-
-
-def _totals(seats: DataFrame, before: Restaurants) -> Restaurants:
-    """The restaurants' totals after a sweep; tasks add up, so the driver gets one row for each context."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, root = np.zeros(CONTEXTS, dtype=np.int64), np.zeros(2, dtype=np.int64)
-        for batch in batches:
-            context, _ = _lists(batch.column("contexts"))
-            tables += np.bincount(context, weights=_lists(batch.column("tables"))[0], minlength=CONTEXTS).astype(np.int64)
-            root += [batch.column("root_customers").to_numpy().sum(), batch.column("root_tables").to_numpy().sum()]
-        yield pa.RecordBatch.from_pydict({"place": list(range(CONTEXTS + 2)), "n": np.concatenate([tables, root])})
+    def from_above(self, block: Block) -> np.ndarray:
+        """By pair: the weight with which its context asks the shared restaurant for the word."""
+        return ((STRENGTH + self.totals.discount * self.tables)[block.context]
+                * self.totals.share(self.root_customers, self.root_tables)[block.word])
 
-    sums = (seats.select("contexts", "tables", "root_customers", "root_tables").mapInArrow(add, "place long, n long")
-            .groupBy("place").agg(F.sum("n").alias("n")).collect())
-    by = np.zeros(CONTEXTS + 2, dtype=np.int64)
-    for row in sums:
-        by[row.place] = row.n
-    return Restaurants(before.words, before.discount, before.root_discount, before.customers, by[:CONTEXTS], int(by[-2]), int(by[-1]))
+    def seated(self, block: Block, pairs: np.ndarray, sweep: int) -> np.ndarray:
+        """The next sweep's tables of every pair."""
+        return seat(pairs, self.from_above(block), self.totals.discount, block.pairs, sweep)
 
 
-def _discount(once: int | None, twice: int | None) -> float:
-    return min(max((once or 0) / max((once or 0) + 2 * (twice or 0), 1), 0.05), 0.95)
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
 
-def learn(counts: DataFrame) -> tuple[DataFrame, list[Restaurants]]:
-    """Gibbs-sample the seating of a two-level hierarchical Pitman-Yor process over ``counts``.
+class Model:
+    """Gibbs samples of the seating of a two-level hierarchical Pitman-Yor process over the learned texts of ``blocks``.
 
-    Each context is a restaurant, and its tables are customers of one restaurant that all contexts share;
-    below that every word is equally likely, one more standing for all new ones. Returns the seats by word and the totals of
-    each kept sample. Discounts come from the numbers of words seen once and twice.
+    Each word is the restaurant of what follows it, and the tables there are customers of one restaurant that all
+    share. A sweep seats all customers anew, given the totals of the last one. Discounts come from the numbers of
+    pairs, and of words, met once and twice.
     """
-    each = F.transform("counts", lambda _: F.lit(1).cast("long"))
-    seats = stored(counts.select(
-        "word", "contexts", "counts", each.alias("tables"), F.transform("counts", lambda _: F.lit(0).cast("long")).alias("table_sum"),
-        F.size("contexts").cast("long").alias("root_customers"), F.lit(1).cast("long").alias("root_tables"),
-        F.array().cast("array<long>").alias("kept_customers"), F.array().cast("array<long>").alias("kept_tables")), "seats")
-    of = seats.select(F.size("contexts").alias("places"), *(F.size(F.filter("counts", lambda n, k=k: n == k)).alias(f"n{k}") for k in (1, 2)))
-    size = of.agg(F.count("*"), F.sum("n1"), F.sum("n2"), F.count_if(F.col("places") == 1), F.count_if(F.col("places") == 2)).first()
-    customers = np.zeros(CONTEXTS, dtype=np.int64)
-    for row in seats.select(F.inline(F.arrays_zip("contexts", "counts"))).groupBy("contexts").agg(F.sum("counts").alias("n")).collect():
-        customers[row.contexts] = row.n
-    now, samples = _totals(seats, Restaurants(size[0], _discount(*size[1:3]), _discount(*size[3:5]), customers, customers, 0, 0)), []
-    for number in range(BURN_IN + SAMPLES):
-        before, seats = seats, stored(_sweep(seats, now, number), "seats")
-        discard(before)
-        now = _totals(seats, now)
-        if number >= BURN_IN:
-            samples.append(now)
-    return seats, samples
-
-
-def _bytes(values: np.ndarray, rows: np.ndarray) -> pa.BinaryArray:
-    """A binary column: for each row, its number of ``values``."""
-    offsets = (np.concatenate([[0], np.cumsum(rows)]) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _values(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a binary column, and the row of each."""
-    sizes = pc.binary_length(column).to_numpy() // np.dtype(kind).itemsize
-    return np.frombuffer(b"".join(chunk.buffers()[2][(o := np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset:])[0]:o[len(chunk)]]
-                                  for chunk in column.chunks if len(chunk)), dtype=kind), np.repeat(np.arange(len(sizes)), sizes)
-
-
-def _packed(seats: DataFrame, samples: list[Restaurants]) -> DataFrame:
-    """By word: its count, its probability in the shared restaurant by sample, and its own in each of its contexts."""
-    last = samples[-1]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = {name: batch.column(name) for name in batch.schema.names}
-            (context, owner), (seated, _), (tables, _) = (_lists(column[name]) for name in ("contexts", "counts", "table_sum"))
-            customers, root_tables = (_lists(column[name])[0].reshape(-1, len(samples)) for name in ("kept_customers", "kept_tables"))
-            root = np.stack([s.root_share(customers[:, i], root_tables[:, i]) for i, s in enumerate(samples)], axis=1)
-            own = (seated - last.discount * tables / len(samples)) / (STRENGTH + last.customers[context])
-            places = np.bincount(owner, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_pydict({
-                "word": column["word"], "n": np.bincount(owner, weights=seated, minlength=batch.num_rows).astype(np.int64),
-                "root": _bytes(root.astype(np.float32), np.full(batch.num_rows, len(samples))),
-                "contexts": _bytes(context.astype(np.uint8), places), "own": _bytes(own.astype(np.float32), places)})
-
-    return seats.mapInArrow(pack, "word long, n long, root binary, contexts binary, own binary")
-
-
-def _gathered(asked: DataFrame) -> DataFrame:
-    """The rows for each block packed together as far as a task's batches hold them, which is a fraction of their size alone."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            order = np.argsort(batch.column("for_block").to_numpy(), kind="stable")
-            rows = pa.Table.from_batches([batch.take(pa.array(order))])
-            block = rows.column("for_block").to_numpy()
-            starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-            sizes = np.diff(np.append(starts, len(block)))
-            places = pc.binary_length(rows.column("contexts")).to_numpy().astype(np.int32)
-            root, inside = _values(rows.column("root"), np.float32)[0], np.add.reduceat(places, starts)
-            yield pa.RecordBatch.from_pydict({
-                "for_block": block[starts], "place": _bytes(rows.column("place").to_numpy(), sizes), "n": _bytes(rows.column("n").to_numpy(), sizes),
-                "root": _bytes(root, sizes * (len(root) // len(block))), "places": _bytes(places, sizes),
-                "contexts": _bytes(_values(rows.column("contexts"), np.uint8)[0], inside), "own": _bytes(_values(rows.column("own"), np.float32)[0], inside)})
-
-    return asked.mapInArrow(gather, "for_block long, place binary, n binary, root binary, places binary, contexts binary, own binary")
-
-
-def _scored(blocks: DataFrame, seats: DataFrame, samples: list[Restaurants]) -> DataFrame:
-    """Scores of every document: each block gets the seats of its own words, then reads its codes."""
-    last = samples[-1]
-    tokens = int(last.customers.sum())
-    unseen = np.array([s.root_share(np.zeros(1), np.zeros(1))[0] for s in samples])
-    backing_off = np.array([s.backing_off() for s in samples])
-
-    def score(asked: pa.Table, block: pa.Table) -> pa.Table:
-        row = {name: block.column(name)[0].as_py() for name in ("doc_id", "learned", "size", "codes", "last")}
-        codes, last_bytes, size = np.frombuffer(row["codes"], np.int32), np.frombuffer(row["last"], np.uint8), np.array(row["size"])
-        place, n, shares, places, context, own = (_values(asked.column(name), kind)[0] for name, kind in (
-            ("place", np.int32), ("n", np.int64), ("root", np.float32), ("places", np.int32), ("contexts", np.uint8), ("own", np.float32)))
-        count, root = np.zeros(len(last_bytes), dtype=np.int64), np.tile(unseen.astype(np.float32), (len(last_bytes), 1))
-        count[place], root[place] = n, shares.reshape(-1, len(samples))
-        keys = np.repeat(place.astype(np.int64), places) * CONTEXTS + context
-        order = np.argsort(keys)
-        keys, own = np.append(keys[order], -1), np.append(own[order], 0.0)
-
-        contexts, scores = _contexts(codes, last_bytes, size), np.empty(len(codes), dtype=np.float32)
-        for start in range(0, len(codes), AT_ONCE):
-            part = slice(start, start + AT_ONCE)
-            wanted = codes[part].astype(np.int64) * CONTEXTS + contexts[part]
-            at = np.searchsorted(keys[:-1], wanted)
-            chance = np.where(keys[at] == wanted, own[at], 0.0)
-            chance += np.einsum("st,ts->t", backing_off[:, contexts[part]], root[codes[part]]) / len(samples)
-            scores[part] = np.log10(chance)
-        starts = np.cumsum(size) - size
-        base = np.log10((count + 0.1) / (tokens + 0.1 * (last.words + 1)))
-        known = (count > 0).astype(np.int8)
-        return pa.table({
-            "doc_id": pa.array(row["doc_id"], pa.int64()), "held_out": [not learned for learned in row["learned"]], "n_tokens": pa.array(size, pa.int64()),
-            "n_known": np.add.reduceat(known[codes], starts, dtype=np.int64), "train_tokens": np.full(len(size), tokens),
-            "base_score": np.add.reduceat(base[codes], starts), "score": np.add.reduceat(scores, starts, dtype=np.float64)})
-
-    asked = blocks.select(F.col("block").alias("for_block"), F.posexplode("word").alias("place", "word")).join(
-        _packed(seats, samples), "word").drop("word")
-    schema = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return _gathered(asked).groupBy("for_block").cogroup(blocks.drop("word").groupBy("block")).applyInArrow(score, schema)
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
+
+    def __init__(self, blocks: DataFrame):
+        self.blocks, self.buckets = blocks, max(blocks.count(), 1)
+        buckets = self.buckets
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    block = Block(batch.slice(i, 1).to_pylist()[0])
+                    n = np.bincount(block.place, weights=block.learning)
+                    yield block.parcels(block.pairs, [n], buckets)
+
+        def pairs(_: np.ndarray, sums: list[np.ndarray]) -> tuple:
+            return sums, [(sums[0] == k).sum() for k in (1, 2)]
+
+        self.pairs = _answered(blocks.mapInArrow(count, _PARCEL), pairs, "pairs")
+        self.discount = _discount(*_totals(self.pairs, 2))
+        self.sweeps: list[tuple[int, DataFrame, Restaurants]] = []
+        for sweep in range(BURN_IN + SAMPLES + 1):
+            self._sweep(sweep)
+
+    def _with_replies(self, sweeps: list, work: Callable, schema: str) -> DataFrame:
+        """What ``work`` makes of each block, the counts of its pairs, and its seating after each of ``sweeps``."""
+        buckets, totals = self.buckets, {sweep: now for sweep, _, now in sweeps}
+
+        def on_block(rows: pa.Table, replies: pa.Table) -> pa.Table:
+            block = Block(rows.to_pylist()[0])
+            of = {sweep: replies.filter(pa.compute.equal(replies["sweep"], sweep)) for sweep in (-1, *totals)}
+            own, pairs = block.received(of[-1], block.pairs, buckets)
+            seatings = {sweep: Seating(now, *block.received(of[sweep], block.words, buckets)[1:]) for sweep, now in totals.items()}
+            return work(block, own, pairs, seatings)
+
+        tables = [(-1, self.pairs), *((sweep, replies) for sweep, replies, _ in sweeps)]
+        replies = reduce(DataFrame.unionByName, (t.select("block", "bucket", "numbers", F.lit(sweep).alias("sweep")) for sweep, t in tables))
+        return self.blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(on_block, schema)
+
+    def _sweep(self, sweep: int) -> None:
+        """Seat all customers; at first every pair has one table."""
+        buckets, before = self.buckets, self.sweeps[-1][2] if self.sweeps else None
+
+        def ask(block: Block, own: np.ndarray, pairs: np.ndarray, seatings: dict) -> pa.Table:
+            tables = own * (seatings[sweep - 1].seated(block, pairs, sweep) if seatings else np.minimum(pairs, 1))
+            sums = [np.bincount(of, weights=n, minlength=len(block.words)) for of, n in (
+                (block.codes, block.learning), (block.context, tables), (block.word, tables))]
+            return pa.Table.from_batches([block.parcels(block.words, sums, buckets)])
+
+        def root(keys: np.ndarray, sums: list[np.ndarray]) -> tuple:
+            count, _, customers = sums
+            tables = np.minimum(customers, 1) if before is None else seat(
+                customers, np.full(len(keys), before.opening()), before.root_discount, keys, sweep)
+            return [*sums, tables], [(count > 0).sum(), count.sum(), customers.sum(), tables.sum(), (customers == 1).sum(), (customers == 2).sum()]
+
+        replies = _answered(self._with_replies(self.sweeps[-1:], ask, _PARCEL), root, "seats")
+        *totals, once, twice = _totals(replies, 6)
+        self.sweeps.append((sweep, replies, Restaurants(self.discount, before.root_discount if before else _discount(once, twice), *totals)))
+        if len(self.sweeps) > SAMPLES + 1:
+            discard(self.sweeps.pop(0)[1])
+
+    def scores(self) -> DataFrame:
+        """The scores of every document, from the average of the samples' probabilities."""
+        def score(block: Block, own: np.ndarray, pairs: np.ndarray, seatings: dict) -> pa.Table:
+            chance = np.zeros(len(pairs))
+            for sweep in sorted(seatings)[1:]:
+                now, tables = seatings[sweep], seatings[sweep - 1].seated(block, pairs, sweep)
+                chance += (pairs - now.totals.discount * tables + now.from_above(block)) / (STRENGTH + now.count[block.context])
+            starts, totals = np.cumsum(block.sizes) - block.sizes, now.totals
+            base = np.log10((now.count + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
+            known = (now.count > 0).astype(np.int64)
+            return pa.table({
+                "doc_id": pa.array(block.doc_id, pa.int64()), "held_out": [not learned for learned in block.learned],
+                "n_tokens": block.sizes.astype(np.int64), "n_known": np.add.reduceat(known[block.codes], starts),
+                "train_tokens": np.full(len(starts), totals.tokens), "base_score": np.add.reduceat(base[block.codes], starts),
+                "score": np.add.reduceat(np.log10(chance / SAMPLES)[block.place], starts)})
+
+        return self._with_replies(self.sweeps, score, "doc_id long, held_out boolean, n_tokens long, n_known long, "
+                                  "train_tokens long, base_score double, score double")
+
+
+def score_documents(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """The model's log10 probability of every text, learned from the rows that aren't held out.
 
     Held out are ids whose crc32 is divisible by 10. A text is its words and one end. Beside ``score`` stand n_tokens,
@@ -325,8 +307,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     -score / n_tokens is the perplexity. NULL and empty texts are one end. With nothing to learn from all scores are 0.
     """
     learned = id_remainder("doc_id", 10) != 0
-    blocks = stored(_blocks(docs.select("doc_id", "text", learned.alias("learned"))), "blocks")
-    return _scored(blocks, *learn(_context_counts(blocks)))
+    return Model(stored(_blocks(docs.select("doc_id", "text", learned.alias("learned")), block_tokens), "blocks")).scores()
 
 
 def run_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
