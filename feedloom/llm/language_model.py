@@ -15,6 +15,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from feedloom.llm.text import id_remainder, words
 from feedloom.session import discard, stored
 
 #: Tokens of whole documents that one block holds; a longer document is a block of its own.
-BLOCK_TOKENS = 2_500_000
+BLOCK_TOKENS = 600_000
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 1, 2
 _ODD = 0x9E3779B97F4A7C15
@@ -79,8 +80,18 @@ def _blocks(docs: DataFrame, most: int) -> DataFrame:
     return docs.mapInPandas(encode, "block long, doc_id array<long>, learned array<boolean>, sizes array<int>, codes binary, words binary")
 
 
+@dataclass
+class Pairs:
+    """Distinct pairs of a word and the one before, as numbers of a block's words, and how often the corpus has them."""
+
+    context: np.ndarray
+    word: np.ndarray
+    keys: np.ndarray
+    count: np.ndarray | None = None
+
+
 class Block:
-    """The texts of one block, and its distinct pairs of a word and the one before."""
+    """The texts of one block, and its pairs."""
 
     def __init__(self, row: dict):
         self.number, self.doc_id, self.learned = row["block"], row["doc_id"], row["learned"]
@@ -88,28 +99,33 @@ class Block:
         self.learning = np.repeat(np.array(self.learned, dtype=bool), self.sizes)
         # Each text ends with the empty word, the last one too, so that a text's first word follows it.
         pairs, self.place = np.unique(np.roll(self.codes, 1).astype(np.int64) * len(self.words) + self.codes, return_inverse=True)
-        self.context, self.word = np.divmod(pairs, len(self.words))
-        self.pairs = self.words[self.context] * np.uint64(_ODD) + self.words[self.word]
-
-    def parcels(self, keys: np.ndarray, numbers: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-        """One parcel of keys and their numbers for each bucket."""
-        bucket, order = _dealt(keys, buckets)
-        starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        keys, numbers = keys[order], np.stack(numbers).astype(np.int64)[:, order]
-        parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
-        return pa.RecordBatch.from_pydict({
-            "block": np.full(len(parts), self.number), "bucket": bucket[order][starts], "keys": [_pack(keys[p]) for p in parts],
-            "numbers": [_pack(numbers[:, p]) for p in parts]})
+        context, word = np.divmod(pairs, len(self.words))
+        self.pairs = Pairs(context, word, _pair_keys(self.words, context, word))
 
-    @staticmethod
-    def received(replies: pa.Table, keys: np.ndarray, buckets: int) -> np.ndarray:
-        """The numbers of the replies, a column for each key."""
-        order, replies = _dealt(keys, buckets)[1], replies.sort_by("bucket")
-        sizes = np.bincount((keys % np.uint64(buckets)).astype(np.int64))
-        parts = [_unpack(numbers.as_py(), np.int64).reshape(-1, n) for numbers, n in zip(replies["numbers"], sizes[sizes > 0])]
-        numbers = np.empty((len(parts[0]), len(keys)), dtype=np.int64)
-        numbers[:, order] = np.concatenate(parts, axis=1)
-        return numbers
+
+def _pair_keys(words: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return words[context] * np.uint64(_ODD) + words[word]
+
+
+def _parcels(block: int, keys: np.ndarray, numbers: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """One parcel of keys and their numbers for each bucket."""
+    bucket, order = _dealt(keys, buckets)
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    keys, numbers = keys[order], np.stack(numbers).astype(np.int64)[:, order]
+    parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
+    return pa.RecordBatch.from_pydict({
+        "block": np.full(len(parts), block), "bucket": bucket[order][starts], "keys": [_pack(keys[p]) for p in parts],
+        "numbers": [_pack(numbers[:, p]) for p in parts]})
+
+
+def _received(replies: pa.Table, sweep: int, keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The numbers that a sweep's replies hold, a column for each key."""
+    bucket, order = _dealt(keys, buckets)
+    replies, sizes = replies.filter(pc.equal(replies["sweep"], sweep)).sort_by("bucket"), np.bincount(bucket)
+    parts = [_unpack(numbers.as_py(), np.int64).reshape(-1, n) for numbers, n in zip(replies["numbers"], sizes[sizes > 0])]
+    numbers = np.empty((len(parts[0]), len(keys)), dtype=np.int64)
+    numbers[:, order] = np.concatenate(parts, axis=1)
+    return numbers
 
 
 def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,14 +215,14 @@ class Seating:
     root_customers: np.ndarray
     root_tables: np.ndarray
 
-    def from_above(self, block: Block) -> np.ndarray:
+    def from_above(self, pairs: Pairs) -> np.ndarray:
         """By pair: the weight with which its context asks the shared restaurant for the word."""
-        return ((STRENGTH + self.totals.discount * self.tables)[block.context]
-                * self.totals.share(self.root_customers, self.root_tables)[block.word])
+        return ((STRENGTH + self.totals.discount * self.tables)[pairs.context]
+                * self.totals.share(self.root_customers, self.root_tables)[pairs.word])
 
-    def seated(self, block: Block, pairs: np.ndarray, sweep: int) -> np.ndarray:
+    def seated(self, pairs: Pairs, sweep: int) -> np.ndarray:
         """The next sweep's tables of every pair."""
-        return seat(pairs, self.from_above(block), self.totals.discount, block.pairs, sweep)
+        return seat(pairs.count, self.from_above(pairs), self.totals.discount, pairs.keys, sweep)
 
 
 def _discount(once: int, twice: int) -> float:
@@ -229,42 +245,55 @@ class Model:
             for batch in batches:
                 for i in range(batch.num_rows):
                     block = Block(batch.slice(i, 1).to_pylist()[0])
-                    n = np.bincount(block.place, weights=block.learning)
-                    yield block.parcels(block.pairs, [n], buckets)
+                    yield _parcels(block.number, block.pairs.keys, [np.bincount(block.place, weights=block.learning)], buckets)
 
         def pairs(_: np.ndarray, sums: list[np.ndarray]) -> tuple:
             return sums, [(sums[0] == k).sum() for k in (1, 2)]
 
         self.pairs = _answered(blocks.mapInArrow(count, _PARCEL), pairs, "pairs")
         self.discount = _discount(*_totals(self.pairs, 2))
+        self.repeated = stored(self._repeated(), "repeated-pairs")
         self.sweeps: list[tuple[int, DataFrame, Restaurants]] = []
         for sweep in range(BURN_IN + SAMPLES + 1):
             self._sweep(sweep)
 
-    def _with_replies(self, sweeps: list, work: Callable, schema: str) -> DataFrame:
-        """What ``work`` makes of each block, the counts of its pairs, and its seating after each of ``sweeps``."""
-        buckets, totals = self.buckets, {sweep: now for sweep, _, now in sweeps}
+    def _repeated(self) -> DataFrame:
+        """What the sweeps need of each block: the pairs met more than once, each in one block only.
+
+        A pair met once always has one table; ``sums`` has these by word, behind the word's count in the block.
+        """
+        buckets = self.buckets
 
-        def on_block(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        def choose(rows: pa.Table, replies: pa.Table) -> pa.Table:
             block = Block(rows.to_pylist()[0])
-            of = {sweep: replies.filter(pa.compute.equal(replies["sweep"], sweep)) for sweep in (-1, *totals)}
-            own, pairs = block.received(of[-1], block.pairs, buckets)
-            seatings = {sweep: Seating(now, *block.received(of[sweep], block.words, buckets)[1:]) for sweep, now in totals.items()}
-            return work(block, own, pairs, seatings)
+            own, n = _received(replies, -1, block.pairs.keys, buckets)
+            many, once = (own == 1) & (n > 1), (own == 1) & (n == 1)
+            sums = [np.bincount(part, minlength=len(block.words)) for part in (
+                block.codes[block.learning], block.pairs.context[once], block.pairs.word[once])]
+            return pa.table({"block": [block.number], "words": [_pack(block.words)], "sums": [_pack(np.stack(sums))], "count": [_pack(n[many])],
+                             "context": [_pack(block.pairs.context[many])], "word": [_pack(block.pairs.word[many])]})
 
-        tables = [(-1, self.pairs), *((sweep, replies) for sweep, replies, _ in sweeps)]
-        replies = reduce(DataFrame.unionByName, (t.select("block", "bucket", "numbers", F.lit(sweep).alias("sweep")) for sweep, t in tables))
-        return self.blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(on_block, schema)
+        return self._with_replies(self.blocks, [(-1, self.pairs)], choose, "block long, words binary, sums binary, count binary, context binary, word binary")
+
+    @staticmethod
+    def _with_replies(table: DataFrame, replies: list[tuple[int, DataFrame]], work: Callable, schema: str) -> DataFrame:
+        """What ``work`` makes of each block's row and the replies to it."""
+        sent = reduce(DataFrame.unionByName, (r.select("block", "bucket", "numbers", F.lit(sweep).alias("sweep")) for sweep, r in replies))
+        return table.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(work, schema)
 
     def _sweep(self, sweep: int) -> None:
         """Seat all customers; at first every pair has one table."""
         buckets, before = self.buckets, self.sweeps[-1][2] if self.sweeps else None
 
-        def ask(block: Block, own: np.ndarray, pairs: np.ndarray, seatings: dict) -> pa.Table:
-            tables = own * (seatings[sweep - 1].seated(block, pairs, sweep) if seatings else np.minimum(pairs, 1))
-            sums = [np.bincount(of, weights=n, minlength=len(block.words)) for of, n in (
-                (block.codes, block.learning), (block.context, tables), (block.word, tables))]
-            return pa.Table.from_batches([block.parcels(block.words, sums, buckets)])
+        def ask(rows: pa.Table, replies: pa.Table | None = None) -> pa.Table:
+            row = rows.to_pylist()[0]
+            words, context, word = _unpack(row["words"], np.uint64), *(_unpack(row[name], np.int64) for name in ("context", "word"))
+            pairs = Pairs(context, word, _pair_keys(words, context, word), _unpack(row["count"], np.int64))
+            tables = np.ones(len(word)) if replies is None else Seating(
+                before, *_received(replies, sweep - 1, words, buckets)[1:]).seated(pairs, sweep)
+            sums = _unpack(row["sums"], np.int64).reshape(3, -1)
+            sums[1:] += np.stack([np.bincount(of, weights=tables, minlength=len(words)) for of in (context, word)]).astype(np.int64)
+            return pa.Table.from_batches([_parcels(row["block"], words, list(sums), buckets)])
 
         def root(keys: np.ndarray, sums: list[np.ndarray]) -> tuple:
             count, _, customers = sums
@@ -272,7 +301,9 @@ class Model:
                 customers, np.full(len(keys), before.opening()), before.root_discount, keys, sweep)
             return [*sums, tables], [(count > 0).sum(), count.sum(), customers.sum(), tables.sum(), (customers == 1).sum(), (customers == 2).sum()]
 
-        replies = _answered(self._with_replies(self.sweeps[-1:], ask, _PARCEL), root, "seats")
+        asked = (self._with_replies(self.repeated, [self.sweeps[-1][:2]], ask, _PARCEL) if self.sweeps
+                 else self.repeated.groupBy("block").applyInArrow(lambda rows: ask(rows), _PARCEL))
+        replies = _answered(asked, root, "seats")
         *totals, once, twice = _totals(replies, 6)
         self.sweeps.append((sweep, replies, Restaurants(self.discount, before.root_discount if before else _discount(once, twice), *totals)))
         if len(self.sweeps) > SAMPLES + 1:
@@ -280,12 +311,20 @@ class Model:
 
     def scores(self) -> DataFrame:
         """The scores of every document, from the average of the samples' probabilities."""
-        def score(block: Block, own: np.ndarray, pairs: np.ndarray, seatings: dict) -> pa.Table:
-            chance = np.zeros(len(pairs))
-            for sweep in sorted(seatings)[1:]:
-                now, tables = seatings[sweep], seatings[sweep - 1].seated(block, pairs, sweep)
-                chance += (pairs - now.totals.discount * tables + now.from_above(block)) / (STRENGTH + now.count[block.context])
-            starts, totals = np.cumsum(block.sizes) - block.sizes, now.totals
+        discard(self.repeated)
+        buckets, sweeps = self.buckets, [(sweep, now) for sweep, _, now in self.sweeps]
+
+        def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
+            block = Block(rows.to_pylist()[0])
+            pairs, before = block.pairs, None
+            pairs.count, chance = _received(replies, -1, pairs.keys, buckets)[1], np.zeros(len(pairs.keys))
+            for sweep, totals in sweeps:
+                now = Seating(totals, *_received(replies, sweep, block.words, buckets)[1:])
+                if before:
+                    own = pairs.count - totals.discount * before.seated(pairs, sweep)
+                    chance += (own + now.from_above(pairs)) / (STRENGTH + now.count[pairs.context])
+                before = now
+            starts = np.cumsum(block.sizes) - block.sizes
             base = np.log10((now.count + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
             known = (now.count > 0).astype(np.int64)
             return pa.table({
@@ -294,8 +333,8 @@ class Model:
                 "train_tokens": np.full(len(starts), totals.tokens), "base_score": np.add.reduceat(base[block.codes], starts),
                 "score": np.add.reduceat(np.log10(chance / SAMPLES)[block.place], starts)})
 
-        return self._with_replies(self.sweeps, score, "doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                  "train_tokens long, base_score double, score double")
+        return self._with_replies(self.blocks, [(-1, self.pairs), *(s[:2] for s in self.sweeps)], score, (
+            "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
 def score_documents(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
