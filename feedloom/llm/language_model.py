@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +35,13 @@ _REPLY = "block long, bucket long, numbers binary, totals array<long>"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on: small numbers become runs of zeros, which compress."""
-    return np.frombuffer(values.tobytes(), np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Compressed numbers: all first bytes, then all second ones, and so on, since small numbers then give runs of zeros."""
+    return zstandard.compress(np.frombuffer(values.tobytes(), np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
 class _Vocabulary(dict):
@@ -306,7 +307,7 @@ class Model:
         replies = _answered(asked, root, "seats")
         *totals, once, twice = _totals(replies, 6)
         self.sweeps.append((sweep, replies, Restaurants(self.discount, before.root_discount if before else _discount(once, twice), *totals)))
-        if len(self.sweeps) > SAMPLES + 1:
+        if 0 < sweep <= BURN_IN:
             discard(self.sweeps.pop(0)[1])
 
     def scores(self) -> DataFrame:
