@@ -174,16 +174,18 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, keys: np.n
     ``discount`` for each of its tables. From the 64th on, as many as a thirty-second of those seated enter at once. Draws
     depend on the key and the sweep, so that every block that has a pair seats it alike.
     """
-    tables, seated = np.minimum(customers, 1), np.minimum(customers, 1)
-    waiting, step = np.flatnonzero(customers > 1), sweep << 32
-    while len(waiting):
-        inside, weight = seated[waiting], opening[waiting]
-        entering = np.minimum(np.maximum(inside // 32, 1), customers[waiting] - inside)
-        share = weight / (weight + inside - discount * tables[waiting])
-        tables[waiting] += (entering * share + _chance(keys[waiting], step)).astype(np.int64)
-        seated[waiting] += entering
-        waiting, step = waiting[seated[waiting] < customers[waiting]], step + 1
-    return tables
+    order = np.argsort(-customers, kind="stable")  # so that those still waiting are the first ones
+    waiting, opening, keys = customers[order], opening[order], keys[order]
+    tables, inside, step = np.minimum(waiting, 1), 1, sweep << 32
+    while more := int(np.searchsorted(-waiting, -inside)):
+        group = max(inside // 32, 1)
+        entering, weight = np.minimum(waiting[:more] - inside, group), opening[:more]
+        share = weight / (weight + inside - discount * tables[:more])
+        tables[:more] += (entering * share + _chance(keys[:more], step)).astype(np.int64)
+        inside, step = inside + group, step + 1
+    seated = np.empty_like(tables)
+    seated[order] = tables
+    return seated
 
 
 @dataclass
