@@ -58,8 +58,9 @@ def linked_parts(scanned: DataFrame, reach: int = REACH) -> DataFrame:
     """(row, linked): the weak spans of each row that stand beside the parts they need.
 
     A secret needs an identifier within ``reach`` code points, an identifier needs a secret, and an
-    endpoint needs both. Parts are joined by row and stretch of text, so only neighbours meet, however many
-    a long document holds; a weak candidate without its complement is dropped.
+    endpoint needs both. Parts are joined by row and by every stretch of text that they touch, so only neighbours
+    meet, however many a long document holds, and a long part meets those at both of its ends; a weak candidate
+    without its complement is dropped.
     """
     role = F.element_at(F.array(*(F.lit(ROLE[kind]) for kind in KINDS)), F.col("rank") + 1)
     weak = scanned.filter(F.size("weak") > 0)
@@ -68,7 +69,8 @@ def linked_parts(scanned: DataFrame, reach: int = REACH) -> DataFrame:
         F.floor((F.col("start") - reach) / reach), F.floor((F.col("end") + reach) / reach))))
     others = parts.filter(F.col("role") != "endpoint").select(
         F.col("row").alias("other_row"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
-        F.col("role").alias("other_role"), F.floor(F.col("start") / reach).alias("other_stretch"))
+        F.col("role").alias("other_role"),
+        F.explode(F.sequence(F.floor(F.col("start") / reach), F.floor(F.col("end") / reach))).alias("other_stretch"))
     near = ((F.col("row") == F.col("other_row")) & (F.col("stretch") == F.col("other_stretch"))
             & (F.col("role") != F.col("other_role"))
             & (F.col("other_start") <= F.col("end") + reach) & (F.col("other_end") >= F.col("start") - reach))
