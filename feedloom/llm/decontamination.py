@@ -9,7 +9,6 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,46 +16,26 @@ from feedloom.llm.text import words
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Bits in which the SimHash of a window may differ from that of an item.
-MAX_BITS = 15
 #: Items whose index goes to the tasks at once; a larger benchmark takes more passes.
 ITEMS_AT_ONCE = 50_000
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(1, SHINGLE + 1)], dtype=np.uint64)
 
 
-def _word_bits(word: bytes) -> np.ndarray:
-    """+1 and -1 by bit of the word's hash."""
-    return np.unpackbits(np.array([xxhash.xxh64_intdigest(word)], dtype="<u8").view(np.uint8)).astype(np.int32) * 2 - 1
-
-
 class Benchmark:
-    """Items by shingle and by fingerprint."""
+    """Items by their rarest shingles."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         tokens = [(item, words(text)) for item, text in items]
         self.items = [(item, found) for item, found in tokens if len(found) >= SHINGLE]
         self.ids = {word: i for i, word in enumerate(sorted({word for _, found in self.items for word in found}), 1)}
-        self.bits = np.array([np.zeros(64, dtype=np.int32), *map(_word_bits, self.ids)])
-        places = defaultdict(set)  # by shingle: where it stands in an item, and the item's size
-        self.weights = []
-        for _, found in self.items:
-            keys = self.keys(self.numbers(found)).tolist()
-            self.weights.append(Counter(keys))
-            for at, key in enumerate(keys):
-                places[key].add((at, len(found)))
-        self.places = dict(places)
-        self.shingles = np.array(sorted(self.places), dtype=np.uint64)
-        self.fingerprints = np.array([self.simhash(found, self.numbers(found)) for _, found in self.items], dtype=np.uint64)
-        self.tables = self._tables()
+        self.weights = [Counter(self.keys(self.numbers(found)).tolist()) for _, found in self.items]
+        self.shingles = np.array(sorted({key for weights in self.weights for key in weights}), dtype=np.uint64)
+        self.marks = self._marks()
 
     def numbers(self, tokens: list[bytes]) -> np.ndarray:
         """The word's number in the benchmark, or 0."""
         return np.fromiter(map(self.ids.get, tokens, repeat(0)), dtype=np.uint64, count=len(tokens))
 
-    def simhash(self, tokens: list[bytes], numbers: np.ndarray) -> np.uint64:
-        total = self.bits[numbers].sum(axis=0) + sum(_word_bits(tokens[i]) for i in np.flatnonzero(numbers == 0))
-        return np.packbits(total > 0).view(np.uint64)[0]
-
     @staticmethod
     def keys(numbers: np.ndarray) -> np.ndarray:
         """A number for each shingle; 0 if it has a word from outside the benchmark."""
@@ -68,54 +47,67 @@ class Benchmark:
             key += part * factor
         return np.where(inside, key, np.uint64(0))
 
-    def _tables(self) -> list[list[np.ndarray]]:
-        """For each byte of a fingerprint and each value: the items within one bit of it there.
-
-        Fifteen bits over eight bytes leave one byte with one differing bit at most, so the eight
-        tables together hold every item within ``MAX_BITS``.
-        """
-        blocks = self.fingerprints.view(np.uint8).reshape(-1, 8)
-        near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= 1
-        return [[np.flatnonzero(near[value][blocks[:, block]]) for value in range(256)] for block in range(8)]
-
-    def near(self, fingerprint: np.uint64) -> np.ndarray:
-        """Places of all items whose fingerprint differs in ``MAX_BITS`` bits or fewer."""
-        value = np.array([fingerprint]).view(np.uint8)
-        found = np.unique(np.concatenate([self.tables[block][value[block]] for block in range(8)]))
-        return found[np.bitwise_count(self.fingerprints[found] ^ fingerprint) <= MAX_BITS]
+    def _marks(self) -> dict[int, list[int]]:
+        """Places of items by shingle, each under so many of its rarest that without them too few are left to be similar."""
+        holders = Counter(key for weights in self.weights for key in weights)
+        marks = defaultdict(list)
+        for i, weights in enumerate(self.weights):
+            left = total = weights.total()
+            for key in sorted(weights, key=lambda key: (holders[key], key)):
+                if left / total < SIMILARITY:
+                    break
+                marks[key].append(i)
+                left -= weights[key]
+        return dict(marks)
 
     def matches(self, text: str | None) -> list[dict]:
         """The best window of the text for each item that it holds."""
         tokens = words(text)
         if len(tokens) < SHINGLE or not self.items:
             return []
-        numbers = self.numbers(tokens)
-        keys = self.keys(numbers)
+        keys = self.keys(self.numbers(tokens))
         held = np.flatnonzero(keys)
         place = np.searchsorted(self.shingles, keys[held])
         held = held[self.shingles[np.minimum(place, len(self.shingles) - 1)] == keys[held]]
-        windows = {(max(at - place, 0), size) for at in held.tolist() for place, size in self.places[int(keys[at])]}
-        best: dict[int, tuple] = {}
-        for start, size in sorted(windows):
-            window = tokens[start:start + size]
-            shingles = keys[start:start + len(window) - SHINGLE + 1].tolist()
-            weights = Counter(shingles)
-            for i in self.near(self.simhash(window, numbers[start:start + size])).tolist():
-                shared = sum(min(n, weights[key]) for key, n in self.weights[i].items())
-                similarity = shared / (len(shingles) + self.weights[i].total() - shared)
-                if similarity >= SIMILARITY and similarity > best.get(i, (0,))[0]:
-                    best[i] = similarity, start, len(window)
-        return [{"item_id": self.items[i][0], "similarity": s, "start_word": start, "n_words": size}
-                for i, (s, start, size) in sorted(best.items())]
+        places = defaultdict(list)
+        for at, key in zip(held.tolist(), keys[held].tolist()):
+            places[key].append(at)
+        found = []
+        for i in sorted({i for key in places for i in self.marks.get(key, ())}):
+            similarity, start = self._best_window(self.weights[i], places, len(keys))
+            if similarity >= SIMILARITY:
+                item, own = self.items[i]
+                found.append({"item_id": item, "similarity": similarity, "start_word": start, "n_words": min(len(own), len(tokens) - start)})
+        return found
+
+    @staticmethod
+    def _best_window(weights: Counter, places: dict[int, list[int]], size: int) -> tuple[float, int]:
+        """Similarity and start of the first most similar window among all of a text of ``size`` shingles.
+
+        A shingle counts in the windows that reach it, except where they hold as many of its kind before it as the item has.
+        """
+        total = weights.total()
+        if sum(min(n, len(places.get(key, ()))) for key, n in weights.items()) / total < SIMILARITY:
+            return 0.0, 0
+        change = np.zeros(size + 1, dtype=np.int64)
+        for key, n in weights.items():
+            at = places.get(key, ())
+            for j, end in enumerate(at):
+                change[max(end - total, at[j - n] if j >= n else -1, -1) + 1] += 1
+                change[end + 1] -= 1
+        shared = np.cumsum(change[:-1])
+        similarity = shared / (np.minimum(total, size - np.arange(size)) + total - shared)
+        start = int(similarity.argmax())
+        return float(similarity[start]), start
 
 
 def benchmark_passages(text: Column, benchmark: DataFrame, at_once: int = ITEMS_AT_ONCE) -> list[Column]:
     """Arrays of (item_id, similarity, start_word, n_words): the items that a text holds.
 
     A text holds an item if one of its windows of the item's size has a weighted similarity of 0.8 or
-    more in five-word shingles, each weighing as often as it occurs. Such a window shares a shingle with the item, so
-    windows are laid where one does; their SimHash finds the items within 15 bits in tables by byte, and
-    the exact similarity decides. Items of fewer than five words have no shingle and are never found.
+    more in five-word shingles, each weighing as often as it occurs. Such a window has at least one of the item's
+    rarest shingles, a fifth of them and one more. Only items that share one of these with the text are compared, and
+    those with every window; at the end of a text windows are shorter. Items of fewer than five words have no shingle and are never found.
 
     The index of ``at_once`` items goes to the tasks; there is one column, and so one more run over
     the texts, for each block of a larger benchmark.
