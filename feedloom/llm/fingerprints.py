@@ -16,6 +16,8 @@ from pyspark.sql.window import Window
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
 SECTION_END, SENTENCE_END = re.compile(r"\n[ \t\r]*\n"), re.compile(r"(?<=[.!?]) ")
+#: Least and most bytes of the pieces of a long sentence, except the last piece.
+SHORTEST, LONGEST = 64, 256
 
 
 class Paragraph(NamedTuple):
@@ -29,7 +31,10 @@ class Section(NamedTuple):
 
 
 class MerkleTree(NamedTuple):
-    """Sections end at blank lines, paragraphs at line feeds. A digest covers the digests below it, the root the whole text."""
+    """Sections end at blank lines, paragraphs at line feeds, and long sentences are in pieces.
+
+    A digest covers the digests below it, the root the whole text.
+    """
 
     root: str
     sections: list[Section]
@@ -38,7 +43,7 @@ class MerkleTree(NamedTuple):
         return [leaf for section in self.sections for paragraph in section.paragraphs for leaf in paragraph.sentences]
 
     def fingerprint(self) -> str:
-        """The root and, behind a colon, eight hex digits for each sentence. Equal only for equal texts."""
+        """The root and, behind a colon, eight hex digits for each sentence or piece. Equal only for equal texts."""
         return f"{self.root}:{np.array(self.leaves(), dtype='>u4').tobytes().hex()}"
 
 
@@ -49,12 +54,30 @@ def merkle_tree(text: str) -> MerkleTree:
     for section in SECTION_END.split(text):
         paragraphs = []
         for paragraph in section.split("\n"):
-            leaves = [xxh32_intdigest(sentence.encode("utf-8", "replace")) for sentence in SENTENCE_END.split(paragraph)]
+            leaves = [xxh32_intdigest(piece) for sentence in SENTENCE_END.split(paragraph) for piece in pieces(sentence.encode("utf-8", "replace"))]
             paragraphs.append(Paragraph(_digest(leaves), leaves))
         sections.append(Section(_digest([p.digest for p in paragraphs]), paragraphs))
     return MerkleTree(_sha256(text), sections)
 
 
+def pieces(sentence: bytes) -> list[bytes]:
+    """A sentence, cut further if it is long, so that an edit leaves most pieces of a text without sentences as they were.
+
+    A piece may end behind four bytes whose hash says so, in one of 32 places on average. Cuts thus depend on the
+    bytes around them and the cut before, not on how the sentence goes on.
+    """
+    if len(sentence) <= SHORTEST:
+        return [sentence]
+    fours = np.ndarray(len(sentence) - SHORTEST + 1, dtype="<u4", buffer=sentence, offset=SHORTEST - 4, strides=(1,))
+    cuts = [0]
+    for end in [*(np.flatnonzero(fours * np.uint32(0x9E3779B1) < 1 << 27) + SHORTEST).tolist(), len(sentence)]:
+        while end - cuts[-1] > LONGEST:
+            cuts.append(cuts[-1] + LONGEST)
+        if end - cuts[-1] >= SHORTEST:
+            cuts.append(end)
+    return [piece for a, b in zip(cuts, [*cuts[1:], None]) if (piece := sentence[a:b])]
+
+
 def _digest(parts: list[int]) -> int:
     return xxh64_intdigest(np.array(parts, dtype=np.uint64).tobytes())
 
@@ -64,7 +87,7 @@ def _sha256(text: str) -> str:
 
 
 def likeness(left: str, right: str) -> float:
-    """Share of distinct sentences that two fingerprints have in common: 0 for none, 1 for all."""
+    """Share of distinct sentences and pieces that two fingerprints have in common: 0 for none, 1 for all."""
     a, b = (set(np.frombuffer(bytes.fromhex(print_.partition(":")[2]), dtype=">u4").tolist()) for print_ in (left, right))
     return 2 * len(a & b) / (len(a) + len(b))
 
