@@ -17,6 +17,8 @@ from feedloom.session import stored
 SEGMENTS, SEGMENT_BITS = 1 << 10, 1 << 18
 #: Tasks that join the filters of all others; each holds a few segments.
 JOINS = 64
+#: Shares that the documents of one line are dealt to, as a single line may stand in most documents.
+SHARES = 32
 #: Places that a task gathers before it passes them on.
 AT_ONCE = 1 << 22
 
@@ -108,8 +110,9 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
 
     entries = stored(docs.select(F.struct("doc_id").alias("doc"), F.explode(suspects("text")).alias("key")), "suspected-lines")
     counted = entries.groupBy("key").agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("keeper"))
-    repeated = counted.filter(F.col("docs") >= min_docs).select("key", "keeper")
-    lost = entries.join(repeated, "key").filter(F.col("doc") != F.col("keeper"))
+    repeated = counted.filter(F.col("docs") >= min_docs).select("key", "keeper", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    dealt = entries.withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(SHARES)).cast("int"))
+    lost = dealt.join(repeated, ["key", "share"]).filter(F.col("doc") != F.col("keeper"))
     return lost.groupBy("doc").agg(F.collect_set("key").alias("keys")).select(F.col("doc.doc_id").alias("doc_id"), "keys")
 
 
