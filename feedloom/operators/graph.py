@@ -18,12 +18,13 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     pass is stored in the shared work folder, so a lost executor replays one pass at most.
     """
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("group")
-    links = stored(edges.filter(F.col("a") != F.col("b")).select(*ends).distinct(), "links")
-    before = None
+    given = stored(edges.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).select(*ends).distinct(), "links")
+    links, alone, before = given.filter(F.col("node") != F.col("group")), given.filter(F.col("node") == F.col("group")), None
     while (now := _signature(links)) != before:
         links, before = stored(_hang_smaller(_hang_larger(links)), "links"), now
-    centres = links.select(F.col("group").alias("node"), "group").distinct()
-    return links.unionByName(centres)
+    centres = links.select(F.col("group").alias("node"), "group")
+    # A node that links only to itself is its own group; one that has other links is in ``links`` with its least group.
+    return links.unionByName(centres).unionByName(alone).groupBy("node").agg(F.min("group").alias("group"))
 
 
 def _hang_larger(links: DataFrame) -> DataFrame:

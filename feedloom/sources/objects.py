@@ -1,9 +1,13 @@
-"""Headerless CSV objects announced by object-created notifications.
+"""Headerless CSV objects announced by object-created notifications, loaded into one lasting table.
 
 A notification carries the object's bucket, key and body. Objects are loaded all or nothing: a body
 with any record that does not parse (wrong field count, non-numeric id or amount) loads no rows and
-goes to the quarantine with a reason. Loading is idempotent: objects whose key is already in the
-target table or the quarantine are skipped, so a rerun or a replayed batch adds nothing.
+is kept in the ledger with a reason.
+
+The table is a folder to which every load adds a run, ``run=<run id>``. One write stores both the records
+of the run's objects and the ledger, one row for each object, so neither can exist without the other. Only
+runs whose write committed are read; one that was stopped leaves a folder that nobody reads, and the next
+load takes up its objects again. Objects in the ledger are never loaded twice. One load at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -17,85 +21,131 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+
 from feedloom.operators.partitioning import spread
+from feedloom.session import discard, stored
+from feedloom.sources.publish import complete_folders, new_run_id
 
 OBJECT_KEYS = ["bucket", "object_key"]
 RECORD_COLUMNS = ["bucket", "object_key", "id", "name", "amount"]
+RECORDS = "bucket string, object_key string, id bigint, name string, amount double"
+#: day: that of the first notification; records: how many were loaded; reason: why the object was rejected, else NULL.
+LEDGER = "bucket string, object_key string, day date, records bigint, reason string"
+
+_INTEGER = re.compile(r"([+-]?)0*([0-9]{1,19})")
+_NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
-_INTEGER = re.compile(r"^[+-]?\d+$")
-_NUMBER = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-_INT64 = (-(2 ** 63), 2 ** 63 - 1)
+_PARSED = pa.schema([("bucket", pa.string()), ("object_key", pa.string()), ("day", pa.date32()), ("id", pa.int64()), ("name", pa.string()),
+                     ("amount", pa.float64()), ("records", pa.int64()), ("reason", pa.string()), ("part", pa.string())])
+_PARSED_SQL = ("bucket string, object_key string, day date, id bigint, name string, amount double, records bigint, "
+               "reason string, part string")
 
-_PARSED = StructType([StructField(c, StringType()) for c in ["bucket", "object_key", "id", "name", "amount", "reason"]])
 
+def _id(text: str) -> int | None:
+    """A 64-bit integer in ASCII digits, or None."""
+    match = _INTEGER.fullmatch(text)
+    value = int(match[1] + match[2]) if match else None
+    return value if value is not None and -(2 ** 63) <= value < 2 ** 63 else None
 
-def _records(body: str) -> tuple[list[tuple[str, str, str | None]], str | None]:
+
+def _records(body: str) -> tuple[list[tuple[int, str, float | None]], str | None]:
     """(records, None) for a clean body, or ([], reason)."""
     out = []
     csv.field_size_limit(sys.maxsize)
     try:
-        rows = list(csv.reader(io.StringIO(body, newline=""), strict=True))
+        for n, row in enumerate(csv.reader(io.StringIO(body, newline=""), strict=True), start=1):
+            if not row:
+                continue
+            if len(row) != 3:
+                return [], f"record {n}: {len(row)} fields, expected 3"
+            number, name, amount = _id(row[0]), row[1], row[2]
+            if number is None:
+                return [], f"record {n}: id {row[0][:100]!r} is not a 64-bit integer"
+            if amount != "" and not _NUMBER.fullmatch(amount):
+                return [], f"record {n}: amount {amount[:100]!r} is not a number"
+            out.append((number, name, float(amount) if amount != "" else None))
     except csv.Error as exc:
         return [], f"not CSV: {exc}"
-    for n, row in enumerate(rows, start=1):
-        if not row:
-            continue
-        if len(row) != 3:
-            return [], f"record {n}: {len(row)} fields, expected 3"
-        rid, name, amount = row
-        if not _INTEGER.fullmatch(rid) or not (_INT64[0] <= int(rid) <= _INT64[1]):
-            return [], f"record {n}: id {rid!r} is not a 64-bit integer"
-        if amount != "" and not _NUMBER.fullmatch(amount):
-            return [], f"record {n}: amount {amount!r} is not a number"
-        out.append((rid, name, amount if amount != "" else None))
     return out, None
 
 
 def _parse_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each record (part ``records``) and one for each object (part ``objects``)."""
     for batch in batches:
-        cols: dict[str, list] = {c: [] for c in _PARSED.names}
-        for bucket, key, body in zip(batch.column("bucket").to_pylist(), batch.column("object_key").to_pylist(),
-                                     batch.column("body").to_pylist()):
+        rows = []
+        for bucket, key, day, body in zip(*(batch.column(c).to_pylist() for c in (*OBJECT_KEYS, "day", "body"))):
             records, reason = _records(body or "")
-            rows = [(r[0], r[1], r[2], None) for r in records] if reason is None else [(None, None, None, reason)]
-            for rid, name, amount, why in rows:
-                for c, v in zip(_PARSED.names, (bucket, key, rid, name, amount, why)):
-                    cols[c].append(v)
-        yield pa.RecordBatch.from_arrays([pa.array(cols[c], pa.string()) for c in _PARSED.names],
-                                         names=_PARSED.names)
+            rows += [(bucket, key, day, *record, None, None, "records") for record in records]
+            rows.append((bucket, key, day, None, None, None, len(records), reason, "objects"))
+        columns = zip(*rows) if rows else [[]] * len(_PARSED)
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, _PARSED)], schema=_PARSED)
 
 
-def parse_objects(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, rejected) of distinct objects: records typed, rejected as (bucket, object_key, reason)."""
-    parsed = spread(objects.select(*OBJECT_KEYS, "body")).mapInArrow(_parse_objects, _PARSED)
-    good = parsed.filter(F.col("reason").isNull()).select(
-        *OBJECT_KEYS, F.col("id").cast("bigint").alias("id"), "name", F.col("amount").cast("double").alias("amount"))
-    bad = parsed.filter(F.col("reason").isNotNull()).select(*OBJECT_KEYS, "reason")
-    return good, bad
+def _read(spark: SparkSession, table: str, part: str, schema: str) -> DataFrame:
+    root = table.rstrip("/")
+    runs = [f"{root}/{run}" for run in complete_folders(spark, root)]
+    if not runs:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, part string").option("basePath", root).parquet(*runs)
+    return rows.filter(F.col("part") == part).drop("part", "run")
 
 
-def _existing_keys(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*OBJECT_KEYS)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def read_records(spark: SparkSession, table: str) -> DataFrame:
+    """All records of the table."""
+    return _read(spark, table, "records", RECORDS)
+
+
+def read_ledger(spark: SparkSession, table: str) -> DataFrame:
+    """One row for each object that any run has loaded or rejected."""
+    return _read(spark, table, "objects", LEDGER)
+
+
+def rejected_objects(spark: SparkSession, table: str) -> DataFrame:
+    """Bucket, key and reason of the objects that loaded nothing."""
+    return read_ledger(spark, table).filter(F.col("reason").isNotNull()).select(*OBJECT_KEYS, "reason")
+
+
+def _new_objects(announcements: DataFrame, table: str) -> DataFrame:
+    """Key and first day of the announced objects that the ledger doesn't have."""
+    first = announcements.groupBy(*OBJECT_KEYS).agg(F.min(F.to_date("event_time")).alias("day"))
+    return first.join(read_ledger(announcements.sparkSession, table).select(*OBJECT_KEYS), OBJECT_KEYS, "left_anti")
+
+
+def _append(announcements: DataFrame, new: DataFrame, table: str) -> None:
+    """Load the objects of ``new``, whose bodies are in ``announcements``, as one run."""
+    bodies = announcements.select(*OBJECT_KEYS, "body").join(new, OBJECT_KEYS).dropDuplicates(OBJECT_KEYS)
+    parsed = spread(bodies).mapInArrow(_parse_objects, _PARSED_SQL)
+    parsed.write.partitionBy("part").mode("errorifexists").parquet(f"{table.rstrip('/')}/run={new_run_id()}")
+
+
+def load_objects(announcements: DataFrame, table: str) -> None:
+    """Load every announced object that the table doesn't have yet, in one run.
+
+    Repeated announcements are one object. Without a new object nothing is written.
+    """
+    new = stored(_new_objects(announcements, table), "new-objects")
+    if not new.isEmpty():
+        _append(announcements, new, table)
+    discard(new)
 
 
-def load_objects(announcements: DataFrame, target: str, quarantine: str) -> None:
-    """Append the records of every new announced object to ``target``, rejects to ``quarantine``.
+def load_objects_by_day(announcements: DataFrame, table: str) -> None:
+    """Load new objects in one run for each day on which any was first announced, oldest first.
 
-    Repeated announcements collapse to one object per (bucket, object_key); objects already loaded
-    or quarantined are skipped. Each of the two appends is one Spark job that commits as a whole.
+    A job that was stopped goes on with the first day that isn't loaded.
     """
-    spark = announcements.sparkSession
-    objects = announcements.dropDuplicates(OBJECT_KEYS)
-    for path in (target, quarantine):
-        seen = _existing_keys(spark, path)
-        if seen is not None:
-            objects = objects.join(seen.distinct(), OBJECT_KEYS, "left_anti")
-    good, bad = parse_objects(objects)
-    good.write.mode("append").parquet(target)
-    bad.write.mode("append").parquet(quarantine)
+    new = stored(_new_objects(announcements, table), "new-objects")
+    for (day,) in new.select("day").filter("day is not null").distinct().orderBy("day").collect():
+        of_day = (F.col("event_time") >= F.lit(day)) & (F.col("event_time") < F.date_add(F.lit(day), 1))
+        _append(announcements.filter(of_day), new.filter(F.col("day") == F.lit(day)), table)
+    discard(new)
+
+
+def daily_report(announcements: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per day with a notification: its notifications, and the new objects, rejected objects and records that it brought."""
+    days = (announcements.groupBy(F.to_date("event_time").alias("day")).agg(F.count_distinct("event_id").alias("notifications"))
+            .filter("day is not null"))
+    loaded = ledger.groupBy("day").agg(F.count_if(F.col("reason").isNull()).alias("new_objects"),
+                                       F.count_if(F.col("reason").isNotNull()).alias("rejected_objects"),
+                                       F.sum("records").alias("rows_added"))
+    return days.join(loaded, "day", "left").na.fill(0, ["new_objects", "rejected_objects", "rows_added"])

@@ -80,7 +80,20 @@ def finish_run(spark: SparkSession, root: str, run_id: str) -> None:
 
 def complete_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders below ``path`` whose Spark write committed, in order."""
-    return [name for name in _folders(spark, path) if is_complete(spark, f"{path.rstrip('/')}/{name}")]
+    fs, pattern = _fs(spark, f"{path.rstrip('/')}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in fs.globStatus(pattern) or ())
+
+
+def job_folder(spark: SparkSession, tables_dir: str, table: str, job: str) -> str:
+    """Where a job keeps what it has loaded from a raw table, found again by every later run on the same source.
+
+    New files may be added to the source at any time. A source whose oldest file was replaced is another one, and
+    loading starts anew.
+    """
+    fs, pattern = _fs(spark, f"{tables_dir.rstrip('/')}/{table}*.parquet")
+    found = [f for top in fs.globStatus(pattern) or () for f in ([top] if top.isFile() else fs.listStatus(top.getPath())) if f.isFile()]
+    oldest = min((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in found)
+    return f"{published_root(spark, tables_dir)}/{job}-{hashlib.sha256(repr(oldest).encode()).hexdigest()[:16]}"
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -10,17 +10,16 @@ a failure between writing and committing the checkpoint does not add rows twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators.xmltree import parse_documents, well_formed
 from feedloom.plans.general_info import auditors
-from feedloom.session import work_dir
 from feedloom.sources import landing as L
-from feedloom.sources.publish import is_complete
-from feedloom.sources.objects import load_objects
+from feedloom.sources.objects import daily_report, load_objects, load_objects_by_day, read_ledger, read_records
+from feedloom.sources.publish import is_complete, job_folder
+from feedloom.sources.tables import read_table
 
 BATCH_COLUMN = "batch_id"
 
@@ -62,13 +61,13 @@ def transform_on_arrival(stream: DataFrame, transform: Callable[[DataFrame, int]
     run_until_caught_up(stream, handle, checkpoint)
 
 
-def ingest_on_arrival(stream: DataFrame, target: str, quarantine: str, checkpoint: str) -> None:
-    """Append the CSV body of each newly announced object to ``target`` exactly once.
+def ingest_on_arrival(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Append the CSV body of each newly announced object to an object table exactly once.
 
     Event time plays no part: a late notification is loaded like any other, and a repeated one is
-    skipped because its object is already in the target or the quarantine.
+    skipped because its object is already in the table's ledger.
     """
-    run_until_caught_up(stream, lambda batch, _id: load_objects(batch, target, quarantine), checkpoint)
+    run_until_caught_up(stream, lambda batch, _id: load_objects(batch, table), checkpoint)
 
 
 def shred_auditors_on_arrival(stream: DataFrame, target: str, checkpoint: str) -> None:
@@ -88,32 +87,37 @@ def load_deliveries_on_arrival(stream: DataFrame, raw_table: str, quarantine: st
     run_until_caught_up(stream, handle, checkpoint)
 
 
-def _stream_folder(spark: SparkSession, job: str) -> str:
-    return f"{work_dir(spark)}/{job}-{uuid.uuid4().hex}"
-
-
 def run_ingest_arrivals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _stream_folder(spark, "arrivals-stream")
-    ingest_on_arrival(stream_table(spark, tables_dir, "arrivals"), f"{out}/records", f"{out}/quarantine",
-                      f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/records")
+    """Load objects as they are announced; a later call loads only what has arrived since."""
+    out = job_folder(spark, tables_dir, "arrivals", "arrivals-stream")
+    ingest_on_arrival(stream_table(spark, tables_dir, "arrivals"), f"{out}/objects", f"{out}/checkpoint")
+    return read_records(spark, f"{out}/objects")
 
 
 def run_load_headerless_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _stream_folder(spark, "arrivals-batch")
-    arrivals = spark.read.parquet(f"{tables_dir.rstrip('/')}/arrivals.parquet")
-    load_objects(arrivals, f"{out}/records", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/records")
+    """Load all announced objects; a later call loads only new ones."""
+    table = job_folder(spark, tables_dir, "arrivals", "arrivals-batch")
+    load_objects(read_table(spark, tables_dir, "arrivals"), table)
+    return read_records(spark, table)
+
+
+def run_ingest_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load announced objects in one run for each day into one table, and report what each day brought."""
+    table, arrivals = job_folder(spark, tables_dir, "arrivals", "arrivals-by-day"), read_table(spark, tables_dir, "arrivals")
+    load_objects_by_day(arrivals, table)
+    return daily_report(arrivals, read_ledger(spark, table))
 
 
 def run_shred_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _stream_folder(spark, "auditors-stream")
+    """Shred company documents into auditor rows as they arrive; a later call shreds only new ones."""
+    out = job_folder(spark, tables_dir, "company_docs", "auditors-stream")
     shred_auditors_on_arrival(stream_table(spark, tables_dir, "company_docs"), f"{out}/auditors", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/auditors").drop(BATCH_COLUMN)
 
 
 def run_stream_xml_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _stream_folder(spark, "deliveries-stream")
+    """Load the documents of ZIP deliveries as they arrive; a later call unpacks only new archives."""
+    out = job_folder(spark, tables_dir, "landing_files", "deliveries-stream")
     load_deliveries_on_arrival(stream_table(spark, tables_dir, "landing_files"), f"{out}/raw_documents",
                                f"{out}/quarantine", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/raw_documents").drop(BATCH_COLUMN)
