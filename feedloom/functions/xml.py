@@ -120,6 +120,8 @@ def keyed_texts(tree: Column, at: Column, tag: str, key: str = "Type", convert=N
     return F.transform(descendants(tree, at, tag), pair)
 
 
-def greatest_of_type(pairs: Column, key_value: str) -> Column:
-    """Greatest value among (t, v) pairs whose key is ``key_value``; NULL if none."""
-    return F.array_max(F.transform(F.filter(pairs, lambda p: p["t"] == F.lit(key_value)), lambda p: p["v"]))
+def greatest_of_type(pairs: Column, key_value: str, convert=None) -> Column:
+    """Greatest value (optionally converted) among (t, v) pairs whose key is ``key_value``; NULL if none."""
+    def v(p: Column) -> Column:
+        return p["v"] if convert is None else convert(p["v"])
+    return F.array_max(F.transform(F.filter(pairs, lambda p: p["t"] == F.lit(key_value)), v))

@@ -10,11 +10,12 @@ attributes are read from the exploded node itself. There is no shuffle in a shre
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions import casts as C
 from feedloom.functions import xml as X
 
 
@@ -64,9 +65,19 @@ def field_column(f: Field) -> Column:
         c = X.own_value(F.col(f.level), f.path)
     else:
         c = X.value(tree(), at, f.path)
-    if f.cast is not None:
-        c = f.cast(c)
-    return c.alias(f.name)
+    return C.convert(c, C.cast_of(f.name, f.cast)).alias(f.name)
+
+
+_TEXT = "_text_"
+
+
+def _typed_texts(fields: Sequence[Field]) -> tuple[list[Field], list[Column]]:
+    """In a tolerant build, a field with the text of every typed field, and the columns that carry those that don't cast."""
+    casts = {f: C.cast_of(f.name, f.cast) for f in fields if f.expr is None} if C.is_tolerant() else {}
+    texts = [replace(f, name=_TEXT + f.name, cast=None) for f, cast in casts.items() if C.is_typed(cast)]
+    pairs = [(F.array(F.struct(F.lit(f.name).alias("column_name"), F.col(_TEXT + f.name).alias("value"))), cast)
+             for f, cast in casts.items() if C.is_typed(cast)]
+    return texts, [F.col(C.SOURCE), C.misfits(pairs).alias(C.REJECTED)] if texts else []
 
 
 def shred(docs: DataFrame, steps: Sequence[Step], fields: Sequence[Field],
@@ -74,9 +85,14 @@ def shred(docs: DataFrame, steps: Sequence[Step], fields: Sequence[Field],
     """Rows of ``docs`` (with a ``tree`` column) expanded along ``steps`` with ``fields`` as columns.
 
     ``keep`` names input columns to carry through; ``tail`` adds trailing columns that do not read
-    the tree (such as the insert time).
+    the tree (such as the insert time). In a tolerant build (``casts.tolerant``) rows also carry the
+    values that don't cast; ``docs`` needs its source_file then.
     """
     names = [f.name for f in fields]
+    wanted, (texts, carry) = list(keep), _typed_texts(fields)
+    if texts:
+        fields, tail = [*fields, *texts], [*tail, *carry]
+        docs, keep = docs.withColumn(C.SOURCE, F.col("source_file")), [*keep, C.SOURCE]
     done: list[str] = []
     levels: list[str] = []
     df = docs.select(*keep, tree())
@@ -99,4 +115,4 @@ def shred(docs: DataFrame, steps: Sequence[Step], fields: Sequence[Field],
     last = [field_column(f) for f in fields if f.level == previous]
     # The tree is not carried past the last level when its columns read only the element itself.
     df = df.select(*keep, *done, *last)
-    return df.select(*keep, *names, *tail)
+    return df.select(*wanted, *names, *tail)

@@ -122,6 +122,7 @@ def company_contacts(docs: DataFrame) -> DataFrame:
         format_address([C.blank_null(F.col(f"StreetAddressLine{n}")) for n in (1, 2, 3)],
                        F.col("City"), F.col("StateOrRegion"), F.col("PostalCode"),
                        F.col("_CountryText"), F.col("_CodeText")).alias("AddressText"),
+        *C.carried(joined),
     )
 
 

@@ -112,13 +112,12 @@ def committees(docs: DataFrame, at=None) -> DataFrame:
     ], tail=_stamp(at))
 
 
-def compensation_pairs(block_tag: str):
-    """(code, amount) pairs of every //block//Compensation below a compensation period."""
+def compensation_pairs(block_tag: str, convert: C.Cast | None = C.to_decimal):
+    """(code, amount) pairs of every //block//Compensation below a compensation period; amounts stay text without ``convert``."""
     def pairs(period: Column) -> Column:
         tree = F.col("tree")
         blocks = X.descendants(tree, period, block_tag)
-        return F.flatten(F.transform(blocks, lambda b: X.keyed_texts(tree, b["i"], "Compensation", "COA",
-                                                                      C.to_decimal)))
+        return F.flatten(F.transform(blocks, lambda b: X.keyed_texts(tree, b["i"], "Compensation", "COA", convert)))
     return pairs
 
 
@@ -136,9 +135,9 @@ def compensation(docs: DataFrame, block_tag: str, at=None) -> DataFrame:
         Field("CompensationSubmissionMonth", "cp", "Submission/@Month"),
         Field("CompensationSubmissionDay", "cp", "Submission/@Day"),
         Field("CompensationCurrency", "cp", "CompensationCurrency"),
-        Field("_pairs", "cp", expr=compensation_pairs(block_tag)),
+        Field("_pairs", "cp", expr=compensation_pairs(block_tag, None)),
     ]).filter(F.size("_pairs") > 0)
-    return merge_keyed_pairs(periods, "_pairs", {code: code for code in COMPENSATION_CODES}, _stamp(at))
+    return merge_keyed_pairs(periods, "_pairs", {code: code for code in COMPENSATION_CODES}, _stamp(at), C.to_decimal)
 
 
 def std_compensation(docs: DataFrame, at=None) -> DataFrame:

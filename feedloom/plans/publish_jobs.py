@@ -12,11 +12,12 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.casts import insert_time
+from feedloom.functions import casts as C
 from feedloom.operators.xmltree import malformed, parse_documents, well_formed
 from feedloom.plans import financials as FIN
 from feedloom.plans import relationships as REL
@@ -24,7 +25,7 @@ from feedloom.plans.general_info import GENERAL_INFO_TABLES
 from feedloom.plans.officers import OFFICER_TABLES
 from feedloom.session import work_dir
 from feedloom.sources import landing as L
-from feedloom.sources.publish import current_versions, finish_run, new_run_id, published_root, remove_run_folder, write_version
+from feedloom.sources.publish import current_versions, finish_run, new_run_id, published_root, read_published, remove_run_folder, write_version
 from feedloom.sources.tables import read_table
 
 RESULT_SCHEMA = "table_name string, row_count bigint"
@@ -55,7 +56,7 @@ class Run:
 
     def write(self, name: str, table: DataFrame) -> tuple[str, int]:
         """Write the new version of a table, its load time being that of the run."""
-        stamps = {column: insert_time(self.at) for column in table.columns if column.lower() == "datawarehouseinserttime"}
+        stamps = {column: C.insert_time(self.at) for column in table.columns if column.lower() == "datawarehouseinserttime"}
         return name, write_version(table.withColumns(stamps) if stamps else table, self.root, name, self.id)
 
     def write_all(self, docs: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]]) -> list[tuple[str, int]]:
@@ -97,6 +98,43 @@ def run_publish_officers_directors(spark: SparkSession, tables_dir: str) -> Data
                           published_root(spark, tables_dir), "quarantine_officer_docs")
 
 
+REJECTED_VALUES = "rejected_values"
+#: Columns typed only when values that don't cast are set aside.
+FURTHER_CASTS = {"gi_companies": {"IncorporationDate": C.to_date}}
+
+
+def publish_past_bad_values(spark: SparkSession, feeds: dict[str, tuple[DataFrame, dict]], root: str,
+                            casts: dict[str, dict[str, C.Cast]] | None = None, at: dt.datetime | None = None) -> DataFrame:
+    """Publish the tables of ``feeds`` (feed -> raw rows, tables) with NULL where a date or number doesn't cast.
+
+    Each such value behind a published row becomes a row of the table ``rejected_values``, which is returned: table_name,
+    column_name, source_file and value. ``casts`` types further columns, by table. Malformed documents go to ``quarantine_<feed>``.
+    """
+    casts = FURTHER_CASTS if casts is None else casts
+    with publishing(spark, root, at) as run:
+        for feed, (raw, tables) in feeds.items():
+            parsed = run.parse(raw, feed)
+
+            def publish(name: str, build: Callable[[DataFrame], DataFrame]) -> None:
+                with C.tolerant(casts.get(name)) as rejected:
+                    table = C.set_aside(build(well_formed(parsed)))
+                run.write(name, table)
+                values = reduce(DataFrame.unionByName, rejected).select(F.lit(name).alias("table_name"), "column_name", "source_file", "value")
+                values.distinct().write.parquet(f"{run.folder}/rejected/{name}")
+
+            _run_all([lambda name=name, build=build: publish(name, build) for name, build in tables.items()])
+            run.write(f"quarantine_{feed}", _rejected(parsed))
+        run.write(REJECTED_VALUES, spark.read.parquet(f"{run.folder}/rejected/*"))
+    return read_published(spark, root, REJECTED_VALUES)
+
+
+def run_publish_past_bad_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all company and officer tables, and report the values that had to be left out."""
+    feeds = {"company_docs": GENERAL_INFO_TABLES, "officer_docs": OFFICER_TABLES}
+    return publish_past_bad_values(spark, {feed: (read_table(spark, tables_dir, feed), tables) for feed, tables in feeds.items()},
+                                   f"{published_root(spark, tables_dir)}/past_bad_values")
+
+
 def _digested(raw: DataFrame) -> DataFrame:
     return raw.withColumn("doc_key", F.sha2(F.col("xml"), 256))
 
