@@ -58,13 +58,7 @@ def level_index(level: str | None) -> Column:
 
 
 def field_column(f: Field) -> Column:
-    at = level_index(f.level)
-    if f.expr is not None:
-        c = f.expr(at)
-    elif f.level is not None and X.is_own_path(f.path):
-        c = X.own_value(F.col(f.level), f.path)
-    else:
-        c = X.value(tree(), at, f.path)
+    c = F.expr(X.value_sql(f.level, f.path)) if f.expr is None else f.expr(level_index(f.level))
     return C.convert(c, C.cast_of(f.name, f.cast)).alias(f.name)
 
 
@@ -80,6 +74,13 @@ def _typed_texts(fields: Sequence[Field]) -> tuple[list[Field], list[Column]]:
     return texts, [F.col(C.SOURCE), C.misfits(pairs).alias(C.REJECTED)] if texts else []
 
 
+def _noted(docs: DataFrame, fields: Sequence[Field], keep: Sequence[str], tail: Sequence[Column]) -> DataFrame:
+    """The columns of a shred whose reads are noted, not computed: NULL wherever a path would be looked up."""
+    missing = F.lit(None).cast("string")
+    return docs.select(*keep, *(missing.alias(f.name) if f.expr is None and X.note_path(f.path) else f.expr(X.root()).alias(f.name)
+                                for f in fields), *tail)
+
+
 def shred(docs: DataFrame, steps: Sequence[Step], fields: Sequence[Field],
           keep: Sequence[str] = (), tail: Sequence[Column] = ()) -> DataFrame:
     """Rows of ``docs`` (with a ``tree`` column) expanded along ``steps`` with ``fields`` as columns.
@@ -89,6 +90,8 @@ def shred(docs: DataFrame, steps: Sequence[Step], fields: Sequence[Field],
     values that don't cast; ``docs`` needs its source_file then.
     """
     names = [f.name for f in fields]
+    if X.note_path("/".join(step.tag for step in steps)):
+        return _noted(docs, fields, keep, tail)
     wanted, (texts, carry) = list(keep), _typed_texts(fields)
     if texts:
         fields, tail = [*fields, *texts], [*tail, *carry]

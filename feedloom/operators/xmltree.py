@@ -15,13 +15,16 @@ A document that is not well-formed XML gets a NULL tree and its parser message i
 from __future__ import annotations
 
 from xml.parsers import expat
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, MapType, StringType, StructField, StructType)
+
+from feedloom.functions.xml import Reads, noting_reads
 from feedloom.operators.partitioning import spread
+from feedloom.session import stored
 
 NODE_TYPE = StructType([
     StructField("i", IntegerType()),
@@ -59,22 +62,32 @@ class _Columns:
         self.tree_offsets, self.valid = [0], []
 
 
-def _parse_one(xml_text: str, out: _Columns) -> None:
+def _parse_one(xml_text: str, out: _Columns, only: Reads | None = None) -> None:
     """Parse one document with expat straight into ``out``; raises ``ExpatError`` if malformed.
 
-    Nothing is appended to ``out`` unless the whole document parses.
+    Nothing is appended to ``out`` unless the whole document parses. With ``only``, elements and attributes of other
+    names are left out; depths and texts stay those of the whole document, and the root is always kept.
     """
     i, p, e, d, tags, texts = [], [], [], [], [], []
     attrs: list[dict] = []
     kids: list[dict] = []
     chunks: list[list[str]] = []
-    stack: list[int] = []
+    stack: list[int] = []  # of open elements; -1 for one that is left out
+    above = [-1]  # nearest kept element around each open one
+    inner: set[int] = set()  # elements with children
 
     def start(tag, attributes):
         index = len(i)
         parent = stack[-1] if stack else -1
+        inner.add(parent)
+        if only is not None:
+            if stack and tag not in only.tags:
+                stack.append(-1)
+                above.append(above[-1])
+                return
+            attributes = {name: value for name, value in attributes.items() if name in only.attributes}
         i.append(index)
-        p.append(parent)
+        p.append(above[-1])
         e.append(index)
         d.append(len(stack))
         tags.append(tag)
@@ -85,16 +98,20 @@ def _parse_one(xml_text: str, out: _Columns) -> None:
         if parent >= 0:
             kids[parent].setdefault(tag, []).append(index)
         stack.append(index)
+        above.append(index)
 
     def end(_tag):
         index = stack.pop()
+        above.pop()
+        if index < 0:
+            return
         e[index] = len(i) - 1
-        if not kids[index]:
+        if index not in inner:
             texts[index] = "".join(chunks[index]).strip(_XML_SPACE)
         chunks[index] = None
 
     def data(text):
-        if stack:
+        if stack and stack[-1] >= 0:
             chunks[stack[-1]].append(text)
 
     parser = expat.ParserCreate()
@@ -135,14 +152,14 @@ def malformation(xml_text: str | None) -> str | None:
     return None
 
 
-def _parse_batch(xml_column: pa.Array) -> tuple[pa.Array, pa.Array]:
+def _parse_batch(xml_column: pa.Array, only: Reads | None = None) -> tuple[pa.Array, pa.Array]:
     out = _Columns()
     errors = []
     for xml_text in xml_column.to_pylist():
         try:
             if xml_text is None:
                 raise ValueError("no document")
-            _parse_one(xml_text, out)
+            _parse_one(xml_text, out, only)
             errors.append(None)
         except (expat.ExpatError, ValueError) as exc:
             out.tree_offsets.append(len(out.i))
@@ -170,9 +187,11 @@ def document_nodes(xml_text: str) -> list[dict]:
     return tree.to_pylist()[0]
 
 
-def parse_documents(raw: DataFrame, xml_col: str = "xml") -> DataFrame:
+def parse_documents(raw: DataFrame, xml_col: str = "xml", only: Reads | None = None) -> DataFrame:
     """Replace the XML text column with ``tree`` and ``parse_error``; other columns pass through.
 
+    ``only`` names the elements and attributes that trees need to hold (default: all).
+
     Runs as one ``mapInArrow`` stage with no shuffle, so it scales with the number of input
     partitions. Malformed documents keep their row (tree NULL) so callers can quarantine them.
     """
@@ -182,7 +201,7 @@ def parse_documents(raw: DataFrame, xml_col: str = "xml") -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tree, error = _parse_batch(batch.column(xml_col))
+            tree, error = _parse_batch(batch.column(xml_col), only)
             columns = [batch.column(name) for name in keep_names] + [tree, error]
             yield pa.RecordBatch.from_arrays(columns, names=keep_names + ["tree", "parse_error"])
 
@@ -194,6 +213,26 @@ def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("tree").isNotNull())
 
 
+def reads_of(raw: DataFrame, builds: Iterable[Callable[[DataFrame], DataFrame]]) -> Reads:
+    """What tables built from the documents of ``raw`` look for in them, seen by building them on no rows."""
+    fields = [f for f in raw.schema.fields if f.name != "xml"] + [StructField("tree", TREE_TYPE), StructField("parse_error", StringType())]
+    nothing = raw.sparkSession.createDataFrame([], StructType(fields))
+    with noting_reads() as reads:
+        for build in builds:
+            build(nothing)
+    return reads
+
+
+def shred_documents(raw: DataFrame, build: Callable[[DataFrame], DataFrame], store: bool = False) -> DataFrame:
+    """The table that ``build`` makes of the well-formed documents, whose trees hold only what it looks for.
+
+    ``store`` keeps the trees in the work folder: for tables that read the documents twice, which is cheaper than parsing
+    them twice. ``build`` must only plan, not compute.
+    """
+    docs = well_formed(parse_documents(raw, only=reads_of(raw, [build])))
+    return build(stored(docs, "documents") if store else docs)
+
+
 def malformed(parsed: DataFrame) -> DataFrame:
     """Rows whose document is not well-formed XML."""
     return parsed.filter(F.col("tree").isNull())

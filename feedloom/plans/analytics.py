@@ -15,12 +15,12 @@ from feedloom.functions import xml as X
 from feedloom.operators.graph import connected_groups
 from feedloom.operators.latest import latest_per_key
 from feedloom.operators.shred import Field, Step, shred
+from feedloom.operators.xmltree import shred_documents
 from feedloom.plans import financials as FIN
 from feedloom.plans import relationships as REL
 from feedloom.plans.feeds import delivery_day
 from feedloom.plans.general_info import company_documents
 from feedloom.plans.officers import OFFICER, affiliations, officer_documents
-from feedloom.session import materialize
 from feedloom.sources.tables import read_table
 
 DOC_KEY = [Field("RepNo", None, "/RepNo"), Field("ProductionDate", None, "/Production/@Date", C.to_timestamp_ntz)]
@@ -37,7 +37,7 @@ def latest_deliveries(docs: DataFrame) -> DataFrame:
 
 
 def run_latest_company_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = latest_deliveries(company_documents(spark, tables_dir))
+    latest = shred_documents(read_table(spark, tables_dir, "company_docs"), latest_deliveries)
     return latest.select("RepNo", "source_file", "ProductionDate", "deliveries")
 
 
@@ -53,7 +53,7 @@ def current_officers(docs: DataFrame) -> DataFrame:
         def expr(at: Column) -> Column:
             pis = X.descendants(_tree(), at, "PersonInformation")
             infos = F.flatten(F.transform(pis, lambda p: X.descendants(_tree(), p["i"], "Info")))
-            texts = F.transform(F.filter(infos, lambda n: F.try_element_at(n["attrs"], F.lit("Type")) == F.lit(info_type)),
+            texts = F.transform(F.filter(infos, lambda n: X.own_value(n, "@Type") == F.lit(info_type)),
                                 lambda n: n["text"])
             return F.array_max(texts)
         return expr
@@ -78,12 +78,12 @@ def current_officers(docs: DataFrame) -> DataFrame:
 
 
 def run_current_officers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_officers(materialize(officer_documents(spark, tables_dir)))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), current_officers, store=True)
 
 
 def auditor_names(at: Column) -> Column:
     """Distinct auditor names in order, joined by '; '; NULL if there is none."""
-    names = F.transform(X.descendants(_tree(), at, "Auditor"), lambda n: F.try_element_at(n["attrs"], F.lit("Name")))
+    names = F.transform(X.descendants(_tree(), at, "Auditor"), lambda n: X.own_value(n, "@Name"))
     return F.nullif(F.array_join(F.array_sort(F.array_distinct(F.array_compact(names))), "; "), F.lit(""))
 
 
@@ -91,7 +91,7 @@ def company_profile(docs: DataFrame) -> DataFrame:
     """One current row per company: name, employees, auditor names, home page, index count."""
     def home_page(at: Column) -> Column:
         sites = F.filter(X.descendants(_tree(), at, "WebSite"),
-                         lambda n: F.try_element_at(n["attrs"], F.lit("Type")) == F.lit("Home"))
+                         lambda n: X.own_value(n, "@Type") == F.lit("Home"))
         return F.get(sites, 0)["text"]
 
     rows = shred(docs, [], DOC_KEY + [
@@ -107,14 +107,14 @@ def company_profile(docs: DataFrame) -> DataFrame:
 
 
 def run_company_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return company_profile(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), company_profile)
 
 
 def index_constituents(docs: DataFrame) -> DataFrame:
     """Per index code: distinct companies listing it in their latest delivery, and its greatest name."""
     def memberships(at: Column) -> Column:
         return F.transform(X.descendants(_tree(), at, "ConstituentOf"), lambda n: F.named_struct(
-            F.lit("ric"), F.try_element_at(n["attrs"], F.lit("IndexRIC")), F.lit("name"), n["text"]))
+            F.lit("ric"), X.own_value(n, "@IndexRIC"), F.lit("name"), n["text"]))
 
     rows = shred(docs, [], DOC_KEY + [Field("members", None, expr=memberships)], keep=["source_file"])
     latest = latest_per_key(rows, ["RepNo"], ["ProductionDate", "source_file"], ["members"])
@@ -124,14 +124,14 @@ def index_constituents(docs: DataFrame) -> DataFrame:
 
 
 def run_index_constituents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return index_constituents(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), index_constituents)
 
 
 STATEMENT_KEY = ["RepNo", "feed", "PeriodEndDate", "StatementType", "COA"]
 
 
 def _std_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    values = FIN.std_values(FIN.financial_documents(spark, tables_dir, "std"))
+    values = shred_documents(FIN.raw_financials(spark, tables_dir, "std"), FIN.std_values)
     return values.select(*STATEMENT_KEY, "StatementDate", "Amount")
 
 
@@ -165,30 +165,25 @@ def run_restated_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restated_amounts(_std_amounts(spark, tables_dir))
 
 
-def unmapped_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Values with no matching layout line in the same table and feed, counted per account."""
-    frames = []
-    std_docs = materialize(FIN.financial_documents(spark, tables_dir, "std"))
-    std_vals = FIN.std_values(std_docs).select("feed", "RepNo", "StatementType", "COA")
-    std_lay = FIN.std_layout_rows(std_docs, keep=["feed"]).select(
-        "feed", "RepNo", F.col("LayoutType").alias("StatementType"), "COA").distinct()
-    frames.append(std_vals.join(std_lay, ["feed", "RepNo", "StatementType", "COA"], "left_anti")
-                  .select(F.lit("std").alias("family"), "feed", "RepNo", "StatementType", F.col("COA").alias("account")))
-    csf_docs = materialize(FIN.financial_documents(spark, tables_dir, "csf"))
-    csf_vals = FIN.csf_values(csf_docs).select("feed", "RepNo", "StatementType", "LineID",
-                                               FIN.line_number("LineID").alias("_line"))
-    csf_lay = FIN.csf_layout_rows(csf_docs, keep=["feed"]).select(
-        "feed", "RepNo", F.col("LayoutType").alias("StatementType"), F.col("LineID").alias("_line")).distinct()
-    frames.append(csf_vals.join(csf_lay, ["feed", "RepNo", "StatementType", "_line"], "left_anti")
-                  .select(F.lit("csf").alias("family"), "feed", "RepNo", "StatementType",
-                          F.col("LineID").alias("account")))
-    unmapped = frames[0].unionByName(frames[1])
-    return unmapped.groupBy("family", "feed", "RepNo", "StatementType", "account").agg(
+def unmapped_values(docs: DataFrame, family: str) -> DataFrame:
+    """Values of a family ('std' or 'csf') with no matching layout line in the same table and feed, counted per account."""
+    key = ["feed", "RepNo", "StatementType", "line"]
+    if family == "std":
+        values = FIN.std_values(docs).withColumns({"account": F.col("COA"), "line": F.col("COA")})
+        layout = FIN.std_layout_rows(docs, keep=["feed"]).withColumn("line", F.col("COA"))
+    else:
+        values = FIN.csf_values(docs).withColumns({"account": F.col("LineID"), "line": FIN.line_number("LineID")})
+        layout = FIN.csf_layout_rows(docs, keep=["feed"]).withColumn("line", F.col("LineID"))
+    mapped = layout.withColumnRenamed("LayoutType", "StatementType").select(*key).distinct()
+    unmapped = values.select(*key, "account").join(mapped, key, "left_anti")
+    return unmapped.groupBy(F.lit(family).alias("family"), "feed", "RepNo", "StatementType", "account").agg(
         F.count(F.lit(1)).alias("values"))
 
 
 def run_unmapped_financial_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unmapped_values(spark, tables_dir)
+    std, csf = (shred_documents(FIN.raw_financials(spark, tables_dir, family), lambda docs, family=family: unmapped_values(docs, family), store=True)
+                for family in ("std", "csf"))
+    return std.unionByName(csf)
 
 
 def competitor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,7 +242,7 @@ def run_approx_officers_per_day(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per statement type and account: value count and approximate median and 90th percentile."""
-    values = FIN.std_values(FIN.financial_documents(spark, tables_dir, "std")).filter(F.col("Amount").isNotNull())
+    values = shred_documents(FIN.raw_financials(spark, tables_dir, "std"), FIN.std_values).filter(F.col("Amount").isNotNull())
     q = F.percentile_approx("Amount", [0.5, 0.9], 10000)
     return values.groupBy("StatementType", "COA").agg(F.count("Amount").alias("values"), q.alias("q")).select(
         "StatementType", "COA", "values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
@@ -263,9 +258,11 @@ def latest_officer_ids(docs: DataFrame, steps: list[Step]) -> DataFrame:
 
 
 def run_officer_feed_crosscheck(spark: SparkSession, tables_dir: str) -> DataFrame:
-    general = latest_officer_ids(materialize(company_documents(spark, tables_dir)),
-                                 [Step("ois", "OfficersInfo"), Step("off", "Officer")]).withColumn("g", F.lit(True))
-    officer = latest_officer_ids(materialize(officer_documents(spark, tables_dir)), [OFFICER]).withColumn("o", F.lit(True))
+    def latest(table: str, steps: list[Step]) -> DataFrame:
+        return shred_documents(read_table(spark, tables_dir, table), lambda docs: latest_officer_ids(docs, steps), store=True)
+
+    general = latest("company_docs", [Step("ois", "OfficersInfo"), Step("off", "Officer")]).withColumn("g", F.lit(True))
+    officer = latest("officer_docs", [OFFICER]).withColumn("o", F.lit(True))
     both = general.join(officer, ["RepNo", "OfficerPermID"], "full_outer")
     return both.filter(F.col("g").isNull() | F.col("o").isNull()).select(
         "RepNo", "OfficerPermID", F.coalesce("g", F.lit(False)).alias("in_general"),
@@ -306,4 +303,4 @@ def roster_changes(docs: DataFrame) -> DataFrame:
 
 
 def run_officer_roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return roster_changes(materialize(officer_documents(spark, tables_dir)))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), roster_changes, store=True)

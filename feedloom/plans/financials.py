@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from feedloom.functions import casts as C
 from feedloom.operators.latest import latest_per_key
 from feedloom.operators.shred import Field, Step, shred
-from feedloom.operators.xmltree import parse_documents, well_formed
-from feedloom.session import materialize
+from feedloom.operators.xmltree import parse_documents, shred_documents, well_formed
+from feedloom.session import stored
 from feedloom.sources.tables import read_table
 
 _CI = "/ReferenceInformation/CompanyInformation/"
@@ -107,12 +107,15 @@ STD_LAYOUT_COLUMNS = ["RepNo", "LayoutType", "Agg", "COA", "Display", "Level", "
 CSF_LAYOUT_COLUMNS = ["RepNo", "LayoutType", "LineID", "STDLineID", "COA", "Display", "Description"]
 
 
-def financial_documents(spark: SparkSession, tables_dir: str, family: str, feed: str | None = None) -> DataFrame:
-    """Well-formed documents of one family ('std' or 'csf'), optionally of one feed ('ANN' or 'INT')."""
+def raw_financials(spark: SparkSession, tables_dir: str, family: str, feed: str | None = None) -> DataFrame:
+    """Raw documents of one family ('std' or 'csf'), optionally of one feed ('ANN' or 'INT')."""
     raw = read_table(spark, tables_dir, f"{family}_fin_docs")
-    if feed is not None:
-        raw = raw.filter(F.col("feed") == F.lit(feed))
-    return well_formed(parse_documents(raw))
+    return raw if feed is None else raw.filter(F.col("feed") == F.lit(feed))
+
+
+def financial_documents(spark: SparkSession, tables_dir: str, family: str, feed: str | None = None) -> DataFrame:
+    """Well-formed documents of :func:`raw_financials`, parsed."""
+    return well_formed(parse_documents(raw_financials(spark, tables_dir, family, feed)))
 
 
 def std_values(docs: DataFrame, keep=("feed",)) -> DataFrame:
@@ -209,32 +212,32 @@ def csf_statements(docs: DataFrame) -> DataFrame:
 
 
 def run_std_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sort_layout(std_layout_rows(financial_documents(spark, tables_dir, "std")))
+    return sort_layout(stored(shred_documents(raw_financials(spark, tables_dir, "std"), std_layout_rows), "layout"))
 
 
 def run_csf_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sort_layout(csf_layout_rows(financial_documents(spark, tables_dir, "csf")))
+    return sort_layout(stored(shred_documents(raw_financials(spark, tables_dir, "csf"), csf_layout_rows), "layout"))
 
 
 def run_std_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return std_values(financial_documents(spark, tables_dir, "std"))
+    return shred_documents(raw_financials(spark, tables_dir, "std"), std_values)
 
 
 def run_csf_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csf_values(financial_documents(spark, tables_dir, "csf"))
+    return shred_documents(raw_financials(spark, tables_dir, "csf"), csf_values)
 
 
 def run_std_financials_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return std_statements(materialize(financial_documents(spark, tables_dir, "std", "ANN")))
+    return shred_documents(raw_financials(spark, tables_dir, "std", "ANN"), std_statements, store=True)
 
 
 def run_std_financials_interim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return std_statements(materialize(financial_documents(spark, tables_dir, "std", "INT")))
+    return shred_documents(raw_financials(spark, tables_dir, "std", "INT"), std_statements, store=True)
 
 
 def run_csf_financials_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csf_statements(materialize(financial_documents(spark, tables_dir, "csf", "ANN")))
+    return shred_documents(raw_financials(spark, tables_dir, "csf", "ANN"), csf_statements, store=True)
 
 
 def run_csf_financials_interim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csf_statements(materialize(financial_documents(spark, tables_dir, "csf", "INT")))
+    return shred_documents(raw_financials(spark, tables_dir, "csf", "INT"), csf_statements, store=True)

@@ -15,8 +15,7 @@ from feedloom.functions import xml as X
 from feedloom.functions.address import format_address
 from feedloom.operators.keys import merge_keyed_pairs, pivot_max
 from feedloom.operators.shred import Field, Step, shred
-from feedloom.operators.xmltree import parse_documents, well_formed
-from feedloom.session import materialize
+from feedloom.operators.xmltree import parse_documents, shred_documents, well_formed
 from feedloom.sources.tables import read_table
 
 COMPANY_HEADER = [
@@ -279,48 +278,48 @@ GENERAL_INFO_TABLES = {
 
 
 def run_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return companies(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), companies)
 
 
 def run_auditors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return auditors(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), auditors)
 
 
 def run_company_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return company_contacts(materialize(company_documents(spark, tables_dir)))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), company_contacts, store=True)
 
 
 def run_index_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return index_memberships(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), index_memberships)
 
 
 def run_industry_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return industry_classes(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), industry_classes)
 
 
 def run_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return issues(materialize(company_documents(spark, tables_dir)))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), issues, store=True)
 
 
 def run_officer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return officer_names(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), officer_names)
 
 
 def run_officer_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return officer_tenure(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), officer_tenure)
 
 
 def run_officer_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return officer_titles(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), officer_titles)
 
 
 def run_phone_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return phone_numbers(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), phone_numbers)
 
 
 def run_company_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return company_texts(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), company_texts)
 
 
 def run_web_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return web_links(company_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "company_docs"), web_links)

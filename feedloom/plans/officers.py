@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedloom.functions import casts as C
 from feedloom.functions import xml as X
 from feedloom.operators.shred import Field, Step, shred
-from feedloom.operators.xmltree import parse_documents, well_formed
+from feedloom.operators.xmltree import parse_documents, shred_documents, well_formed
 from feedloom.operators.keys import merge_keyed_pairs
 from feedloom.plans.general_info import TENURE_PARTS, designation_fields, name_column
 from feedloom.sources.tables import read_table
@@ -241,48 +241,48 @@ OFFICER_TABLES = {
 
 
 def run_affiliations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return affiliations(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), affiliations)
 
 
 def run_biographies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return biographies(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), biographies)
 
 
 def run_certifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return certifications(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), certifications)
 
 
 def run_committees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return committees(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), committees)
 
 
 def run_std_compensation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return std_compensation(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), std_compensation)
 
 
 def run_cs_compensation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs_compensation(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), cs_compensation)
 
 
 def run_education(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return education(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), education)
 
 
 def run_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return persons(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), persons)
 
 
 def run_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return submissions(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), submissions)
 
 
 def run_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tenure(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), tenure)
 
 
 def run_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return titles(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), titles)
 
 
 def run_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contacts(officer_documents(spark, tables_dir))
+    return shred_documents(read_table(spark, tables_dir, "officer_docs"), contacts)

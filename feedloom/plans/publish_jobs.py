@@ -168,7 +168,8 @@ def publish_financial_statements(spark: SparkSession, tables_dir: str, root: str
                 "csf": (FIN.csf_values, FIN.csf_layout_rows, FIN.csf_financials)}
     with publishing(spark, root) as run:
         parsed = dict(zip(families, _run_all([
-            lambda family=family: run.parse(read_table(spark, tables_dir, f"{family}_fin_docs"), family) for family in families])))
+            lambda family=family: run.parse(FIN.raw_financials(spark, tables_dir, family), family)
+            for family in families])))
 
         def statements(table: str, family: str, feed: str) -> tuple[str, int]:
             docs = well_formed(parsed[family]).filter(F.col("feed") == F.lit(feed))
@@ -209,15 +210,13 @@ def refresh_warehouse(spark: SparkSession, landing: DataFrame, raw: dict[str, Da
         run.write(ARCHIVED, L.delivered_documents(landing))
         archived = spark.read.schema(L.XML_MEMBER_SCHEMA).parquet(*paths, f"{root}/{ARCHIVED}/version={run.id}")
         documents, name = archived.filter(~F.col("unreadable")), L.file_name(F.col("source_file"))
-        known = F.lit(False)
-        parsed = {}
+        known, parsed = F.lit(False), {}
+        tables = dict(zip(FEED_PREFIXES, (GENERAL_INFO_TABLES, OFFICER_TABLES, {"competitors": REL.competitors})))
         for feed, prefix in FEED_PREFIXES.items():
             known = known | name.startswith(prefix)
             members = documents.filter(name.startswith(prefix) & F.col("reason").isNull()).select("source_file", "xml")
             parsed[feed] = run.parse(_digested(raw[feed].select("source_file", "xml").unionByName(members)), feed)
-        company, officer, competitor = (well_formed(parsed[feed]) for feed in FEED_PREFIXES)
-        counts = (run.write_all(company, GENERAL_INFO_TABLES) + run.write_all(officer, OFFICER_TABLES)
-                  + run.write_all(competitor, {"competitors": REL.competitors}))
+        counts = [count for feed in FEED_PREFIXES for count in run.write_all(well_formed(parsed[feed]), tables[feed])]
         rejected = documents.filter(F.col("reason").isNotNull() | ~known).select(
             "source_file", F.coalesce("reason", F.lit("of no known feed")).alias("reason"))
         for rows in parsed.values():

@@ -54,17 +54,6 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
-
-    Used where one parse of a feed feeds two branches of a plan (a join of two shreds of the same
-    documents): reading the stored trees twice is far cheaper than parsing the XML twice, and the
-    cut lineage means a lost executor recomputes from the stored trees, not from the raw text.
-    """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders that this process made with :func:`stored`.
 _STORED: set[str] = set()
