@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.session import stored
+from feedloom.sources.publish import exchange_folder, new_run_id, published_root, subfolders
 from feedloom.sources.tables import read_table
 
 METRIC_FIELDS = ["has_nulls", "has_empty", "row_count", "column_count", "col_data_type_lists"]
@@ -218,7 +220,18 @@ def validate(metrics: DataFrame, day: dt.date, tables: Sequence[str] | None = No
     else:
         spark = metrics.sparkSession
         names = spark.createDataFrame([(t,) for t in tables], "table_name string").distinct()
-    rows = names.join(src, "table_name", "left").join(tgt, "table_name", "left")
+    return _checked(names.join(src, "table_name", "left").join(tgt, "table_name", "left"), F.lit(day))
+
+
+def validate_all_days(metrics: DataFrame) -> DataFrame:
+    """The report rows of every snapshot day, each with the tables named on either side that day."""
+    keys = ["snapshot_date", "table_name"]
+    src, tgt = _sides(metrics, keys)
+    return _checked(metrics.select(*keys).distinct().join(src, keys, "left").join(tgt, keys, "left"), F.col("snapshot_date"))
+
+
+def _checked(rows: DataFrame, day: Column) -> DataFrame:
+    """Report rows from both sides' metrics of a table, with NULLs where a side doesn't have it."""
     has_s = F.col("s_row_count").isNotNull() | F.col("s_has_nulls").isNotNull()
     has_t = F.col("t_row_count").isNotNull() | F.col("t_has_nulls").isNotNull()
     present = has_s & has_t
@@ -245,7 +258,7 @@ def validate(metrics: DataFrame, day: dt.date, tables: Sequence[str] | None = No
 
     return rows.select(
         "table_name",
-        F.lit(day.strftime("%Y-%m-%d")).alias("date"),
+        F.date_format(day, "yyyy-MM-dd").alias("date"),
         check(same("has_nulls")).alias("null_check"),
         check(same("has_empty")).alias("empty_check"),
         check(same("row_count")).alias("row_count_check"),
@@ -255,28 +268,47 @@ def validate(metrics: DataFrame, day: dt.date, tables: Sequence[str] | None = No
     )
 
 
-def write_report(report: DataFrame, root: str, day: dt.date) -> str:
-    """Write the day's report as one CSV file with a header under ``validation/YYYY/MM/DD``.
+def report_folder(root: str, day: dt.date) -> str:
+    """The folder of a day's report, which holds one CSV file."""
+    return f"{root.rstrip('/')}/validation/{day:%Y/%m/%d}"
+
 
-    Each run writes a new ``run=<id>`` folder there and the newest complete one is the day's report
-    (``day_report``); earlier reports are kept, never deleted. The report holds one row per checked
-    table, so a single output partition is cheap.
+def write_reports(reports: DataFrame, root: str, days: Sequence[dt.date]) -> None:
+    """Write the rows of each day as one CSV file with a header to the day's folder, in place of its earlier report.
+
+    All files are written first, in one job. Then each day's earlier folder moves to ``replaced/<run id>`` and the new one takes
+    its place, so a failed job leaves all reports as they were. Nothing is deleted.
     """
-    from feedloom.sources.publish import new_run_id
-    path = f"{root.rstrip('/')}/validation/{day:%Y/%m/%d}/run={new_run_id()}"
-    report.coalesce(1).write.mode("errorifexists").options(**REPORT_FORMAT).csv(path)
-    return path
+    spark, run = reports.sparkSession, new_run_id()
+    staged = f"{root.rstrip('/')}/staged/{run}"
+    # A day has one row for each table, so one task holds it easily; a day without rows gets a file with the header alone.
+    reports.repartition("date").withColumn("day", F.col("date")).write.partitionBy("day").options(**REPORT_FORMAT).csv(f"{staged}/days")
+    written = set(subfolders(spark, f"{staged}/days"))
+    for day in days:
+        new = f"{staged}/days/day={day:%Y-%m-%d}"
+        if f"day={day:%Y-%m-%d}" not in written:
+            new = f"{staged}/empty-{day:%Y-%m-%d}"
+            spark.createDataFrame([], REPORT_SCHEMA).coalesce(1).write.options(**REPORT_FORMAT).csv(new)
+        exchange_folder(spark, new, report_folder(root, day), f"{root.rstrip('/')}/replaced/{run}/{day:%Y-%m-%d}")
 
 
 def day_report(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    """The newest complete report of a day, as written by ``write_report``."""
-    from feedloom.sources.publish import complete_folders
-    folder = f"{root.rstrip('/')}/validation/{day:%Y/%m/%d}"
-    runs = complete_folders(spark, folder)
-    if not runs:
-        raise FileNotFoundError(f"no report for {day} under {root}")
+    """A day's report, as written by ``write_reports``."""
     # No message is missing, so an empty one is read as text.
-    return spark.read.options(**REPORT_FORMAT, nullValue="\\N").schema(REPORT_SCHEMA).csv(f"{folder}/{runs[-1]}")
+    return spark.read.options(**REPORT_FORMAT, nullValue="\\N").schema(REPORT_SCHEMA).csv(report_folder(root, day))
+
+
+def readiness(reports: DataFrame) -> DataFrame:
+    """Per table: on how many days it was found and failed, the last failure, and since when it has been clean."""
+    passed = F.col("null_check") & F.col("empty_check") & F.col("row_count_check") & F.col("column_count_check") & F.col("col_type_check")
+    rows = reports.select("table_name", F.to_date("date").alias("day"), F.when(~passed, F.to_date("date")).alias("failed"), "information")
+    tables = rows.groupBy("table_name").agg(
+        F.count("*").alias("days"), F.count("failed").alias("failed_days"), F.max("failed").alias("last_failed"),
+        F.max(F.when(F.col("failed").isNotNull(), F.struct("failed", "information")))["information"].alias("last_information"))
+    clean = (rows.join(tables.select("table_name", "last_failed"), "table_name")
+             .filter(F.col("last_failed").isNull() | (F.col("day") > F.col("last_failed")))
+             .groupBy("table_name").agg(F.min("day").alias("ready_since")))
+    return tables.join(clean, "table_name", "left")
 
 
 # Messages keep the spaces at their ends.
@@ -303,7 +335,7 @@ def validate_folders(spark: SparkSession, root: str, day: dt.date, tables: Seque
     """Read the day's source and target metric folders, write the day's report, return it."""
     metrics = read_snapshot(spark, root, "source", day).unionByName(read_snapshot(spark, root, "target", day))
     report = validate(metrics, day, tables)
-    write_report(report, root, day)
+    write_reports(report, root, [day])
     return report
 
 
@@ -325,14 +357,26 @@ def latest_snapshot_day(metrics: DataFrame) -> dt.date:
     return metrics.agg(F.max("snapshot_date")).first()[0]
 
 
+def reports_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where reports on the snapshots of ``tables_dir`` lie: the same place in every session."""
+    return f"{published_root(spark, tables_dir)}/migration"
+
+
+def run_migration_readiness(spark: SparkSession, tables_dir: str, report_root: str | None = None) -> DataFrame:
+    """Validate every snapshot day, write each day's report, and tell since when each table is clean."""
+    reports = stored(validate_all_days(read_table(spark, tables_dir, "metric_snapshots")), "reports")
+    days = [row.day for row in reports.select(F.to_date("date").alias("day")).distinct().collect()]
+    write_reports(reports, report_root or reports_root(spark, tables_dir), days)
+    return readiness(reports)
+
+
 def run_validate_migration(spark: SparkSession, tables_dir: str, day: dt.date | None = None,
                            tables: Sequence[str] | None = None, report_root: str | None = None) -> DataFrame:
     """Validate one day (default: the latest snapshot day) and write that day's report."""
-    from feedloom.session import work_dir
     metrics = read_table(spark, tables_dir, "metric_snapshots")
     if day is None:
         day = latest_snapshot_day(metrics)
     report = validate(metrics, day, tables)
-    root = report_root or f"{work_dir(spark)}/validation-reports"
-    write_report(report, root, day)
+    root = report_root or reports_root(spark, tables_dir)
+    write_reports(report, root, [day])
     return report

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,10 +78,28 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     return table
 
 
+def _folders(table: DataFrame) -> set[str]:
+    return {file.rsplit("/", 1)[0] for file in table.inputFiles()} & _STORED
+
+
+def _delete(spark: SparkSession, folders: set[str]) -> None:
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _STORED.discard(folder)
+
+
 def discard(table: DataFrame) -> None:
     """Delete the folder that :func:`stored` made for ``table`` in this run, once nothing reads it any more."""
-    jvm = table.sparkSession._jvm
-    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()} & _STORED:
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
-        _STORED.discard(folder)
+    _delete(table.sparkSession, _folders(table))
+
+
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame], name: str = "table") -> DataFrame:
+    """What ``build`` makes, stored; all tables that it stored on the way are deleted.
+
+    For one thread at a time: tables that others store meanwhile would go too.
+    """
+    before = set(_STORED)
+    result = stored(build(), name)
+    _delete(spark, _STORED - before - _folders(result))
+    return result

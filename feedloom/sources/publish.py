@@ -35,15 +35,16 @@ def published_root(spark: SparkSession, tables_dir: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/feedloom/{source}"
 
 
-def _folders(spark: SparkSession, path: str) -> list[str]:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``, in order; none if there is no such folder."""
     fs, folder = _fs(spark, path)
     return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
 def current_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Run ids of the finished runs that wrote table ``name``, oldest first."""
-    finished = set(_folders(spark, f"{root.rstrip('/')}/_runs"))
-    versions = [folder.removeprefix("version=") for folder in _folders(spark, f"{root.rstrip('/')}/{name}")]
+    finished = set(subfolders(spark, f"{root.rstrip('/')}/_runs"))
+    versions = [folder.removeprefix("version=") for folder in subfolders(spark, f"{root.rstrip('/')}/{name}")]
     return [run_id for run_id in versions if run_id in finished]
 
 
@@ -102,6 +103,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def exchange_folder(spark: SparkSession, new: str, place: str, aside: str) -> None:
+    """Move the folder ``new`` to ``place``, and what was there to ``aside``; if that fails, all is as before."""
+    fs, target = _fs(spark, place)
+    source, old = (_fs(spark, path)[1] for path in (new, aside))
+    for path in (target, old):
+        fs.mkdirs(path.getParent())
+    replaced = fs.exists(target)
+    if replaced and not fs.rename(target, old):
+        raise OSError(f"can't move {place}")
+    if not fs.rename(source, target):
+        if replaced:
+            fs.rename(old, target)
+        raise OSError(f"can't move {new} to {place}")
+
+
 def remove_run_folder(spark: SparkSession, path: str) -> None:
     """Delete a work folder that the current run created."""
     fs, jpath = _fs(spark, path)

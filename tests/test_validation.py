@@ -1,6 +1,10 @@
 """Migration validation on small metric snapshots built by the test (table names are made up)."""
 
 import datetime as dt
+import glob
+
+import pytest
+from pyspark.sql import functions as F
 
 from feedloom.plans import validation as V
 
@@ -60,15 +64,16 @@ def test_profile(spark):
 
 def test_report_file_replaced(spark, scratch):
     metrics = spark.createDataFrame(ROWS, SCHEMA)
-    V.write_report(V.validate(metrics, DAY), scratch, DAY)
-    V.write_report(V.validate(metrics, DAY, ["clean"]), scratch, DAY)
+    V.write_reports(V.validate(metrics, DAY), scratch, [DAY])
+    V.write_reports(V.validate(metrics, DAY, ["clean"]), scratch, [DAY])
+    assert len(glob.glob(f"{V.report_folder(scratch, DAY)}/*.csv")) == 1
     back = V.day_report(spark, scratch, DAY)
     assert [r.table_name for r in back.collect()] == ["clean"]
 
 
 def test_report_file_keeps_messages(spark, scratch):
     report = V.validate(spark.createDataFrame(ROWS, SCHEMA), DAY)
-    V.write_report(report, scratch, DAY)
+    V.write_reports(report, scratch, [DAY])
     assert sorted(V.day_report(spark, scratch, DAY).collect()) == sorted(report.collect())
     assert {"", " "} <= {row.information[-1:] for row in report.collect()}
 
@@ -92,3 +97,36 @@ def test_validate_dated_folders(spark, scratch):
     got = {r.table_name: r.information for r in V.validate_folders(spark, scratch, DAY).collect()}
     assert got == {"clean": "", "short": "src row count is 10 and tgt row count is 9 | "}
     assert os.path.isdir(f"{scratch}/validation/2021/03/01")
+
+
+def test_failed_report_leaves_the_old_one(spark, scratch):
+    report = V.validate(spark.createDataFrame(ROWS, SCHEMA), DAY)
+    V.write_reports(report, scratch, [DAY])
+    before = glob.glob(f"{V.report_folder(scratch, DAY)}/*.csv")
+    with pytest.raises(Exception):
+        V.write_reports(report.withColumn("information", F.raise_error(F.lit("stopped"))), scratch, [DAY])
+    assert glob.glob(f"{V.report_folder(scratch, DAY)}/*.csv") == before
+    V.write_reports(report.limit(0), scratch, [DAY])
+    after = glob.glob(f"{V.report_folder(scratch, DAY)}/*.csv")
+    assert len(after) == 1 and after != before and V.day_report(spark, scratch, DAY).count() == 0
+
+
+def test_readiness_over_all_days(spark, scratch):
+    def day(n, side, table, rows="1"):
+        return side, DAY + dt.timedelta(n), table, "False", "False", rows, "1", "int" if side == "source" else "['int']"
+
+    rows = [day(n, side, "clean") for n in (0, 2) for side in ("source", "target")]
+    rows += [day(n, side, "mended", "2" if n == 1 and side == "source" else "1") for n in (0, 1, 2, 4) for side in ("source", "target")]
+    rows += [day(0, "source", "broken"), day(0, "target", "broken"), day(4, "source", "broken"), day(4, "source", "broken")]
+    found = sorted(map(tuple, V.readiness(V.validate_all_days(spark.createDataFrame(rows, SCHEMA))).collect()))
+    on = lambda n: DAY + dt.timedelta(n)
+    assert found == [("broken", 2, 1, on(4), "table missing in tgt", None), ("clean", 2, 0, None, None, on(0)),
+                     ("mended", 4, 1, on(1), "src row count is 2 and tgt row count is 1 | ", on(2))]
+
+
+def test_every_day_has_one_report(spark, data_dir, scratch):
+    assert V.run_migration_readiness(spark, f"{data_dir}/sf0.001", scratch).count() > 0
+    metrics = spark.read.parquet(f"{data_dir}/sf0.001/metric_snapshots.parquet")
+    for (day,) in metrics.select("snapshot_date").distinct().collect():
+        assert sorted(V.day_report(spark, scratch, day).collect()) == sorted(V.validate(metrics, day).collect())
+        assert len(glob.glob(f"{V.report_folder(scratch, day)}/*.csv")) == 1
