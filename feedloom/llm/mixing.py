@@ -142,7 +142,8 @@ def take_mix(docs: DataFrame) -> DataFrame:
     """
     copies = (mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
               .select(F.col("doc_id").alias("_taken"), F.col("copies").alias("_copies")))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_taken"]))
+    # One row for each taken document: too many to broadcast in a large corpus, so never broadcast.
+    taken = docs.join(copies.hint("merge"), docs["doc_id"].eqNullSafe(copies["_taken"]))
     return taken.select(*(docs[name] for name in docs.columns if name != "copies"), copies["_copies"].alias("copies"))
 
 
