@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.llm import decontamination, mixing, near_duplicates, quality, secret_scan
-from feedloom.session import stored
+from feedloom.session import discard, stored_alone
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; each result is stored before the next stage reads it."""
+    """Apply all stages to the documents of ``sf_dir``; each result is stored before the next stage reads it.
+
+    A stage's input and work tables are deleted once its result is stored.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "stage")
+        before = docs
+        docs = stored_alone(spark, lambda: stage(spark, before, sf_dir), "stage")
+        discard(before)
     return docs
