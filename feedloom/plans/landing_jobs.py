@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedloom.session import work_dir
 from feedloom.sources import landing as L
+from feedloom.sources.publish import finish_run, new_run_id, published_root, write_version
 from feedloom.sources.tables import read_table
 
 
@@ -40,7 +41,12 @@ def run_list_landing_files(spark: SparkSession, tables_dir: str, suffix: str = "
 
 
 def run_expand_zip_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.expand_archives(landing_table(spark, tables_dir))
+    """Expand all archives; those that can't be read are published as the table ``unreadable_archives``."""
+    members, unreadable = L.unpack(landing_table(spark, tables_dir))
+    root, run = f"{published_root(spark, tables_dir)}/archives", new_run_id()
+    write_version(unreadable, root, "unreadable_archives", run)
+    finish_run(spark, root, run)
+    return members
 
 
 def load_xml_deliveries(landing: DataFrame, raw_table: str, quarantine_table: str) -> DataFrame:

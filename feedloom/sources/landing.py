@@ -15,6 +15,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -101,15 +102,29 @@ def read_archives(landing: DataFrame) -> DataFrame:
     return spread(zips).mapInArrow(_expand, ARCHIVE_SCHEMA)
 
 
+def _readable(members: DataFrame) -> DataFrame:
+    return members.filter(F.col("error").isNull()).select("archive", "member", "content")
+
+
+def _unreadable(members: DataFrame) -> DataFrame:
+    path = F.when(F.col("member").isNull(), F.concat("archive", F.lit(".zip"))).otherwise(F.concat_ws("/", "archive", "member"))
+    return members.filter(F.col("error").isNotNull()).select(path.alias("path"), F.col("error").alias("reason"))
+
+
 def expand_archives(landing: DataFrame) -> DataFrame:
     """(archive, member, content): archive is the path without '.zip'; member names stay data."""
-    return read_archives(landing).filter(F.col("error").isNull()).select("archive", "member", "content")
+    return _readable(read_archives(landing))
 
 
 def unreadable_archives(landing: DataFrame) -> DataFrame:
     """Files named '.zip' that are not readable archives, and members that can't be read: (path, reason)."""
-    path = F.when(F.col("member").isNull(), F.concat("archive", F.lit(".zip"))).otherwise(F.concat_ws("/", "archive", "member"))
-    return read_archives(landing).filter(F.col("error").isNotNull()).select(path.alias("path"), F.col("error").alias("reason"))
+    return _unreadable(read_archives(landing))
+
+
+def unpack(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(:func:`expand_archives`, :func:`unreadable_archives`) from one unpacking, which is stored."""
+    members = stored(read_archives(landing), "members")
+    return _readable(members), _unreadable(members)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -171,29 +186,28 @@ CSV_FIELDS_SCHEMA = StructType([
 ])
 
 
-def _csv_rows(text: str) -> list[list[str]]:
-    """Records of CSV text: ',' separated, '"' quoted with doubled quotes, newlines allowed in quotes."""
-    csv.field_size_limit(sys.maxsize)
-    return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+#: Records that a task gathers before it hands them on.
+BATCH_RECORDS = 10_000
+
+
+def _csv_file(path: str, content: bytes) -> Iterator[tuple]:
+    """(path, id, name, amount, stamp) of each record, read and unzipped piece by piece."""
+    data = io.BytesIO(content)
+    text = io.TextIOWrapper(gzip.GzipFile(fileobj=data) if path.endswith(".gz") else data, "utf-8-sig", newline="")
+    rows = (row for row in csv.reader(text) if row)
+    where = {name.strip(): i for i, name in enumerate(next(rows, []))}
+    places = [where.get(name, sys.maxsize) for name in ("id", "name", "amount", INSERT_DATE)]
+    for row in rows:
+        yield path, *((row[i] or None) if i < len(row) else None for i in places)
 
 
 def _parse_landing_csv(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)
     for batch in batches:
-        cols: dict[str, list] = {name: [] for name in ("path", "id", "name", "amount", "stamp")}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            data = gzip.decompress(content) if path.endswith(".gz") else content
-            rows = _csv_rows(data.decode("utf-8-sig"))
-            if not rows:
-                continue
-            header = [h.strip() for h in rows[0]]
-            where = {h: i for i, h in enumerate(header)}
-            for row in rows[1:]:
-                cols["path"].append(path)
-                for out, name in (("id", "id"), ("name", "name"), ("amount", "amount"), ("stamp", INSERT_DATE)):
-                    i = where.get(name)
-                    value = row[i] if i is not None and i < len(row) else None
-                    cols[out].append(value if value != "" else None)
-        yield pa.RecordBatch.from_arrays([pa.array(cols[c], pa.string()) for c in cols], names=list(cols))
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            records = _csv_file(path.as_py(), content.as_py())
+            while rows := list(islice(records, BATCH_RECORDS)):
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in zip(*rows)], names=CSV_FIELDS_SCHEMA.names)
 
 
 def csv_records(landing: DataFrame) -> DataFrame:

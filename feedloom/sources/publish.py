@@ -61,6 +61,17 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def register_published(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Make the published tables under ``root`` known to the session as ``<prefix><name>``, for SQL and ``spark.table``.
+
+    Only versions of finished runs are seen. Call it again to see what later runs have published. Returns the names.
+    """
+    names = [name for name in subfolders(spark, root) if not name.startswith("_") and current_path(spark, root, name)]
+    for name in names:
+        read_published(spark, root, name).createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in names]
+
+
 def write_version(df: DataFrame, root: str, name: str, run_id: str) -> int:
     """Write ``df`` as the version of table ``name`` that run ``run_id`` makes; returns its row count.
 

@@ -5,8 +5,11 @@ import gzip
 import io
 import zipfile
 
+import pyarrow as pa
+
 from feedloom.plans import landing_jobs as J
 from feedloom.sources import landing as L
+from feedloom.sources.publish import published_root, read_published
 
 QUOTED = ('id,name,amount\n1,"Comma, Inc",10.5\n2,"Say ""hi""",\n3,"two\nlines",3\n4,"",4\n5,,5\n').encode()
 STAMPED = b"id,name,amount,DATA_WAREHOUSE_INSERT_DATE\n6,Old,1,2020-01-01 00:00:00\n"
@@ -120,3 +123,19 @@ def test_object_with_an_unclosed_quote_is_rejected():
 
     assert _records('1,a,2\n3,b,"4')[0] == []
     assert _records("1,a,2\n")[1] is None
+
+
+def test_unreadable_archives_are_reported_by_the_job(spark, scratch):
+    landing(spark).write.parquet(f"{scratch}/landing_files.parquet")
+    assert J.run_expand_zip_archives(spark, scratch).count() == 4
+    report = read_published(spark, f"{published_root(spark, scratch)}/archives", "unreadable_archives")
+    assert [row.path for row in report.collect()] == ["file:/d/fake.zip"]
+
+
+def test_large_csv_files_are_read_in_batches(monkeypatch):
+    monkeypatch.setattr(L, "BATCH_RECORDS", 100)
+    text = "\ufeffid, name\n" + "".join(f'{i},"a\r\nb{i}"\n\n' for i in range(250))
+    files = pa.RecordBatch.from_pydict({"path": ["a.csv.gz", "b.csv", "c.csv"], "content": [gzip.compress(text.encode()), b"", b"id\n"]})
+    batches = list(L._parse_landing_csv(iter([files])))
+    assert [batch.num_rows for batch in batches] == [100, 100, 50]
+    assert batches[2].to_pylist()[-1] == {"path": "a.csv.gz", "id": "249", "name": "a\r\nb249", "amount": None, "stamp": None}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import docs_frame
 from feedloom.plans import publish_jobs as P
-from feedloom.sources.publish import current_versions, published_root, read_published
+from feedloom.sources.publish import current_versions, published_root, read_published, register_published
 
 
 def company(number, name="Acme"):
@@ -32,6 +32,22 @@ def test_failed_run_leaves_every_table_as_it_was(spark, scratch):
     assert published_root(spark, "/a/") == published_root(spark.newSession(), "/a") != published_root(spark, "/b")
 
 
+def test_later_sessions_find_tables_by_name(spark, scratch):
+    def rows(docs):
+        return docs.select("source_file")
+
+    def broken(docs):
+        return docs.select(F.expr("cast(source_file as int)").alias("source_file"))
+
+    P.publish_tables(spark, docs_frame(spark, company("A")), {"companies_seen": rows}, scratch, "bad_seen")
+    later = spark.newSession()
+    assert register_published(later, scratch, "v_") == ["v_bad_seen", "v_companies_seen"]
+    with pytest.raises(Exception):
+        P.publish_tables(spark, docs_frame(spark, company("B"), company("C")), {"companies_seen": rows, "other": broken}, scratch, "bad_seen")
+    assert register_published(later, scratch, "v_") == ["v_bad_seen", "v_companies_seen"]
+    assert later.sql("select count(*) from v_companies_seen").first()[0] == later.table("v_companies_seen").count() == 1
+
+
 def archive(**members):
     """A ZIP archive made up for the test."""
     with zipfile.ZipFile(data := io.BytesIO(), "w") as file:
