@@ -105,16 +105,20 @@ def rejected_objects(spark: SparkSession, table: str) -> DataFrame:
     return read_ledger(spark, table).filter(F.col("reason").isNotNull()).select(*OBJECT_KEYS, "reason")
 
 
+def _objects(announcements: DataFrame) -> DataFrame:
+    """One row for each announced object: key, day of the first notification, and body."""
+    return announcements.groupBy(*OBJECT_KEYS).agg(F.min(F.to_date("event_time")).alias("day"), F.first("body").alias("body"))
+
+
 def _new_objects(announcements: DataFrame, table: str) -> DataFrame:
-    """Key and first day of the announced objects that the ledger doesn't have."""
-    first = announcements.groupBy(*OBJECT_KEYS).agg(F.min(F.to_date("event_time")).alias("day"))
-    return first.join(read_ledger(announcements.sparkSession, table).select(*OBJECT_KEYS), OBJECT_KEYS, "left_anti")
+    """The announced objects that the ledger doesn't have."""
+    known = read_ledger(announcements.sparkSession, table).select(*OBJECT_KEYS)
+    return _objects(announcements).join(known, OBJECT_KEYS, "left_anti")
 
 
-def _append(announcements: DataFrame, new: DataFrame, table: str) -> None:
-    """Load the objects of ``new``, whose bodies are in ``announcements``, as one run."""
-    bodies = announcements.select(*OBJECT_KEYS, "body").join(new, OBJECT_KEYS).dropDuplicates(OBJECT_KEYS)
-    parsed = spread(bodies).mapInArrow(_parse_objects, _PARSED_SQL)
+def _append(objects: DataFrame, table: str) -> None:
+    """Load ``objects`` as one run."""
+    parsed = spread(objects).mapInArrow(_parse_objects, _PARSED_SQL)
     parsed.write.partitionBy("part").mode("errorifexists").parquet(f"{table.rstrip('/')}/run={new_run_id()}")
 
 
@@ -123,10 +127,9 @@ def load_objects(announcements: DataFrame, table: str) -> None:
 
     Repeated announcements are one object. Without a new object nothing is written.
     """
-    new = stored(_new_objects(announcements, table), "new-objects")
+    new = _new_objects(announcements, table)
     if not new.isEmpty():
-        _append(announcements, new, table)
-    discard(new)
+        _append(new, table)
 
 
 def load_objects_by_day(announcements: DataFrame, table: str) -> None:
@@ -134,10 +137,10 @@ def load_objects_by_day(announcements: DataFrame, table: str) -> None:
 
     A job that was stopped goes on with the first day that isn't loaded.
     """
-    new = stored(_new_objects(announcements, table), "new-objects")
+    new = stored(_new_objects(announcements, table).select(*OBJECT_KEYS, "day"), "new-objects")
     for (day,) in new.select("day").filter("day is not null").distinct().orderBy("day").collect():
         of_day = (F.col("event_time") >= F.lit(day)) & (F.col("event_time") < F.date_add(F.lit(day), 1))
-        _append(announcements.filter(of_day), new.filter(F.col("day") == F.lit(day)), table)
+        _append(_objects(announcements.filter(of_day)).join(new, [*OBJECT_KEYS, "day"], "left_semi"), table)
     discard(new)
 
 

@@ -89,14 +89,14 @@ def test_daily_runs_report_what_each_day_brought(spark, scratch):
 def test_daily_runs_stopped_and_started_again_add_nothing_twice(spark, scratch, monkeypatch, stop):
     table, frame, append, done = f"{scratch}/t", frame_of(spark, DAYS), O._append, []
 
-    def stopping(announcements, new, target):
+    def stopping(objects, target):
         if len(done) == stop:
             # What a stopped write leaves: files without the mark of a committed one.
-            append(announcements, new, f"{scratch}/other")
+            append(objects, f"{scratch}/other")
             run = O.complete_folders(spark, f"{scratch}/other")[0]
             shutil.copytree(f"{scratch}/other/{run}", f"{target}/{run}", ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
             raise RuntimeError("stopped")
-        done.append(append(announcements, new, target))
+        done.append(append(objects, target))
 
     monkeypatch.setattr(O, "_append", stopping)
     with pytest.raises(RuntimeError):
