@@ -44,6 +44,14 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values in order of appearance, where each appears first, and the place of every value among them."""
+    place, distinct = pd.factorize(values)
+    first = np.empty(len(distinct), dtype=np.int64)
+    first[place[::-1]] = np.arange(len(place))[::-1]
+    return distinct, first, place
+
+
 class _Vocabulary(dict):
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
@@ -99,7 +107,10 @@ class Block:
         self.sizes, self.codes, self.words = np.array(row["sizes"]), _unpack(row["codes"], np.int32), _unpack(row["words"], np.uint64)
         self.learning = np.repeat(np.array(self.learned, dtype=bool), self.sizes)
         # Each text ends with the empty word, the last one too, so that a text's first word follows it.
-        pairs, self.place = np.unique(np.roll(self.codes, 1).astype(np.int64) * len(self.words) + self.codes, return_inverse=True)
+        pairs, _, place = _distinct(np.roll(self.codes, 1).astype(np.int64) * len(self.words) + self.codes)
+        order, rank = np.argsort(pairs), np.empty(len(pairs), dtype=np.int64)  # sorted pairs compress better
+        rank[order] = np.arange(len(pairs))
+        pairs, self.place = pairs[order], rank[place]
         context, word = np.divmod(pairs, len(self.words))
         self.pairs = Pairs(context, word, _pair_keys(self.words, context, word))
 
@@ -132,7 +143,8 @@ def _received(replies: pa.Table, sweep: int, keys: np.ndarray, buckets: int) ->
 def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of each key, and the order by bucket and key."""
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
-    return bucket, np.lexsort((keys, bucket))
+    by_key = np.argsort(keys)
+    return bucket, by_key[np.argsort(bucket[by_key].astype(np.min_scalar_type(buckets)), kind="stable")]
 
 
 def _answered(parcels: DataFrame, answer: Callable, name: str) -> DataFrame:
@@ -144,7 +156,7 @@ def _answered(parcels: DataFrame, answer: Callable, name: str) -> DataFrame:
         rows = rows.sort_by("block")
         parts = [_unpack(keys.as_py(), np.uint64) for keys in rows["keys"]]
         numbers = np.concatenate([_unpack(n.as_py(), np.int64).reshape(-1, len(p)) for n, p in zip(rows["numbers"], parts)], axis=1)
-        keys, first, place = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+        keys, first, place = _distinct(np.concatenate(parts))
         found, totals = answer(keys, [np.bincount(place, weights=row).astype(np.int64) for row in numbers])
         chosen = np.zeros(len(place), dtype=np.int64)
         chosen[first] = 1
@@ -163,8 +175,11 @@ def _chance(keys: np.ndarray, step: int) -> np.ndarray:
     """Evenly spread numbers from 0 to 1 that depend on key and step alone."""
     x = keys + np.uint64((step + 1) * _ODD % (1 << 64))
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
+        x ^= x >> np.uint64(shift)
+        x *= np.uint64(factor)
+    x ^= x >> np.uint64(31)
+    x >>= np.uint64(11)
+    return x / float(1 << 53)
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, keys: np.ndarray, sweep: int) -> np.ndarray:
@@ -174,16 +189,19 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, keys: np.n
     ``discount`` for each of its tables. From the 64th on, as many as a thirty-second of those seated enter at once. Draws
     depend on the key and the sweep, so that every block that has a pair seats it alike.
     """
-    order = np.argsort(-customers, kind="stable")  # so that those still waiting are the first ones
+    several = np.flatnonzero(customers > 1)
+    order = several[np.argsort(-customers[several], kind="stable")]  # so that those still waiting are the first ones
     waiting, opening, keys = customers[order], opening[order], keys[order]
-    tables, inside, step = np.minimum(waiting, 1), 1, sweep << 32
+    tables, inside, step = np.ones_like(waiting), 1, sweep << 32
     while more := int(np.searchsorted(-waiting, -inside)):
         group = max(inside // 32, 1)
-        entering, weight = np.minimum(waiting[:more] - inside, group), opening[:more]
+        weight = opening[:more]
         share = weight / (weight + inside - discount * tables[:more])
-        tables[:more] += (entering * share + _chance(keys[:more], step)).astype(np.int64)
+        if group > 1:
+            share *= np.minimum(waiting[:more] - inside, group)
+        tables[:more] += (share + _chance(keys[:more], step)).astype(np.int64)
         inside, step = inside + group, step + 1
-    seated = np.empty_like(tables)
+    seated = np.minimum(customers, 1)
     seated[order] = tables
     return seated
 
