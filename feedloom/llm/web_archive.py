@@ -223,7 +223,8 @@ def look_up(archive: Archive, urls: DataFrame) -> DataFrame:
     keys = urls.select(_key_column(F.col("url")).alias("key")).distinct()
     asked = keys.select("key", F.explode(parts("key")).alias("part"))
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return asked.repartition("part").sortWithinPartitions("part", "key").mapInPandas(read, schema)
+    # With a number given, Spark does not merge tasks: the keys are small, but the pages read for them are not.
+    return asked.repartition(max(len(firsts), 1), "part").sortWithinPartitions("part", "key").mapInPandas(read, schema)
 
 
 @lru_cache(maxsize=8)
