@@ -14,7 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators.xmltree import parse_documents, well_formed
+from feedloom.operators.xmltree import parse_documents, shred_documents, well_formed
+from feedloom.plans.compensation import merge_periods, pay_periods, read_compensation
 from feedloom.plans.general_info import auditors
 from feedloom.sources import landing as L
 from feedloom.sources.objects import daily_report, load_objects, load_objects_by_day, read_ledger, read_records
@@ -87,6 +88,13 @@ def load_deliveries_on_arrival(stream: DataFrame, raw_table: str, quarantine: st
     run_until_caught_up(stream, handle, checkpoint)
 
 
+def merge_pay_on_arrival(stream: DataFrame, source: str, root: str, checkpoint: str) -> None:
+    """Merge the pay periods of arriving documents into the compensation table under ``root``; replayed batches change nothing."""
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        merge_periods(batch.sparkSession, shred_documents(batch, lambda docs: pay_periods(docs, source)), root)
+    run_until_caught_up(stream, handle, checkpoint)
+
+
 def run_ingest_arrivals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load objects as they are announced; a later call loads only what has arrived since."""
     out = job_folder(spark, tables_dir, "arrivals", "arrivals-stream")
@@ -121,3 +129,11 @@ def run_stream_xml_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame
     load_deliveries_on_arrival(stream_table(spark, tables_dir, "landing_files"), f"{out}/raw_documents",
                                f"{out}/quarantine", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/raw_documents").drop(BATCH_COLUMN)
+
+
+def run_merge_pay_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge officer documents and yearly pay updates into one compensation table; a later call merges only new files."""
+    root = job_folder(spark, tables_dir, "{officer_docs,pay_docs}", "pay-updates")
+    for source in ("officer", "pay"):
+        merge_pay_on_arrival(stream_table(spark, tables_dir, f"{source}_docs"), source, root, f"{root}/_checkpoints/{source}")
+    return read_compensation(spark, root)
