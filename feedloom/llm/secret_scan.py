@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +24,58 @@ ROLE = {"assign": "secret", "access": "identifier", "hex": "secret"} | {kind: ki
 #: Code points within which parts belong together.
 REACH = 300
 MASK = "[SECRET]"
+#: Code points in each of the pieces that a text is cut into to be masked.
+PIECE = 1024
 _SPANS = "array<struct<start: int, rank: int, end: int>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array of non-negative numbers, those up to it combined (a running sum or maximum).
+
+    An array that grows by one is copied each time. So values are combined in blocks of about the square root of their
+    number, and then each block with what lies before it: 100,000 values take seconds instead of an hour.
+    """
+    def extended(so_far: Column, value: Column) -> Column:
+        return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), value)))
+
+    def by_blocks(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(values), width), lambda first: F.slice(values, first, width))
+        within = F.transform(blocks, lambda block: F.aggregate(block, F.array(F.lit(0)), extended))  # each begins with a 0
+        return _bound(within, joined)
+
+    def joined(within: Column) -> Column:
+        before = F.aggregate(within, F.array(F.lit(0)), lambda so_far, block: extended(so_far, F.element_at(block, -1)))
+        return F.flatten(F.zip_with(within, F.slice(before, F.lit(1), F.size(within)), lambda block, carried: F.transform(
+            F.slice(block, F.lit(2), F.size(block)), lambda value: combine(carried, value))))
+
+    return _bound(values, lambda values: F.when(F.size(values) > 0, by_blocks(values)).otherwise(F.array().cast("array<int>")))
+
+
 def _spans(text: Column, pattern: str, kind: str) -> Column:
     """start, rank and end of the pattern's matches, leftmost first, in code points.
 
     Places are added up from the lengths of the matches and of what lies between them. The text between is cut out
     only where there is a match.
     """
-    def add(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        valid = F.length(F.regexp_extract(part["found"], ASSIGN, 2)) >= BASE["assign"][1] if kind == "assign" else part["found"].isNotNull()
-        span = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(valid, F.concat(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"))
-
-    none = F.array().cast(_SPANS)
+    def placed(parts: Column) -> Column:
+        ends = _running(F.transform(parts, lambda part: part["between"] + part["found"]), lambda a, b: a + b)
+        spans = F.zip_with(parts, ends, lambda part, end: F.struct(
+            (end - part["found"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), part["valid"].alias("valid")))
+        return F.transform(F.filter(spans, lambda span: span["valid"]), lambda span: F.struct(span["start"], span["rank"], span["end"]))
+
+    def measured(part: Column) -> Column:
+        valid = F.length(F.regexp_extract(part["found"], ASSIGN, 2)) >= BASE["assign"][1] if kind == "assign" else F.lit(True)
+        return F.struct(F.length(part["between"]).alias("between"), F.coalesce(F.length(part["found"]), F.lit(0)).alias("found"),
+                        (part["found"].isNotNull() & valid).alias("valid"))
+
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    added = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda last: last["spans"])
-    return F.when(text.rlike(pattern), added).otherwise(none)
+    return F.when(text.rlike(pattern), _bound(F.transform(parts, measured), placed).cast(_SPANS)).otherwise(F.array().cast(_SPANS))
 
 
 def scan(docs: DataFrame, column: str = "text") -> DataFrame:
@@ -109,17 +141,30 @@ def report_secrets(docs: DataFrame) -> DataFrame:
         "doc_id", *map(number, BASE), F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """``text`` with ``[SECRET]`` in the place of every span; of spans that overlap only the first leaves a mask.
+
+    The text is first cut into pieces of equal length, so that finding a place doesn't mean counting from the start.
+    """
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / PIECE).cast("int")
+        near = F.array_join(F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1), "")
+        return F.when(end > start, F.substring(near, start - first * PIECE + 1, end - start)).otherwise("")
+
+    def joined(pieces: Column) -> Column:
+        reached = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
+        covered = F.concat(F.array(F.lit(0)), reached)  # where the spans before each one end; last, where all of them do
+        end = F.struct(F.length(text).alias("start"), F.lit(-1).alias("rank"), F.length(text).alias("end"))
+        return F.array_join(F.zip_with(F.concat(spans, F.array(end)), covered, lambda span, covered: F.concat(
+            between(pieces, covered, span["start"]), F.when((span["rank"] >= 0) & (span["start"] >= covered), F.lit(MASK)).otherwise(""))), "")
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _bound(pieces, joined)).otherwise(text)
+
+
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` with ``[SECRET]`` in the place of every span of ``text``."""
-    def cut(so_far: Column, span: Column) -> Column:
-        before = F.substring(whole, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
-        mask = F.when(span["start"] >= so_far["at"], F.lit(MASK)).otherwise("")
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.concat(so_far["text"], before, mask).alias("text"))
-
-    whole = F.col("document")["text"]
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
-                         lambda last: F.concat(last["text"], F.substring(whole, last["at"] + 1, F.length(whole))))
-    text = F.when(F.size("spans") > 0, masked).otherwise(whole)
+    text = masked(F.col("document")["text"], F.col("spans"))
     documents = docs.select(F.struct(*docs.columns).alias("document"))  # so that no column clashes with those of the scan
     return find_secrets(documents, ["document"], "document.text").select(
         *(text.alias("text") if name == "text" else F.col("document")[name].alias(name) for name in docs.columns))
