@@ -9,6 +9,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +17,26 @@ from feedloom.llm.text import words
 
 SHINGLE = 5
 SIMILARITY = 0.8
+#: Bits in which the SimHash of a window may differ from that of an item.
+MAX_BITS = 23
+#: Windows that are fingerprinted at once, so that a very long text needs little memory.
+STRETCH = 1 << 14
 #: Items whose index goes to the tasks at once; a larger benchmark takes more passes.
 ITEMS_AT_ONCE = 50_000
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(1, SHINGLE + 1)], dtype=np.uint64)
 
 
+def _word_bits(word: bytes) -> np.ndarray:
+    """+1 and -1 by bit of the word's hash."""
+    return np.unpackbits(np.array([xxhash.xxh64_intdigest(word)], dtype="<u8").view(np.uint8)).astype(np.int32) * 2 - 1
+
+
+def _simhashes(totals: np.ndarray) -> np.ndarray:
+    return np.packbits(totals > 0, axis=1).view(np.uint64)[:, 0]
+
+
 class Benchmark:
-    """Items by their rarest shingles."""
+    """Items by fingerprint: the SimHash of their words, of which those outside the benchmark weigh nothing."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         tokens = [(item, words(text)) for item, text in items]
@@ -30,7 +44,11 @@ class Benchmark:
         self.ids = {word: i for i, word in enumerate(sorted({word for _, found in self.items for word in found}), 1)}
         self.weights = [Counter(self.keys(self.numbers(found)).tolist()) for _, found in self.items]
         self.shingles = np.array(sorted({key for weights in self.weights for key in weights}), dtype=np.uint64)
-        self.marks = self._marks()
+        self.bits = np.array([np.zeros(64, dtype=np.int32), *map(_word_bits, self.ids)])
+        by_size = defaultdict(list)
+        for place, (_, found) in enumerate(self.items):
+            by_size[len(found)].append(place)
+        self.tables = {size: self._tables(np.array(places)) for size, places in sorted(by_size.items())}
 
     def numbers(self, tokens: list[bytes]) -> np.ndarray:
         """The word's number in the benchmark, or 0."""
@@ -47,33 +65,72 @@ class Benchmark:
             key += part * factor
         return np.where(inside, key, np.uint64(0))
 
-    def _marks(self) -> dict[int, list[int]]:
-        """Places of items by shingle, each under so many of its rarest that without them too few are left to be similar."""
-        holders = Counter(key for weights in self.weights for key in weights)
-        marks = defaultdict(list)
-        for i, weights in enumerate(self.weights):
-            left = total = weights.total()
-            for key in sorted(weights, key=lambda key: (holders[key], key)):
-                if left / total < SIMILARITY:
-                    break
-                marks[key].append(i)
-                left -= weights[key]
-        return dict(marks)
+    def _tables(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places and fingerprints of items, and for each byte of a fingerprint and each value which of them are within two bits there.
+
+        ``MAX_BITS`` over eight bytes leave one byte with two differing bits at most, so the eight tables together
+        hold every item within that distance.
+        """
+        fingerprints = _simhashes(np.array([self.bits[self.numbers(self.items[place][1])].sum(axis=0) for place in places]))
+        near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= MAX_BITS // 8
+        return places, fingerprints, np.array([near[:, block] for block in fingerprints.view(np.uint8).reshape(-1, 8).T])
+
+    def near(self, windows: np.ndarray, size: int) -> list[int]:
+        """Places of all items of ``size`` words whose fingerprint differs from one of ``windows`` in ``MAX_BITS`` bits or fewer."""
+        places, fingerprints, tables = self.tables[size]
+        found, at_once = np.zeros(len(places), dtype=bool), max(1, (1 << 22) // len(places))
+        for first in range(0, len(windows), at_once):
+            part = windows[first:first + at_once]
+            values = part.view(np.uint8).reshape(-1, 8)
+            met = np.zeros((len(part), len(places)), dtype=bool)
+            for block in range(8):
+                met |= tables[block][values[:, block]]
+            window, item = np.nonzero(met)
+            found[item[np.bitwise_count(part[window] ^ fingerprints[item]) <= MAX_BITS]] = True
+        return places[found].tolist()
+
+    def candidates(self, numbers: np.ndarray, held: np.ndarray) -> set[int]:
+        """Places of the items that are near a window of their size.
+
+        ``held`` tells where the text has a shingle of the benchmark. Windows with too few of these for a similarity of 0.8 aren't
+        fingerprinted.
+        """
+        before, found, largest = np.concatenate([[0], np.cumsum(held)]), set(), max(self.tables)
+        for first in range(0, len(held), STRETCH):
+            last, totals = min(first + STRETCH, len(held)), None
+            most = before[min(last + largest, len(held))] - before[first]
+            for size in self.tables:
+                shingles = size - SHINGLE + 1
+                if most < SIMILARITY * shingles:
+                    break  # larger items need even more
+                ends = np.minimum(np.arange(first, last) + shingles, len(held))
+                starts = np.flatnonzero(before[ends] - before[first:last] >= SIMILARITY * shingles)
+                if not len(starts):
+                    continue
+                if totals is None:
+                    totals = np.zeros((min(last + largest, len(numbers)) - first + 1, 64), dtype=np.int32)
+                    np.cumsum(self.bits[numbers[first:last + largest]], axis=0, out=totals[1:])
+                windows = _simhashes(totals[np.minimum(starts + size, len(totals) - 1)] - totals[starts])
+                found.update(self.near(np.unique(windows), size))
+        return found
 
     def matches(self, text: str | None) -> list[dict]:
         """The best window of the text for each item that it holds."""
         tokens = words(text)
         if len(tokens) < SHINGLE or not self.items:
             return []
-        keys = self.keys(self.numbers(tokens))
+        numbers = self.numbers(tokens)
+        keys = self.keys(numbers)
         held = np.flatnonzero(keys)
         place = np.searchsorted(self.shingles, keys[held])
         held = held[self.shingles[np.minimum(place, len(self.shingles) - 1)] == keys[held]]
+        in_benchmark = np.zeros(len(keys), dtype=bool)
+        in_benchmark[held] = True
         places = defaultdict(list)
         for at, key in zip(held.tolist(), keys[held].tolist()):
             places[key].append(at)
         found = []
-        for i in sorted({i for key in places for i in self.marks.get(key, ())}):
+        for i in sorted(self.candidates(numbers, in_benchmark)):
             similarity, start = self._best_window(self.weights[i], places, len(keys))
             if similarity >= SIMILARITY:
                 item, own = self.items[i]
@@ -105,9 +162,9 @@ def benchmark_passages(text: Column, benchmark: DataFrame, at_once: int = ITEMS_
     """Arrays of (item_id, similarity, start_word, n_words): the items that a text holds.
 
     A text holds an item if one of its windows of the item's size has a weighted similarity of 0.8 or
-    more in five-word shingles, each weighing as often as it occurs. Such a window has at least one of the item's
-    rarest shingles, a fifth of them and one more. Only items that share one of these with the text are compared, and
-    those with every window; at the end of a text windows are shorter. Items of fewer than five words have no shingle and are never found.
+    more in five-word shingles, each weighing as often as it occurs. The SimHash of every window that has enough of the
+    benchmark's shingles finds the items within 23 bits, in tables by byte; the exact similarity of these items to the text's windows decides.
+    At the end of a text windows are shorter. Items of fewer than five words have no shingle and are never found.
 
     The index of ``at_once`` items goes to the tasks; there is one column, and so one more run over
     the texts, for each block of a larger benchmark.
