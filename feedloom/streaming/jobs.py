@@ -26,12 +26,12 @@ BATCH_COLUMN = "batch_id"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw table's folder as a file stream: each new ``<name>*.parquet`` file is new input."""
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A raw table as a file stream: each new file ``<name>*.parquet``, or file in a folder so named, is new input."""
+    files = f"{tables_dir.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(tables_dir)
+    return reader.parquet(files)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

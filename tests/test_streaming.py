@@ -136,6 +136,20 @@ def test_stream_restart_reloads_nothing(spark, scratch):
     assert run() == [1, 2, 3, 5]
 
 
+def test_tables_stored_as_folders_are_streamed(spark, scratch):
+    src = f"{scratch}/src"
+    frame_of(spark, WAVE_1).repartition(3).write.parquet(f"{src}/arrivals.parquet")
+
+    def run():
+        S.ingest_on_arrival(S.stream_table(spark, src, "arrivals"), f"{scratch}/t", f"{scratch}/ckpt")
+        return ids(spark, f"{scratch}/t")
+
+    assert run() == [1, 2, 3]
+    frame_of(spark, WAVE_2).write.mode("append").parquet(f"{src}/arrivals.parquet")
+    pq.write_table(arrivals_table([("e6", T0, "b", "k/4.csv", "6,Elm,\n")]), f"{src}/arrivals_2.parquet")
+    assert run() == [1, 2, 3, 5, 6]
+
+
 def test_shred_on_arrival_replay_is_idempotent(spark, scratch):
     import os
     src = f"{scratch}/src"
