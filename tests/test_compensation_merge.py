@@ -50,3 +50,9 @@ def test_later_runs_merge_into_the_same_table(spark, tmp_path):
     assert merged(run_merge_pay_updates(spark, str(tmp_path))) == before
     add(spark, tmp_path, "officer_docs", 2, NEW)
     assert merged(run_merge_pay_updates(spark, str(tmp_path))) == [before[0], ("2020-12-31", "USD", 13, None, None, dt.datetime(2021, 2, 1), "officer")]
+
+
+def test_tables_stored_as_folders_are_merged(spark, tmp_path):
+    for table, delivered in (("officer_docs", OLD), ("pay_docs", TIED)):
+        spark.createDataFrame([delivered, *ODD], "source_file string, xml string").repartition(2).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert [row[0:2] for row in merged(run_merge_pay_updates(spark, str(tmp_path)))] == [("2019-12-31", "EUR"), ("2020-12-31", "GBP")]
