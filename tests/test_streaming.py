@@ -163,3 +163,9 @@ def test_shred_on_arrival_replay_is_idempotent(spark, scratch):
     from feedloom.plans.general_info import auditors
     S.write_batch(auditors(well_formed(parse_documents(batch))), f"{scratch}/aud", 0)
     assert spark.read.parquet(f"{scratch}/aud").count() == 2
+
+
+def test_company_documents_stored_as_a_folder_are_shredded(spark, scratch):
+    docs_frame(spark, GENERAL_INFO_DOC, GENERAL_INFO_DOC, "<Doc>").repartition(2).write.parquet(f"{scratch}/company_docs.parquet")
+    assert S.run_shred_on_arrival(spark, scratch).count() == 4
+    assert S.run_shred_on_arrival(spark, scratch).count() == 4
