@@ -1,8 +1,10 @@
 """Exactly-once loading across reruns, restarts and repeated notifications (all objects made up)."""
 
 import datetime as dt
+import io
 import shutil
 import time
+import zipfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -169,3 +171,13 @@ def test_company_documents_stored_as_a_folder_are_shredded(spark, scratch):
     docs_frame(spark, GENERAL_INFO_DOC, GENERAL_INFO_DOC, "<Doc>").repartition(2).write.parquet(f"{scratch}/company_docs.parquet")
     assert S.run_shred_on_arrival(spark, scratch).count() == 4
     assert S.run_shred_on_arrival(spark, scratch).count() == 4
+
+
+def test_deliveries_stored_as_a_folder_are_unpacked(spark, scratch):
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as members:
+        members.writestr("GI_1.xml", "<Doc/>")
+        members.writestr("GI_2.xml", "<Doc>")
+    rows = [(f"in/{n}.zip", bytearray(archive.getvalue())) for n in range(3)]
+    spark.createDataFrame(rows, "path string, content binary").repartition(2).write.parquet(f"{scratch}/landing_files.parquet")
+    assert sorted(r.source_file for r in S.run_stream_xml_deliveries(spark, scratch).collect()) == [f"in/{n}/GI_1.xml" for n in range(3)]
