@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
-from feedloom.operators.partitioning import spread
+from feedloom.operators.partitioning import pieces, spread
 from feedloom.operators.xmltree import malformation
 from feedloom.session import stored
 
@@ -144,7 +144,7 @@ def _xml_text(content: bytes) -> tuple[str | None, str | None]:
 
 
 def _check_xml(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches, "content"):
         rows = []
         for row in batch.to_pylist():
             path = f"{row['archive']}.zip"

@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.partitioning import spread
-from feedloom.session import discard, stored
-from feedloom.sources.publish import complete_folders, new_run_id
+from feedloom.operators.partitioning import pieces, spread
+from feedloom.sources.publish import commit_folder, complete_folders, new_run_id, remove_run_folder, subfolders
 
 OBJECT_KEYS = ["bucket", "object_key"]
 RECORD_COLUMNS = ["bucket", "object_key", "id", "name", "amount"]
@@ -71,7 +70,7 @@ def _records(body: str) -> tuple[list[tuple[int, str, float | None]], str | None
 
 def _parse_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each record (part ``records``) and one for each object (part ``objects``)."""
-    for batch in batches:
+    for batch in pieces(batches, "body"):
         rows = []
         for bucket, key, day, body in zip(*(batch.column(c).to_pylist() for c in (*OBJECT_KEYS, "day", "body"))):
             records, reason = _records(body or "")
@@ -116,7 +115,7 @@ def _new_objects(announcements: DataFrame, table: str) -> DataFrame:
     return _objects(announcements).join(known, OBJECT_KEYS, "left_anti")
 
 
-def _append(objects: DataFrame, table: str) -> None:
+def _load(objects: DataFrame, table: str) -> None:
     """Load ``objects`` as one run."""
     parsed = spread(objects).mapInArrow(_parse_objects, _PARSED_SQL)
     parsed.write.partitionBy("part").mode("errorifexists").parquet(f"{table.rstrip('/')}/run={new_run_id()}")
@@ -129,19 +128,33 @@ def load_objects(announcements: DataFrame, table: str) -> None:
     """
     new = _new_objects(announcements, table)
     if not new.isEmpty():
-        _append(new, table)
+        _load(new, table)
+
+
+def _append(parsed: str, table: str) -> None:
+    """Add a folder of parsed objects to the table as one run."""
+    commit_folder(SparkSession.active(), parsed, f"{table.rstrip('/')}/run={new_run_id()}")
 
 
 def load_objects_by_day(announcements: DataFrame, table: str) -> None:
     """Load new objects in one run for each day on which any was first announced, oldest first.
 
-    A job that was stopped goes on with the first day that isn't loaded.
+    Objects of all days are parsed together, into a folder for each day; each run then adds the folder of its day. A job that
+    was stopped goes on with the first day that isn't loaded.
     """
-    new = stored(_new_objects(announcements, table).select(*OBJECT_KEYS, "day"), "new-objects")
-    for (day,) in new.select("day").filter("day is not null").distinct().orderBy("day").collect():
-        of_day = (F.col("event_time") >= F.lit(day)) & (F.col("event_time") < F.date_add(F.lit(day), 1))
-        _append(_objects(announcements.filter(of_day)).join(new, [*OBJECT_KEYS, "day"], "left_semi"), table)
-    discard(new)
+    spark, parsed = announcements.sparkSession, f"{table.rstrip('/')}/_parsed/{new_run_id()}"
+    first = announcements.groupBy(*OBJECT_KEYS).agg(F.min(F.to_date("event_time")).alias("day"), F.min_by("body", "event_time").alias("body"))
+    known = read_ledger(spark, table).select(*OBJECT_KEYS)
+    new = first.dropna(subset=[*OBJECT_KEYS, "day"]).join(known, OBJECT_KEYS, "left_anti")
+    # Few files for each day, while a day with many objects still goes to several tasks.
+    rows = new.hint("rebalance", F.col("day")).mapInArrow(_parse_objects, _PARSED_SQL)
+    try:
+        rows.withColumn("first_day", F.col("day").cast("string")).write.partitionBy("first_day", "part").parquet(parsed)
+        for name in subfolders(spark, parsed):
+            if name.startswith("first_day="):
+                _append(f"{parsed}/{name}", table)
+    finally:
+        remove_run_folder(spark, parsed)
 
 
 def daily_report(announcements: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -114,6 +114,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def commit_folder(spark: SparkSession, written: str, place: str) -> None:
+    """Move a folder that the current run wrote to the new ``place``, then mark it there as a committed write."""
+    fs, target = _fs(spark, place)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_fs(spark, written)[1], target):
+        raise OSError(f"can't move {written} to {place}")
+    fs.create(_fs(spark, f"{place}/_SUCCESS")[1], False).close()
+
+
 def exchange_folder(spark: SparkSession, new: str, place: str, aside: str) -> None:
     """Move the folder ``new`` to ``place``, and what was there to ``aside``; if that fails, all is as before."""
     fs, target = _fs(spark, place)

@@ -87,6 +87,18 @@ def test_daily_runs_report_what_each_day_brought(spark, scratch):
     assert len(O.complete_folders(spark, table)) == 3
 
 
+def test_many_days_take_as_many_spark_jobs_as_few(spark, scratch):
+    def jobs(days):
+        frame = frame_of(spark, [(f"m{n}", T0 + dt.timedelta(n), "b", f"k/{n}", f"{n},a,\n") for n in range(days)])
+        spark.sparkContext.setJobGroup(f"days-{days}", "daily load")
+        O.load_objects_by_day(frame, f"{scratch}/{days}")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(O.complete_folders(spark, f"{scratch}/{days}")) == days
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"days-{days}"))
+
+    assert jobs(20) == jobs(2)
+
+
 @pytest.mark.parametrize("stop", [0, 1, 2])
 def test_daily_runs_stopped_and_started_again_add_nothing_twice(spark, scratch, monkeypatch, stop):
     table, frame, append, done = f"{scratch}/t", frame_of(spark, DAYS), O._append, []
